@@ -53,7 +53,7 @@ def as_of_ranges(control: DataFrame, ts: str, seq: str, value: str) -> DataFrame
     distinct control time (null for the last range).
     """
     per_time = control.groupBy(ts).agg(F.max_by(F.col(value), F.col(seq)).alias(value))
-    b = scan.with_bucket(per_time, ts, scan.TIME_BUCKET_WIDTH_MS * 24)
+    b = scan.with_bucket(per_time, ts, scan.TIME_BUCKET_WIDTH_MS)
     nxt = scan.next_match(b, [], [ts], F.lit(True), F.col(ts), "__end")
     return nxt.select(F.col(ts).alias("start"), F.col("__end").alias("end"), value)
 
@@ -67,6 +67,7 @@ def as_of_join(data: DataFrame, ts: str, ranges: DataFrame, value: str, width: i
     ranges are broadcast after a size check; beyond it the join is shuffled. The
     open-ended last range is a single row and is applied as a literal.
     """
+    width = scan.resolve(width)
     last = ranges.where(F.col("end").isNull()).select("start", value).first()
     cut = (ranges.where(F.col("end").isNotNull())
            .withColumn(BUCKET, F.explode(F.sequence(F.floor(F.col("start") / width).cast("long"),

@@ -19,13 +19,13 @@ from tidewater.operators.scan import BUCKET, SEQ_BUCKET_WIDTH, TIME_BUCKET_WIDTH
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: str, seq: str = "seq",
-                name: str = "vc_sum", width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                name: str = "vc_sum", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """The key's total of non-null ``value`` after each row in ``seq`` order (null while all null)."""
     return scan.running_totals(df, keys, [seq], value, width, sum_name=name, count_name="__cnt").drop("__cnt")
 
 
 def running_avg(df: DataFrame, keys: Sequence[str], value: str, seq: str = "seq",
-                name: str = "vc_avg", width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                name: str = "vc_avg", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """The key's mean of non-null ``value`` after each row, as a double; null while all null."""
     out = scan.running_totals(df, keys, [seq], value, width, sum_name="__sum", count_name="__cnt")
     return (out.withColumn(name, F.when(F.col("__cnt") > 0, F.col("__sum") / F.col("__cnt")).cast("double"))
@@ -33,20 +33,20 @@ def running_avg(df: DataFrame, keys: Sequence[str], value: str, seq: str = "seq"
 
 
 def running_count(df: DataFrame, keys: Sequence[str], seq: str = "seq", name: str = "n",
-                  width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                  width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """1-based position of each row among its key's rows by ``seq`` (all rows when ``keys`` is empty)."""
     return scan.running_totals(df, keys, [seq], None, width, rows_name=name)
 
 
 def cumulative_rows(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: str,
                     sum_name: str = "sum_vc", count_name: str = "cnt",
-                    width: int = TIME_BUCKET_WIDTH_MS) -> DataFrame:
+                    width: int | str = TIME_BUCKET_WIDTH_MS) -> DataFrame:
     """Cumulative sum and non-null count in event order (``ts``, ties by ``seq``), row by row."""
     return scan.running_totals(df, keys, [ts, seq], value, width, sum_name=sum_name, count_name=count_name)
 
 
 def cumulative_range(df: DataFrame, keys: Sequence[str], ts: str, value: str, sum_name: str = "sum_vc",
-                     width: int = TIME_BUCKET_WIDTH_MS) -> DataFrame:
+                     width: int | str = TIME_BUCKET_WIDTH_MS) -> DataFrame:
     """Cumulative sum up to each row's time: rows with equal ``ts`` share one result."""
     return scan.running_totals(df, keys, [ts], value, width, frame="range",
                                sum_name=sum_name, count_name="__cnt").drop("__cnt")
@@ -59,7 +59,7 @@ def _sum_array(arr: Column) -> Column:
 
 
 def sum_last_rows(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: str, rows: int,
-                  name: str = "sum_vc", width: int = TIME_BUCKET_WIDTH_MS) -> DataFrame:
+                  name: str = "sum_vc", width: int | str = TIME_BUCKET_WIDTH_MS) -> DataFrame:
     """Sum of ``value`` over each row and the ``rows - 1`` rows before it in event order."""
     out = scan.with_bucket(df, ts, width)
     out = scan.prev_rows(out, keys, [ts, seq], F.col(value), rows - 1, "__prev")
@@ -68,7 +68,7 @@ def sum_last_rows(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value:
 
 
 def sum_last_span(df: DataFrame, keys: Sequence[str], ts: str, value: str, span: int,
-                  name: str = "sum_vc", width: int = TIME_BUCKET_WIDTH_MS) -> DataFrame:
+                  name: str = "sum_vc", width: int | str = TIME_BUCKET_WIDTH_MS) -> DataFrame:
     """Sum of ``value`` over the key's rows with time in ``[ts - span, ts]``, both ends included."""
     out = scan.with_halo_back(df, ts, width, span)
     w = scan.window(keys, BUCKET).orderBy(ts).rangeBetween(-span, 0)
@@ -77,7 +77,7 @@ def sum_last_span(df: DataFrame, keys: Sequence[str], ts: str, value: str, span:
 
 
 def jump_alerts(df: DataFrame, keys: Sequence[str], value: str, threshold: int, inclusive: bool,
-                seq: str = "seq", prev_name: str = "prev_vc", width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                seq: str = "seq", prev_name: str = "prev_vc", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """Rows whose ``value`` differs from the key's previous non-null value (0 before the first)
     by more than ``threshold`` (or at least, when ``inclusive``). Null values are skipped."""
     nn = scan.with_bucket(df.where(F.col(value).isNotNull()), seq, width)
@@ -88,7 +88,7 @@ def jump_alerts(df: DataFrame, keys: Sequence[str], value: str, threshold: int,
 
 
 def sum_changelog(df: DataFrame, keys: Sequence[str], value: str, seq: str = "seq",
-                  name: str = "vc_sum", width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                  name: str = "vc_sum", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """Retract/add change log of a key's running total, as a retracting stream emits it.
 
     The key's first row adds its total; a later row that changes the total retracts
@@ -110,7 +110,7 @@ def sum_changelog(df: DataFrame, keys: Sequence[str], value: str, seq: str = "se
 
 
 def running_top_n(df: DataFrame, keys: Sequence[str], value: str, n: int, seq: str = "seq",
-                  name: str = "top3", width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                  name: str = "top3", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """After each row, the key's ``n`` largest non-null values so far, descending, duplicates kept.
 
     A cumulative ``collect_list`` would be quadratic per key. Instead each (key,

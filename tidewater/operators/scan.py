@@ -25,13 +25,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket width for arrival-order scans, in units of the position column. Positions
-# are unique, so a (key, bucket) partition never holds more than this many rows.
-SEQ_BUCKET_WIDTH = 1 << 26
-# Bucket width for event-time scans over millisecond times: one hour.
-TIME_BUCKET_WIDTH_MS = 3_600_000
-# The same for second-resolution times.
-TIME_BUCKET_WIDTH_S = 3_600
+
+
+class BucketWidths:
+    """Bucket widths used when an operator is given a named width.
+
+    ``seq``: arrival-order scans, in units of the position column. Positions are
+    unique, so a (key, bucket) partition never holds more than this many rows.
+    ``time_ms`` / ``time_s``: event-time scans over millisecond / second times.
+    Jobs read these at plan time, so a deployment can size them to its data.
+    """
+
+    seq = 1 << 26
+    time_ms = 3_600_000
+    time_s = 3_600
+
+
+WIDTHS = BucketWidths()
+# Named widths, resolved through WIDTHS when a plan is built.
+SEQ_BUCKET_WIDTH = "seq"
+TIME_BUCKET_WIDTH_MS = "time_ms"
+TIME_BUCKET_WIDTH_S = "time_s"
+
+
+def resolve(width: int | str) -> int:
+    """A bucket width in units of the ordering column."""
+    return getattr(WIDTHS, width) if isinstance(width, str) else int(width)
 
 BUCKET = "_bkt"
 _U = Window.unboundedPreceding
@@ -47,9 +66,9 @@ def window(keys: Sequence[str], *more: str) -> Window:
     return Window.partitionBy(*keys, *more)
 
 
-def with_bucket(df: DataFrame, order_col: str, width: int, name: str = BUCKET) -> DataFrame:
+def with_bucket(df: DataFrame, order_col: str, width: int | str, name: str = BUCKET) -> DataFrame:
     """Add the bucket number ``floor(order_col / width)``; monotone in the order column."""
-    return df.withColumn(name, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
+    return df.withColumn(name, F.floor(F.col(order_col) / F.lit(resolve(width))).cast("long"))
 
 
 def add_partial(a: Column, b: Column) -> Column:
@@ -143,7 +162,7 @@ def next_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload:
             .drop("_later", rn))
 
 
-def with_halo(df: DataFrame, ts: str, width: int, span: int, bucket: str = BUCKET,
+def with_halo(df: DataFrame, ts: str, width: int | str, span: int, bucket: str = BUCKET,
               own: str = "_own") -> DataFrame:
     """Give each row its time bucket, plus a copy in the previous bucket when it lies
     within ``span`` of that bucket's end.
@@ -152,6 +171,7 @@ def with_halo(df: DataFrame, ts: str, width: int, span: int, bucket: str = BUCKE
     ``span`` later, so forward range frames are exact at bucket edges. Needs
     ``span < width``; the copies are at most the rows within ``span`` of an edge.
     """
+    width = resolve(width)
     if span >= width:
         raise ValueError("span must be smaller than the bucket width")
     b = F.floor(F.col(ts) / F.lit(width)).cast("long")
@@ -185,10 +205,11 @@ def prev_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload:
             .withColumn(name, last_k).drop("_earlier", rn))
 
 
-def with_halo_back(df: DataFrame, ts: str, width: int, span: int, bucket: str = BUCKET,
+def with_halo_back(df: DataFrame, ts: str, width: int | str, span: int, bucket: str = BUCKET,
                    own: str = "_own") -> DataFrame:
     """Mirror of :func:`with_halo`: rows within ``span`` of the next bucket's start are
     copied into it, so backward range frames are exact at bucket edges."""
+    width = resolve(width)
     if span >= width:
         raise ValueError("span must be smaller than the bucket width")
     b = F.floor(F.col(ts) / F.lit(width)).cast("long")
@@ -201,7 +222,7 @@ def with_halo_back(df: DataFrame, ts: str, width: int, span: int, bucket: str =
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str | None,
-                   width: int, bucket_of: str | None = None, frame: str = "rows",
+                   width: int | str, bucket_of: str | None = None, frame: str = "rows",
                    sum_name: str = "sum", count_name: str = "cnt", rows_name: str | None = None) -> DataFrame:
     """Cumulative sum and non-null count of ``value`` (and optionally the row number)
     per key in ``order``, exact across buckets.

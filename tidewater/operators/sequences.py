@@ -35,7 +35,7 @@ def _ev() -> Column:
 class Stream:
     """A keyed event log prepared for matching: ``key``, time ``ts`` and position ``seq``."""
 
-    def __init__(self, df: DataFrame, key: str, ts: str, seq: str, width: int = TIME_BUCKET_WIDTH_MS):
+    def __init__(self, df: DataFrame, key: str, ts: str, seq: str, width: int | str = TIME_BUCKET_WIDTH_MS):
         self.key, self.width = key, width
         self.df = df.withColumnRenamed(ts, "ts").withColumnRenamed(seq, "seq")
         self.ts_name, self.seq_name = ts, seq

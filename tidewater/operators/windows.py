@@ -68,7 +68,7 @@ def sliding(df: DataFrame, keys: Sequence[str], ts: str, size: int, slide: int,
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int, aggs: Sequence[Column],
-             unit_ms: int = 1, width: int = TIME_BUCKET_WIDTH_MS) -> DataFrame:
+             unit_ms: int = 1, width: int | str = TIME_BUCKET_WIDTH_MS) -> DataFrame:
     """Session windows: per key, a run of rows each at most ``gap`` after the previous
     one (in time order) is one session ``[first, last + gap)``.
 
@@ -95,7 +95,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int, aggs: Sequen
 
 
 def count_tumbling(df: DataFrame, keys: Sequence[str], value: str, n: int, seq: str = "seq",
-                   width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                   width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """One result per block of ``n`` consecutive rows of a key in ``seq`` order; an
     incomplete last block gives nothing."""
     numbered = scan.running_totals(df, keys, [seq], None, width, rows_name="__n")
@@ -107,7 +107,7 @@ def count_tumbling(df: DataFrame, keys: Sequence[str], value: str, n: int, seq:
 
 
 def count_sliding(df: DataFrame, keys: Sequence[str], value: str, size: int, slide: int,
-                  full_only: bool, seq: str = "seq", width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                  full_only: bool, seq: str = "seq", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """Every ``slide`` rows of a key, aggregate the last up to ``size`` rows.
 
     With ``full_only`` a result needs ``size`` rows and they come every ``slide``

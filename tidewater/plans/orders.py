@@ -16,7 +16,7 @@ from tidewater.sources.tables import load
 PAY_DEADLINE_S = 900
 PAY_WAIT_S = 1200
 LOGIN_GAP_S = 2
-ORDER_BUCKET_S = TIME_BUCKET_WIDTH_S * 24
+ORDER_BUCKET_S = TIME_BUCKET_WIDTH_S
 
 
 def order_receipt_match(spark: SparkSession, root: str) -> DataFrame:
