@@ -97,3 +97,54 @@ with w as (select msg_key, s as ws from (select *, epoch_ms(arrived_at) as t fro
 select msg_key, make_timestamp(ws * 1000) as window_start, make_timestamp((ws + 6000) * 1000) as window_end,
   count(*)::bigint as n from w group by msg_key, ws
 """
+
+
+_WS_CHARS = "' ' || chr(9) || chr(13) || chr(10)"
+_INT_RE = "'^[+-]?[0-9]+$'"
+
+SENSOR_FEED_INGEST_SQL = f"""
+with f as (
+  select msg_offset, topic, payload,
+    case when topic = 'sensor-csv' then list_transform(string_split(payload, ','), lambda x: trim(x, {_WS_CHARS}))
+         when topic = 'sensor-text' then (case when trim(payload, {_WS_CHARS}) = '' then []::varchar[]
+              else list_transform(regexp_split_to_array(trim(payload, {_WS_CHARS}), '[ ' || chr(9) || ']+'),
+                                  lambda x: trim(x, {_WS_CHARS})) end)
+    end as fl
+  from sensor_feed),
+d as (
+  select msg_offset, topic,
+    case when topic = 'sensor-json' and json_valid(payload) then
+           (case when json_type(json_extract(payload, '$.id')) = 'VARCHAR' then json_extract_string(payload, '$.id') end)
+         when len(fl) = 3 then fl[1] end as sid,
+    case when topic = 'sensor-json' and json_valid(payload) then
+           (case when json_type(json_extract(payload, '$.ts')) in ('BIGINT', 'UBIGINT')
+                 then try_cast(json_extract_string(payload, '$.ts') as bigint) end)
+         when len(fl) = 3 and regexp_matches(fl[2], {_INT_RE}) then try_cast(fl[2] as bigint) end as ts,
+    case when topic = 'sensor-json' and json_valid(payload) then
+           (case when json_type(json_extract(payload, '$.vc')) in ('BIGINT', 'UBIGINT')
+                 then try_cast(json_extract_string(payload, '$.vc') as integer) end)
+         when len(fl) = 3 and regexp_matches(fl[3], {_INT_RE}) then try_cast(fl[3] as integer) end as vc
+  from f
+  where topic in ('sensor-csv', 'sensor-text')
+     or (topic = 'sensor-json' and json_valid(payload) and json_type(payload) = 'OBJECT'))
+select msg_offset, topic, sid as sensor_id, ts as ts_ms, vc from d
+where sid is not null and sid <> '' and ts is not null and vc is not null
+"""
+
+SENSOR_STREAMS_UNION_SQL = f"""
+select 'readings' as source, seq as pos, sensor_id, ts_ms, vc from readings
+union all
+select 'feed', msg_offset, f[1], try_cast(f[2] as bigint), try_cast(f[3] as integer)
+from (select msg_offset, payload, string_split(payload, ',') as f from sensor_feed where topic = 'sensor-csv')
+where len(f) = 3 and not regexp_matches(payload, '[ ' || chr(9) || chr(13) || chr(10) || ']') and f[1] <> ''
+  and regexp_matches(f[2], {_INT_RE}) and regexp_matches(f[3], {_INT_RE})
+  and try_cast(f[2] as bigint) is not null and try_cast(f[3] as integer) is not null
+"""
+
+SENSOR_TOPIC_RELAY_SQL = f"""
+select msg_offset, 'sensor_1,' || try_cast(trim(f[2]) as bigint) || ',' || try_cast(trim(f[3]) as integer) as value
+from (select msg_offset, string_split(payload, ',') as f from sensor_feed where topic = 'sensor-csv')
+where len(f) = 3 and f[1] = 'sensor_1' and regexp_matches(trim(f[2]), {_INT_RE})
+  and regexp_matches(trim(f[3]), {_INT_RE})
+  and try_cast(trim(f[2]) as bigint) is not null and try_cast(trim(f[3]) as integer) is not null
+"""

@@ -596,3 +596,9 @@ def sensor_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 SENSOR_CSV_EXPORT_SQL = "select sensor_id, ts_ms, vc from readings where vc >= 20"
+
+
+_READING_JSON_SQL = """'{"id":' || to_json(sensor_id) || ',"ts":' || ts_ms || coalesce(',"vc":' || vc, '') || '}'"""
+READINGS_TOPIC_PUBLISH_SQL = f"select seq, {_READING_JSON_SQL} as value from readings"
+SENSOR_DISTINCT_SETS_SQL = (f"select distinct sensor_id, {_READING_JSON_SQL} as member "
+                            "from (select distinct sensor_id, ts_ms, vc from readings)")
