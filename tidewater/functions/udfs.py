@@ -94,3 +94,29 @@ def map_partitions_with_setup(df: DataFrame, setup: Callable[[], Any],
 def strlen_builtin(col: str):
     """The built-in code-point length, the fast path for the same result."""
     return F.char_length(F.col(col)).cast("int")
+
+
+def table_aggregate(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                    schema: T.StructType | str) -> DataFrame:
+    """Many rows in, many rows out per group (a table aggregate), as ``applyInPandas``.
+
+    A group's rows meet in one task: reduce them first (for example count values
+    per group) when a group can be large.
+    """
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def top_two_pandas(value: str, dense_ties: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A table-aggregate function giving a group's two highest values with positions and ranks."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        vals = sorted((int(v) for v in pdf[value].dropna()), reverse=True)[:2]
+        rows = []
+        for pos, v in enumerate(vals, start=1):
+            rank = 1 if (pos == 1 or (dense_ties and v == vals[0])) else 2
+            rows.append({"pos": pos, value: v, "rank": rank})
+        out = pd.DataFrame(rows, columns=["pos", value, "rank"])
+        for k in pdf.columns:
+            if k != value and k not in out.columns:
+                out.insert(0, k, pdf[k].iloc[0] if len(pdf) else None)
+        return out
+    return fn

@@ -145,3 +145,21 @@ def window_lists(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: s
 
 def drop_bucket(df: DataFrame) -> DataFrame:
     return df.drop(BUCKET)
+
+
+def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: int, fn, schema) -> DataFrame:
+    """Apply a pandas function to all rows of each key's fixed window at once.
+
+    ``fn(pdf, start, end)`` receives the window's rows and bounds and returns a
+    pandas DataFrame matching ``schema``. Each group is one window of one key, so
+    its size is bounded by the window length; prefer built-in aggregates where
+    they exist.
+    """
+    start = "__w"
+
+    def run(pdf):
+        s = int(pdf[start].iloc[0])
+        return fn(pdf.drop(columns=[start]), s, s + size)
+
+    return (df.withColumn(start, tumbling_start(F.col(ts), size))
+            .groupBy(*keys, start).applyInPandas(run, schema))

@@ -56,6 +56,12 @@ def order_pay_timeouts(spark: SparkSession, root: str) -> DataFrame:
                       "status", F.when(F.col("status") == "matched", e["t"]).alias("pay_time"))
 
 
+def write_order_pay_timeouts(result: DataFrame, matched_path: str, timeout_path: str) -> None:
+    """Write matched creations to one output and timed-out creations to a separate one."""
+    from tidewater.sources.files import write_split
+    write_split(result.withColumn("__ok", F.col("status") == "matched"), "__ok", matched_path, timeout_path)
+
+
 ORDER_PAY_TIMEOUTS_SQL = """
 with n as (select *, lead(event_type) over w as nk, lead(event_time) over w as nt
   from order_events window w as (partition by order_id order by event_time, seq))

@@ -23,3 +23,29 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite")
     (df.write.mode(mode)
      .options(sep=sep, header=False, quote="", escape="", nullValue="", emptyValue="")
      .csv(path))
+
+
+def write_with_side_output(df: DataFrame, flag: str, main_path: str, side_path: str,
+                           fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write every row to ``main_path`` and the rows whose ``flag`` is true to ``side_path`` too.
+
+    The input is persisted for the two writes, so it is computed once; on a stream
+    call this from ``foreachBatch``.
+    """
+    cached = df.persist()
+    try:
+        cached.write.mode(mode).format(fmt).save(main_path)
+        cached.where(cached[flag]).write.mode(mode).format(fmt).save(side_path)
+    finally:
+        cached.unpersist()
+
+
+def write_split(df: DataFrame, flag: str, true_path: str, false_path: str,
+                fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write rows with ``flag`` true to one output and the others to a second output."""
+    cached = df.persist()
+    try:
+        cached.where(cached[flag]).write.mode(mode).format(fmt).save(true_path)
+        cached.where(~cached[flag]).write.mode(mode).format(fmt).save(false_path)
+    finally:
+        cached.unpersist()
