@@ -148,3 +148,8 @@ where len(f) = 3 and f[1] = 'sensor_1' and regexp_matches(trim(f[2]), {_INT_RE})
   and regexp_matches(trim(f[3]), {_INT_RE})
   and try_cast(trim(f[2]) as bigint) is not null and try_cast(trim(f[3]) as integer) is not null
 """
+
+FEED_QUARANTINE_SQL = f"""
+select msg_offset, topic, payload from sensor_feed
+where msg_offset not in (select msg_offset from ({SENSOR_FEED_INGEST_SQL}))
+"""
