@@ -128,3 +128,27 @@ def test_topic_relay_stream_equals_table(spark):
 
 def test_readings_schema_is_declared():
     assert [f.name for f in READINGS.fields] == ["seq", "sensor_id", "ts_ms", "vc"]
+
+
+def test_running_levels_stream_equals_table(spark):
+    from tidewater.streaming import running as stream_running
+    root = data_root("sf0.01")
+    src = _split(spark, root, "readings", 4, "seq")
+    base = tempfile.mkdtemp(prefix="tidewater-running-", dir="/tmp")
+    out = os.path.join(base, "out")
+    jobs.run_available(stream_running.running_levels_job(spark, src, out, os.path.join(base, "ckpt")))
+    got = spark.read.parquet(out).drop("batch_id")
+    sums = sensors.running_vc_sum(spark, root)
+    avgs = sensors.running_vc_avg(spark, root)
+    table = sums.join(avgs, ["seq", "sensor_id"])
+    cmp = got.join(table, ["seq", "sensor_id"], "full_outer")
+    assert cmp.count() == got.count() == table.count()
+    bad = cmp.where(~got["vc_sum"].eqNullSafe(table["vc_sum"]) |
+                    (F.abs(F.coalesce(got["vc_avg"], F.lit(-1.0)) - F.coalesce(table["vc_avg"], F.lit(-1.0))) > 1e-9))
+    assert bad.count() == 0
+    numbers = sensors.arrival_numbers(spark, root).select("seq", F.col("n").alias("n_table"))
+    assert got.join(numbers, "seq").where(F.col("n") != F.col("n_table")).count() == 0
+    jumps = {r.seq for r in sensors.vc_jump_alerts(spark, root).collect()}
+    streamed = {r.seq for r in got.where(F.col("vc").isNotNull() &
+                                           (F.abs(F.col("vc") - F.coalesce("prev_vc", F.lit(0))) > 10)).collect()}
+    assert streamed == jumps

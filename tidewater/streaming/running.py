@@ -1,0 +1,93 @@
+"""Per-row running values on a stream, with keyed state.
+
+On a table these are bucketed window scans (:mod:`tidewater.operators.running`).
+On a stream Spark rejects windows over arrival order, so a stateful processor
+keeps, per sensor, the count of rows, the total and count of non-null levels and
+the last non-null level. Each micro-batch's rows of a key are sorted by arrival
+position and folded with vectorized cumulative sums, so the state stays a few
+numbers per key however long the stream runs. The rows of one key in one
+micro-batch meet in one task; their number is bounded by the trigger size
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+RUNNING_SCHEMA = StructType([
+    StructField("seq", LongType()),
+    StructField("sensor_id", StringType()),
+    StructField("n", LongType()),
+    StructField("vc_sum", LongType()),
+    StructField("vc_avg", DoubleType()),
+    StructField("vc", IntegerType()),
+    StructField("prev_vc", IntegerType()),
+])
+
+_STATE = "n long, total long, cnt long, last_vc int"
+
+
+class RunningLevels(StatefulProcessor):
+    """Running count, total, mean and previous non-null level per key, in arrival order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("levels", _STATE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        n0, total0, cnt0, last0 = (0, 0, 0, None)
+        if self.state.exists():
+            n0, total0, cnt0, last0 = self.state.get()
+        vc = pdf["vc"]
+        present = vc.notna().to_numpy()
+        vals = vc.fillna(0).astype("int64").to_numpy()
+        n = n0 + np.arange(1, len(pdf) + 1, dtype="int64")
+        cnt = cnt0 + np.cumsum(present)
+        total = total0 + np.cumsum(vals)
+        # Previous non-null level of each row: the last present value strictly before it.
+        idx = np.where(present, np.arange(len(pdf)), -1)
+        last_idx = np.maximum.accumulate(idx)
+        prev_idx = np.concatenate([[-1], last_idx[:-1]])
+        prev = np.where(prev_idx >= 0, vals[np.maximum(prev_idx, 0)], -1)
+        prev_series = pd.Series(prev, dtype="Int64").where(prev_idx >= 0, last0 if last0 is not None else pd.NA)
+        out = pd.DataFrame({
+            "seq": pdf["seq"].astype("int64").to_numpy(),
+            "sensor_id": key[0],
+            "n": n,
+            "vc_sum": pd.Series(total, dtype="Int64").where(cnt > 0, pd.NA),
+            "vc_avg": pd.Series(total / np.maximum(cnt, 1), dtype="Float64").where(cnt > 0, pd.NA),
+            "vc": vc.astype("Int32").to_numpy(),
+            "prev_vc": prev_series.astype("Int32"),
+        })
+        last_present = int(vals[last_idx[-1]]) if last_idx[-1] >= 0 else last0
+        self.state.update((int(n[-1]), int(total[-1]), int(cnt[-1]), last_present))
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+def running_levels(stream: DataFrame) -> DataFrame:
+    """Per-row running values of a readings stream (``seq, sensor_id, vc``)."""
+    spark = stream.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return (stream.select("seq", "sensor_id", "vc").groupBy("sensor_id")
+            .transformWithStateInPandas(RunningLevels(), RUNNING_SCHEMA, "Append", "None"))
+
+
+def running_levels_job(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1):
+    """Stream the readings folder ``source`` (files in arrival order) into per-row running values."""
+    from tidewater.sources.tables import READINGS
+    from tidewater.streaming.jobs import append_sink
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    return (running_levels(stream).writeStream.foreachBatch(append_sink(out))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
