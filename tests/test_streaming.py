@@ -152,3 +152,40 @@ def test_running_levels_stream_equals_table(spark):
     streamed = {r.seq for r in got.where(F.col("vc").isNotNull() &
                                            (F.abs(F.col("vc") - F.coalesce("prev_vc", F.lit(0))) > 10)).collect()}
     assert streamed == jumps
+
+
+def _stream_dirs(name):
+    base = tempfile.mkdtemp(prefix=f"tidewater-{name}-", dir="/tmp")
+    return os.path.join(base, "out"), os.path.join(base, "ckpt")
+
+
+def test_count_jobs_stream_equal_table(spark):
+    from tidewater.plans import shop
+    from tidewater.sources.tables import AD_CLICK_LOG, MARKETING_EVENTS, USER_BEHAVIOR
+    root = data_root("sf0.01")
+    con = duck(root)
+    ub = _split(spark, root, "user_behavior", 3, "ts")
+    out, ck = _stream_dirs("pv")
+    jobs.run_available(jobs.grouped_counts(spark, ub, USER_BEHAVIOR, [], out, ck, F.col("behavior") == "pv", "pv"))
+    assert diff(jobs.latest_snapshot(spark, out), con, shop.PAGE_VIEW_COUNT_SQL) is None
+    out, ck = _stream_dirs("uv")
+    jobs.run_available(jobs.distinct_count(spark, ub, USER_BEHAVIOR, "user_id", out, ck, F.col("behavior") == "pv"))
+    assert diff(jobs.latest_snapshot(spark, out), con, shop.UNIQUE_VISITOR_COUNT_SQL) is None
+    me = _split(spark, root, "marketing_events", 3, "ts_ms")
+    out, ck = _stream_dirs("chan")
+    jobs.run_available(jobs.grouped_counts(spark, me, MARKETING_EVENTS, ["channel", "behavior"], out, ck))
+    assert diff(jobs.latest_snapshot(spark, out), con, shop.CHANNEL_BEHAVIOR_COUNTS_SQL) is None
+    ads = _split(spark, root, "ad_click_log", 3, "ts")
+    out, ck = _stream_dirs("ads")
+    jobs.run_available(jobs.grouped_counts(spark, ads, AD_CLICK_LOG, ["province", "ad_id"], out, ck, name="clicks"))
+    assert diff(jobs.latest_snapshot(spark, out), con, shop.AD_CLICKS_BY_PROVINCE_SQL) is None
+
+
+def test_sql_view_on_stream_equals_table(spark):
+    root = data_root("sf0.01")
+    src = _split(spark, root, "readings", 3, "seq")
+    out, ck = _stream_dirs("sqlview")
+    sql = "SELECT seq, sensor_id, ts_ms, vc FROM readings_stream WHERE sensor_id = 'sensor_1'"
+    jobs.run_available(jobs.sql_on_stream(spark, src, READINGS, "readings_stream", sql, out, ck))
+    got = spark.read.parquet(out).drop("batch_id")
+    assert diff(got, duck(root), sensors.SQL_VIEW_QUERY_SQL) is None

@@ -124,3 +124,40 @@ def topic_relay(spark: SparkSession, source: str, out: str, checkpoint: str, sen
                .where(F.col("value").isNotNull()))
     return (relayed.writeStream.foreachBatch(append_sink(out)).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def _file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int):
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+
+
+def grouped_counts(spark: SparkSession, source: str, schema, keys: list[str], out: str, checkpoint: str,
+                   where=None, name: str = "n", files_per_trigger: int = 1):
+    """Rows per key combination (or in total when ``keys`` is empty) over a file stream,
+    optionally after a filter; each batch writes the full, updated result."""
+    stream = _file_stream(spark, source, schema, files_per_trigger)
+    if where is not None:
+        stream = stream.where(where)
+    counts = (stream.groupBy(*keys) if keys else stream.groupBy()).agg(F.count(F.lit(1)).alias(name))
+    return (counts.writeStream.outputMode("complete").foreachBatch(snapshot_sink(out))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def distinct_count(spark: SparkSession, source: str, schema, col: str, out: str, checkpoint: str,
+                   where=None, name: str = "uv", files_per_trigger: int = 1):
+    """Exact number of distinct values of ``col`` over a file stream: the values are
+    de-duplicated in the state store, then counted."""
+    stream = _file_stream(spark, source, schema, files_per_trigger)
+    if where is not None:
+        stream = stream.where(where)
+    distinct = stream.select(col).where(F.col(col).isNotNull()).dropDuplicates([col])
+    counts = distinct.groupBy().agg(F.count(F.lit(1)).alias(name))
+    return (counts.writeStream.outputMode("complete").foreachBatch(snapshot_sink(out))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def sql_on_stream(spark: SparkSession, source: str, schema, view: str, sql: str, out: str, checkpoint: str,
+                  files_per_trigger: int = 1):
+    """Run SQL text against a file stream registered as the temporary view ``view``."""
+    _file_stream(spark, source, schema, files_per_trigger).createOrReplaceTempView(view)
+    return (spark.sql(sql).writeStream.foreachBatch(append_sink(out))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
