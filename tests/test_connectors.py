@@ -193,3 +193,29 @@ def test_topic_messages_have_null_keys(spark):
         raise AssertionError("missing broker accepted")
     except ValueError:
         pass
+
+
+def test_jdbc_stream_lands_each_batch_once(spark):
+    # The relational target is simulated by files written from the batch function; no database runs.
+    from tidewater.streaming import jobs
+    root = data_root("sf0.001")
+    src = os.path.join(_tmp(), "src")
+    sensors.readings(spark, root).repartition(3).write.parquet(src)
+    target = _tmp()
+
+    def writer(df, url, table, mode, props):
+        df.write.mode("append").parquet(os.path.join(target, table))
+
+    def done(batch_id):
+        path = os.path.join(target, "sensor_batches")
+        if not os.path.isdir(path):
+            return False
+        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).count() > 0
+
+    ckpt = os.path.join(_tmp(), "ckpt")
+    for _ in range(2):
+        jobs.run_available(jobs.jdbc_append(spark, src, "jdbc:test", "sensor", "sensor_batches", ckpt,
+                                            writer=writer, done=done))
+    written = spark.read.parquet(os.path.join(target, "sensor"))
+    expected = connectors.sensor_jdbc_append(spark, root)
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

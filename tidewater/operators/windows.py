@@ -72,20 +72,21 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int, aggs: Sequen
     """Session windows: per key, a run of rows each at most ``gap`` after the previous
     one (in time order) is one session ``[first, last + gap)``.
 
-    A row starts a session when the key's previous time is more than ``gap`` before
-    it; the running count of starts numbers the sessions. Both steps are bucketed
-    scans, and the final ``groupBy(key, session)`` is a partial aggregate, so a hot
-    key is not gathered in one task.
+    A row starts a session when no row of its key lies in ``[ts - gap, ts - 1]``; a
+    range window over time buckets finds that, with the rows near each bucket's end
+    copied into the next bucket so the frame is exact at edges. A row's session is
+    the latest start at or before it: within its bucket by a running maximum, else
+    carried from earlier buckets. The final ``groupBy(key, session)`` is a partial
+    aggregate, so a hot key is not gathered in one task.
     """
-    b = scan.with_bucket(df, ts, width)
-    prev = scan.prev_match(b, keys, [ts], F.lit(True), F.col(ts), "__prev_ts")
-    starts = prev.withColumn("__start", F.when(F.col("__prev_ts").isNull() |
-                                                 (F.col(ts) - F.col("__prev_ts") > gap), 1).otherwise(0))
-    # Number sessions by a running sum of starts; equal times share a frame, and a
-    # tie never starts a session, so a RANGE frame over ts is exact.
-    numbered = scan.carry_prefix(starts, keys, [("__p", F.sum("__start"), "sum")])
-    w = scan.window(keys, BUCKET).orderBy(ts).rangeBetween(scan._U, 0)
-    numbered = numbered.withColumn("__sid", F.sum("__start").over(w) + F.coalesce(F.col("__p"), F.lit(0)))
+    halo = scan.with_halo_back(df, ts, width, gap)
+    w_before = scan.window(keys, BUCKET).orderBy(ts).rangeBetween(-gap, -1)
+    flagged = halo.withColumn("__start", F.col("_own") & (F.count(F.lit(1)).over(w_before) == 0))
+    start_ts = F.when(F.col("__start"), F.col(ts))
+    carried = scan.carry_prefix(flagged, keys, [("__p", F.max(start_ts), "max")])
+    w_upto = scan.window(keys, BUCKET).orderBy(ts).rangeBetween(scan._U, 0)
+    numbered = (carried.where(F.col("_own"))
+                .withColumn("__sid", F.coalesce(F.max(start_ts).over(w_upto), F.col("__p"))))
     out = (numbered.groupBy(*keys, "__sid")
            .agg(F.min(ts).alias("__first"), F.max(ts).alias("__last"), *aggs))
     return (out.withColumn("window_start", _to_ts(F.col("__first"), unit_ms))

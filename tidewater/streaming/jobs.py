@@ -161,3 +161,18 @@ def sql_on_stream(spark: SparkSession, source: str, schema, view: str, sql: str,
     _file_stream(spark, source, schema, files_per_trigger).createOrReplaceTempView(view)
     return (spark.sql(sql).writeStream.foreachBatch(append_sink(out))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def jdbc_append(spark: SparkSession, source: str, url: str, table: str, guard_table: str, checkpoint: str,
+                properties: dict[str, str] | None = None, writer=None, done=None, files_per_trigger: int = 1):
+    """Append a readings stream to the relational table ``sensor(id, ts, vc)``, once per
+    micro-batch even when a batch is replayed (see :func:`stores.jdbc_append_batch`)."""
+    from tidewater.sources import stores
+    stream = _file_stream(spark, source, READINGS, files_per_trigger)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        stores.jdbc_append_batch(stores.jdbc_rows(df), batch_id, url, table, guard_table, properties or {},
+                                 writer=writer, done=done)
+
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
