@@ -189,3 +189,96 @@ def test_sql_view_on_stream_equals_table(spark):
     jobs.run_available(jobs.sql_on_stream(spark, src, READINGS, "readings_stream", sql, out, ck))
     got = spark.read.parquet(out).drop("batch_id")
     assert diff(got, duck(root), sensors.SQL_VIEW_QUERY_SQL) is None
+
+
+def _rows_of(df, cols):
+    return {tuple(r[c] for c in cols) for r in df.select(*cols).collect()}
+
+
+def _max_of(spark, root, table, col, where=None):
+    df = spark.read.parquet(os.path.join(root, f"{table}.parquet"))
+    if where is not None:
+        df = df.where(where)
+    return df.agg(F.max(col)).first()[0]
+
+
+def test_rise_alerts_stream_equals_table(spark):
+    """Timers fire once the watermark passes the deadline; deadlines armed at the very end
+    stay armed on the stream (the watermark stops at the last reading), so only those may
+    be missing."""
+    from tidewater.streaming import keyed
+    root = data_root("sf0.01")
+    src = _split(spark, root, "readings", 5, "ts_ms")
+    last = _max_of(spark, root, "readings", "ts_ms", F.col("vc").isNotNull())
+    cols = ["sensor_id", "armed_seq", "fire_ts_ms"]
+    for restart, table_fn in [(False, sensors.vc_rise_alerts), (True, sensors.vc_rise_alerts_restart)]:
+        out, ckpt = _stream_dirs("rise")
+        jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt, restart=restart))
+        got = _rows_of(spark.read.parquet(out), cols)
+        want = _rows_of(table_fn(spark, root), cols)
+        assert got <= want
+        assert len(got) == len(spark.read.parquet(out).collect())
+        missing = want - got
+        assert all(fire >= last - 1 for _, _, fire in missing), sorted(missing)[:5]
+        assert len(got) > 0
+
+
+def test_pay_timeouts_stream_equals_table(spark):
+    from tidewater.plans import orders
+    from tidewater.streaming import keyed
+    root = data_root("sf0.01")
+    src = _split(spark, root, "order_events", 5, "event_time")
+    last = _max_of(spark, root, "order_events", "event_time")
+    base = tempfile.mkdtemp(prefix="tidewater-pay-", dir="/tmp")
+    matched, timeout = os.path.join(base, "matched"), os.path.join(base, "timeout")
+    jobs.run_available(keyed.pay_timeouts_job(spark, src, matched, timeout, os.path.join(base, "ckpt")))
+    cols = ["order_id", "create_seq", "create_time", "status", "pay_time"]
+    got_m = spark.read.parquet(matched)
+    got_t = spark.read.parquet(timeout)
+    assert {r.status for r in got_m.select("status").distinct().collect()} == {"matched"}
+    assert {r.status for r in got_t.select("status").distinct().collect()} == {"timeout"}
+    got = _rows_of(got_m, cols) | _rows_of(got_t, cols)
+    assert len(got) == got_m.count() + got_t.count()
+    want = _rows_of(orders.order_pay_timeouts(spark, root), cols)
+    assert got <= want
+    missing = want - got
+    # Only creations whose 15 minutes run past the last event can still be waiting.
+    assert all(status == "timeout" and created + orders.PAY_DEADLINE_S > last - 1
+               for _, _, created, status, _ in missing), sorted(missing)[:5]
+
+
+def test_order_status_stream_equals_table(spark):
+    from tidewater.plans import orders
+    from tidewater.streaming import keyed
+    root = data_root("sf0.01")
+    src = _split(spark, root, "order_events", 5, "event_time")
+    last = _max_of(spark, root, "order_events", "event_time")
+    out, ckpt = _stream_dirs("status")
+    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
+    cols = ["order_id", "status", "create_time", "pay_time"]
+    got_df = spark.read.parquet(out)
+    got = _rows_of(got_df, cols)
+    assert len(got) == got_df.count()
+    want = _rows_of(orders.order_status(spark, root), cols)
+    assert got <= want
+    missing = want - got
+    # A lone half waits 20 minutes for the other; near the end of the log it still waits.
+    for _, status, c, p in missing:
+        assert status in ("unpaid", "pay_without_create")
+        assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - 1
+
+
+def test_login_alerts_stream_equals_table(spark):
+    from tidewater.plans import orders
+    from tidewater.streaming import keyed
+    root = data_root("sf0.01")
+    src = _split(spark, root, "login_events", 5, "seq")
+    cols = ["user_id", "seq", "prev_seq", "event_time", "prev_time"]
+    for once, table_fn in [(False, orders.login_failure_alerts), (True, orders.login_failure_alerts_once)]:
+        out, ckpt = _stream_dirs("login")
+        jobs.run_available(keyed.login_alerts_job(spark, src, out, ckpt, once=once))
+        got_df = spark.read.parquet(out)
+        got = _rows_of(got_df, cols)
+        assert len(got) == got_df.count()
+        assert got == _rows_of(table_fn(spark, root), cols)
+        assert len(got) > 0

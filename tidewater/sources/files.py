@@ -42,10 +42,11 @@ def write_with_side_output(df: DataFrame, flag: str, main_path: str, side_path:
 
 def write_split(df: DataFrame, flag: str, true_path: str, false_path: str,
                 fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write rows with ``flag`` true to one output and the others to a second output."""
+    """Write rows with ``flag`` true to one output and the others to a second output
+    (the flag column itself is not written)."""
     cached = df.persist()
     try:
-        cached.where(cached[flag]).write.mode(mode).format(fmt).save(true_path)
-        cached.where(~cached[flag]).write.mode(mode).format(fmt).save(false_path)
+        cached.where(cached[flag]).drop(flag).write.mode(mode).format(fmt).save(true_path)
+        cached.where(~cached[flag]).drop(flag).write.mode(mode).format(fmt).save(false_path)
     finally:
         cached.unpersist()
