@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WS = "[ \\t\\r\\n]"
+_WS_CHARS = " \t\r\n"
 _INT = "^[+-]?[0-9]+$"
 
 _JSON_TYPED = T.StructType([T.StructField("id", T.StringType()), T.StructField("ts", T.LongType()),
@@ -29,7 +29,8 @@ _JSON_ID_BOOL = T.StructType([T.StructField("id", T.BooleanType())])
 
 
 def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
+    """Strip spaces, tabs, carriage returns and newlines from both ends."""
+    return F.trim(c, F.lit(_WS_CHARS))
 
 
 def _strict_long(c: Column) -> Column:
@@ -43,10 +44,9 @@ def _strict_int(c: Column) -> Column:
 def _from_fields(fields: Column) -> Column:
     """Struct (id, ts, vc) from an array of exactly three raw fields, else null fields."""
     ok = F.size(fields) == 3
-    f = F.transform(fields, _trim)
-    sid = F.when(ok & (F.length(f[0]) > 0), f[0])
-    return F.struct(sid.alias("id"), F.when(ok, _strict_long(f[1])).alias("ts"),
-                    F.when(ok, _strict_int(f[2])).alias("vc"))
+    sid, ts, vc = (_trim(fields[i]) for i in range(3))
+    return F.struct(F.when(ok & (F.length(sid) > 0), sid).alias("id"), F.when(ok, _strict_long(ts)).alias("ts"),
+                    F.when(ok, _strict_int(vc)).alias("vc"))
 
 
 def parse_csv(payload: Column) -> Column:
@@ -81,7 +81,10 @@ def parse_payload(topic: Column, payload: Column) -> Column:
 def classify(feed: DataFrame) -> DataFrame:
     """The feed with ``parsed`` (id, ts, vc) and ``ok`` columns added."""
     parsed = parse_payload(F.col("topic"), F.col("payload"))
-    out = feed.withColumn("parsed", parsed)
+    # The parse goes through a one-element explode: a filter on its fields cannot be
+    # pushed below a generator, so each payload is parsed once, inside one code-generated
+    # projection, instead of once per field the filter reads.
+    out = feed.select("*", F.explode(F.array(parsed)).alias("parsed"))
     ok = F.col("parsed.id").isNotNull() & F.col("parsed.ts").isNotNull() & F.col("parsed.vc").isNotNull()
     return out.withColumn("ok", ok)
 
