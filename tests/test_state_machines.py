@@ -61,3 +61,41 @@ def test_match_until(spark, small_buckets, name):
     want = Counter(bruteforce.loop_matches(_rows(spark, root), 2, stop_high=True))
     assert got == want
     assert want
+
+
+def _rising_rows():
+    """Made-up readings: sensor_a rises steadily for a minute (every bucket rises
+    throughout), then falls and rises again; sensor_b zigzags with equal times and
+    null levels; sensor_c is a single reading."""
+    rows, seq = [], 0
+
+    def add(sid, ts, vc):
+        nonlocal seq
+        seq += 1
+        rows.append({"seq": seq, "sensor_id": sid, "ts_ms": ts, "vc": vc})
+
+    for i in range(90):
+        add("sensor_a", 700 * i, i)
+    add("sensor_a", 63_500, 5)
+    for i in range(12):
+        add("sensor_a", 64_000 + 1_300 * i, 10 + i)
+    levels = [3, 5, 5, 7, None, 9, 2, 4, 6, 8, 10, 1]
+    for i, v in enumerate(levels):
+        add("sensor_b", 2_000 * (i // 2), v)
+    add("sensor_c", 1_000, 7)
+    return rows
+
+
+@pytest.mark.parametrize("restart", [False, True])
+@pytest.mark.parametrize("width", [1_000, 3_000, 20_000])
+def test_rise_alerts_across_narrow_buckets(spark, restart, width):
+    from tidewater.operators import timers
+    rows = _rising_rows()
+    df = spark.createDataFrame(rows, "seq long, sensor_id string, ts_ms long, vc int")
+    duration = 5000 if restart else 4999
+    got = Counter((r.sensor_id, r.armed_seq, r.fire_ts_ms) for r in
+                  timers.rise_alerts(df, ["sensor_id"], "ts_ms", "seq", "vc", duration, restart, width).collect())
+    want = bruteforce.rise_alerts(rows, restart)
+    assert max(got.values(), default=1) == 1
+    assert set(got) == want
+    assert len(want) > 10
