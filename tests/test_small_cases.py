@@ -160,3 +160,11 @@ def test_greedy_loop(spark):
     st = sq.Stream(spark.createDataFrame(rows, SCHEMA).withColumn("k", F.lit("all")), "k", "ts_ms", "seq")
     got = seqs(sq.match_greedy_loop_then(st, a_row(), 2, 3, F.col("vc") == 30))
     assert got == sorted([((1, 2, 3), 4), ((2, 3), 4)], key=str)
+
+
+def test_running_top_three_carries_over_a_bucket_of_nulls(spark):
+    """Width 3: seq 3-5 form a bucket with no level at all, between valued buckets."""
+    levels = [5, 9, None, None, None, 7, 3, 10, 1]
+    df = spark.createDataFrame([(i + 1, "sensor_1", (i + 1) * 1000, v) for i, v in enumerate(levels)], SCHEMA)
+    got = per_sensor(running.running_top_n(df, ["sensor_id"], "vc", 3, width=3), "top3")["sensor_1"]
+    assert got == [[5], [9, 5], [9, 5], [9, 5], [9, 5], [9, 7, 5], [9, 7, 5], [10, 9, 7], [10, 9, 7]]

@@ -113,16 +113,22 @@ def running_top_n(df: DataFrame, keys: Sequence[str], value: str, n: int, seq: s
                   name: str = "top3", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """After each row, the key's ``n`` largest non-null values so far, descending, duplicates kept.
 
-    A cumulative ``collect_list`` would be quadratic per key. Instead each (key,
-    bucket) is walked once in ``seq`` order by an Arrow-batched pandas function that
-    holds only ``n`` values, seeded with the top values of the key's earlier buckets.
+    A cumulative ``collect_list`` would be quadratic per key. Instead the rows are
+    clustered by (key, bucket), sorted by ``seq`` within each partition, and streamed
+    through an Arrow-batched pandas function that holds only ``n`` values, re-seeded
+    at each (key, bucket) with the top values of the key's earlier buckets.
     The seeds come from a per-bucket summary of at most ``n`` values each, merged
     over earlier buckets by a second small pandas pass over that summary.
     """
     key_types = {f.name: f.dataType for f in df.schema.fields}
     b = scan.with_bucket(df, seq, width)
-    summary = (b.groupBy(*keys, BUCKET)
-               .agg(F.slice(F.sort_array(F.collect_list(value), asc=False), 1, n).alias("__top")))
+    # The n largest values of each bucket: a rank filter, which Spark applies per task
+    # before the shuffle, so no bucket's values are gathered whole.
+    # Nulls rank last and collect_list skips them: a bucket of nulls keeps an empty top.
+    best = scan.window(keys, BUCKET).orderBy(F.col(value).desc_nulls_last())
+    summary = (b.withColumn("__rk", F.row_number().over(best))
+               .where(F.col("__rk") <= n).groupBy(*keys, BUCKET)
+               .agg(F.sort_array(F.collect_list(value), asc=False).alias("__top")))
     seed_schema = T.StructType([*[T.StructField(k, key_types[k]) for k in keys],
                                 T.StructField(BUCKET, T.LongType()),
                                 T.StructField("__seed", T.ArrayType(T.IntegerType()))])
@@ -145,22 +151,28 @@ def running_top_n(df: DataFrame, keys: Sequence[str], value: str, n: int, seq: s
                                *[T.StructField(k, key_types[k]) for k in keys],
                                T.StructField(name, T.ArrayType(T.IntegerType()))])
 
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq)
-        seed = pdf["__seed"].iloc[0]
-        top = [int(v) for v in seed] if seed is not None else []
-        rows = []
-        for v in pdf[value]:
-            if not pd.isna(v):
-                iv = int(v)
-                if len(top) < n or iv > top[-1]:
-                    top.append(iv)
-                    top.sort(reverse=True)
-                    del top[n:]
-            rows.append(list(top))
-        res = pdf[[seq, *keys]].copy()
-        res[name] = rows
-        return res
+    def walk(batches):
+        # Rows arrive sorted by (key, bucket, seq); only the current group's n values
+        # are held, so a group may span any number of Arrow batches.
+        group, top = None, []
+        for pdf in batches:
+            groups = zip(*[pdf[k] for k in keys], pdf[BUCKET])
+            rows = []
+            for g, seed, v in zip(groups, pdf["__seed"], pdf[value]):
+                if g != group:
+                    group = g
+                    top = [int(x) for x in seed] if seed is not None else []
+                if not pd.isna(v):
+                    iv = int(v)
+                    if len(top) < n or iv > top[-1]:
+                        top.append(iv)
+                        top.sort(reverse=True)
+                        del top[n:]
+                rows.append(list(top))
+            res = pdf[[seq, *keys]].copy()
+            res[name] = rows
+            yield res
 
     return (joined.select(seq, *keys, value, BUCKET, "__seed")
-            .groupBy(*keys, BUCKET).applyInPandas(walk, out_schema))
+            .repartition(*keys, BUCKET).sortWithinPartitions(*keys, BUCKET, seq)
+            .mapInPandas(walk, out_schema))
