@@ -282,3 +282,31 @@ def test_login_alerts_stream_equals_table(spark):
         assert len(got) == got_df.count()
         assert got == _rows_of(table_fn(spark, root), cols)
         assert len(got) > 0
+
+
+def test_order_status_stream_survives_restart_midway(spark):
+    """Stopped after part of the log and restarted from its checkpoint, the stream keeps
+    its per-order state and armed timers: the result equals one uninterrupted run."""
+    from tidewater.plans import orders
+    from tidewater.streaming import keyed
+    root = data_root("sf0.01")
+    src_all = _split(spark, root, "order_events", 6, "event_time")
+    names = sorted(os.listdir(src_all))
+    src = tempfile.mkdtemp(prefix="tidewater-grow-", dir="/tmp")
+    for n in names[:3]:
+        os.link(os.path.join(src_all, n), os.path.join(src, n))
+    out, ckpt = _stream_dirs("status-restart")
+    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
+    for n in names[3:]:
+        os.link(os.path.join(src_all, n), os.path.join(src, n))
+    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
+    cols = ["order_id", "status", "create_time", "pay_time"]
+    got_df = spark.read.parquet(out)
+    got = _rows_of(got_df, cols)
+    assert len(got) == got_df.count()
+    want = _rows_of(orders.order_status(spark, root), cols)
+    assert got <= want
+    last = _max_of(spark, root, "order_events", "event_time")
+    for _, status, c, p in want - got:
+        assert status in ("unpaid", "pay_without_create")
+        assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - 1
