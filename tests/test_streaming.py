@@ -310,3 +310,28 @@ def test_order_status_stream_survives_restart_midway(spark):
     for _, status, c, p in want - got:
         assert status in ("unpaid", "pay_without_create")
         assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - 1
+
+
+def test_rise_alerts_stream_survives_restart_midway(spark):
+    """Armed deadlines are timers in the checkpointed state: a restart between batches
+    fires them exactly as one uninterrupted run would."""
+    from tidewater.streaming import keyed
+    root = data_root("sf0.01")
+    src_all = _split(spark, root, "readings", 6, "ts_ms")
+    names = sorted(os.listdir(src_all))
+    src = tempfile.mkdtemp(prefix="tidewater-grow-", dir="/tmp")
+    for n in names[:2]:
+        os.link(os.path.join(src_all, n), os.path.join(src, n))
+    out, ckpt = _stream_dirs("rise-restart")
+    jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt))
+    for n in names[2:]:
+        os.link(os.path.join(src_all, n), os.path.join(src, n))
+    jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt))
+    cols = ["sensor_id", "armed_seq", "fire_ts_ms"]
+    got_df = spark.read.parquet(out)
+    got = _rows_of(got_df, cols)
+    assert len(got) == got_df.count()
+    want = _rows_of(sensors.vc_rise_alerts(spark, root), cols)
+    assert got <= want
+    last = _max_of(spark, root, "readings", "ts_ms", F.col("vc").isNotNull())
+    assert all(fire >= last - 1 for _, _, fire in want - got)
