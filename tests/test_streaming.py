@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duck
@@ -223,10 +224,11 @@ def test_rise_alerts_stream_equals_table(spark):
         assert len(got) > 0
 
 
-def test_pay_timeouts_stream_equals_table(spark):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_pay_timeouts_stream_equals_table(spark, data):
     from tidewater.plans import orders
     from tidewater.streaming import keyed
-    root = data_root("sf0.01")
+    root = data_root(data)
     src = _split(spark, root, "order_events", 5, "event_time")
     last = _max_of(spark, root, "order_events", "event_time")
     base = tempfile.mkdtemp(prefix="tidewater-pay-", dir="/tmp")
@@ -247,10 +249,11 @@ def test_pay_timeouts_stream_equals_table(spark):
                for _, _, created, status, _ in missing), sorted(missing)[:5]
 
 
-def test_order_status_stream_equals_table(spark):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_order_status_stream_equals_table(spark, data):
     from tidewater.plans import orders
     from tidewater.streaming import keyed
-    root = data_root("sf0.01")
+    root = data_root(data)
     src = _split(spark, root, "order_events", 5, "event_time")
     last = _max_of(spark, root, "order_events", "event_time")
     out, ckpt = _stream_dirs("status")
@@ -268,10 +271,11 @@ def test_order_status_stream_equals_table(spark):
         assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - 1
 
 
-def test_login_alerts_stream_equals_table(spark):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_login_alerts_stream_equals_table(spark, data):
     from tidewater.plans import orders
     from tidewater.streaming import keyed
-    root = data_root("sf0.01")
+    root = data_root(data)
     src = _split(spark, root, "login_events", 5, "seq")
     cols = ["user_id", "seq", "prev_seq", "event_time", "prev_time"]
     for once, table_fn in [(False, orders.login_failure_alerts), (True, orders.login_failure_alerts_once)]:
@@ -281,7 +285,7 @@ def test_login_alerts_stream_equals_table(spark):
         got = _rows_of(got_df, cols)
         assert len(got) == got_df.count()
         assert got == _rows_of(table_fn(spark, root), cols)
-        assert len(got) > 0
+        assert len(got) > 0 or data == "odd"
 
 
 def test_order_status_stream_survives_restart_midway(spark):
