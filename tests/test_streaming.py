@@ -203,12 +203,13 @@ def _max_of(spark, root, table, col, where=None):
     return df.agg(F.max(col)).first()[0]
 
 
-def test_rise_alerts_stream_equals_table(spark):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_rise_alerts_stream_equals_table(spark, data):
     """Timers fire once the watermark passes the deadline; deadlines armed at the very end
     stay armed on the stream (the watermark stops at the last reading), so only those may
     be missing."""
     from tidewater.streaming import keyed
-    root = data_root("sf0.01")
+    root = data_root(data)
     src = _split(spark, root, "readings", 5, "ts_ms")
     last = _max_of(spark, root, "readings", "ts_ms", F.col("vc").isNotNull())
     cols = ["sensor_id", "armed_seq", "fire_ts_ms"]
@@ -221,7 +222,7 @@ def test_rise_alerts_stream_equals_table(spark):
         assert len(got) == len(spark.read.parquet(out).collect())
         missing = want - got
         assert all(fire >= last - 1 for _, _, fire in missing), sorted(missing)[:5]
-        assert len(got) > 0
+        assert len(got) > 0 or data == "odd"
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
