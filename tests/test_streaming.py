@@ -340,3 +340,31 @@ def test_rise_alerts_stream_survives_restart_midway(spark):
     assert got <= want
     last = _max_of(spark, root, "readings", "ts_ms", F.col("vc").isNotNull())
     assert all(fire >= last - 1 for _, _, fire in want - got)
+
+
+def test_pay_timeouts_stream_survives_restart_midway(spark):
+    """Pending creations and their timers are restored from the checkpoint; both outputs
+    (matched and timed out) come out as from one uninterrupted run."""
+    from tidewater.plans import orders
+    from tidewater.streaming import keyed
+    root = data_root("sf0.01")
+    src_all = _split(spark, root, "order_events", 6, "event_time")
+    names = sorted(os.listdir(src_all))
+    src = tempfile.mkdtemp(prefix="tidewater-grow-", dir="/tmp")
+    for n in names[:3]:
+        os.link(os.path.join(src_all, n), os.path.join(src, n))
+    base = tempfile.mkdtemp(prefix="tidewater-pay-restart-", dir="/tmp")
+    matched, timeout, ckpt = (os.path.join(base, d) for d in ("matched", "timeout", "ckpt"))
+    jobs.run_available(keyed.pay_timeouts_job(spark, src, matched, timeout, ckpt))
+    for n in names[3:]:
+        os.link(os.path.join(src_all, n), os.path.join(src, n))
+    jobs.run_available(keyed.pay_timeouts_job(spark, src, matched, timeout, ckpt))
+    cols = ["order_id", "create_seq", "create_time", "status", "pay_time"]
+    got_m, got_t = spark.read.parquet(matched), spark.read.parquet(timeout)
+    got = _rows_of(got_m, cols) | _rows_of(got_t, cols)
+    assert len(got) == got_m.count() + got_t.count()
+    want = _rows_of(orders.order_pay_timeouts(spark, root), cols)
+    assert got <= want
+    last = _max_of(spark, root, "order_events", "event_time")
+    assert all(status == "timeout" and created + orders.PAY_DEADLINE_S > last - 1
+               for _, _, created, status, _ in want - got)
