@@ -368,3 +368,26 @@ def test_pay_timeouts_stream_survives_restart_midway(spark):
     last = _max_of(spark, root, "order_events", "event_time")
     assert all(status == "timeout" and created + orders.PAY_DEADLINE_S > last - 1
                for _, _, created, status, _ in want - got)
+
+
+def test_login_alerts_once_stream_survives_restart_midway(spark):
+    """The previous attempt and the alerted-since-success flag are restored from the
+    checkpoint, so a restart neither repeats nor loses an alert."""
+    from tidewater.plans import orders
+    from tidewater.streaming import keyed
+    root = data_root("sf0.01")
+    src_all = _split(spark, root, "login_events", 6, "seq")
+    names = sorted(os.listdir(src_all))
+    src = tempfile.mkdtemp(prefix="tidewater-grow-", dir="/tmp")
+    for n in names[:3]:
+        os.link(os.path.join(src_all, n), os.path.join(src, n))
+    out, ckpt = _stream_dirs("login-restart")
+    jobs.run_available(keyed.login_alerts_job(spark, src, out, ckpt, once=True))
+    for n in names[3:]:
+        os.link(os.path.join(src_all, n), os.path.join(src, n))
+    jobs.run_available(keyed.login_alerts_job(spark, src, out, ckpt, once=True))
+    cols = ["user_id", "seq", "prev_seq", "event_time", "prev_time"]
+    got_df = spark.read.parquet(out)
+    got = _rows_of(got_df, cols)
+    assert len(got) == got_df.count()
+    assert got == _rows_of(orders.login_failure_alerts_once(spark, root), cols)
