@@ -73,7 +73,7 @@ def targets(sizes: Sequence[int], weights: Sequence[float], repeats: int) -> lis
 
 
 def mix(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), repeats: int = 3, block: int = 32,
-        shard_words: int = 10_000_000, seed: int = 17) -> DataFrame:
+        shard_words: int = 1_000_000, seed: int = 17) -> DataFrame:
     """Decide how many words of each row a mix takes.
 
     ``rows`` has doc_id, source and size (a long), and any other columns, which
