@@ -225,12 +225,18 @@ def test_rise_alerts_stream_equals_table(spark, data):
         assert len(got) > 0 or data == "odd"
 
 
+#: The watermark of the order jobs stays this far behind the newest event.
+ORDER_DELAY_S = 120
+
+
+@pytest.mark.parametrize("order", ["event_time", "seq"])
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_pay_timeouts_stream_equals_table(spark, data):
+def test_pay_timeouts_stream_equals_table(spark, data, order):
+    """In order of event time or of arrival, the files give the same rows."""
     from tidewater.plans import orders
     from tidewater.streaming import keyed
     root = data_root(data)
-    src = _split(spark, root, "order_events", 5, "event_time")
+    src = _split(spark, root, "order_events", 5, order)
     last = _max_of(spark, root, "order_events", "event_time")
     base = tempfile.mkdtemp(prefix="tidewater-pay-", dir="/tmp")
     matched, timeout = os.path.join(base, "matched"), os.path.join(base, "timeout")
@@ -246,8 +252,8 @@ def test_pay_timeouts_stream_equals_table(spark, data):
     assert got <= want
     missing = want - got
     # Only creations whose 15 minutes run past the last event can still be waiting.
-    assert all(status == "timeout" and created + orders.PAY_DEADLINE_S > last - 1
-               for _, _, created, status, _ in missing), sorted(missing)[:5]
+    assert all(created + orders.PAY_DEADLINE_S > last - ORDER_DELAY_S - 1
+               for _, _, created, _, _ in missing), sorted(missing)[:5]
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
@@ -269,7 +275,7 @@ def test_order_status_stream_equals_table(spark, data):
     # A lone half waits 20 minutes for the other; near the end of the log it still waits.
     for _, status, c, p in missing:
         assert status in ("unpaid", "pay_without_create")
-        assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - 1
+        assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - ORDER_DELAY_S - 1
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
@@ -314,7 +320,7 @@ def test_order_status_stream_survives_restart_midway(spark):
     last = _max_of(spark, root, "order_events", "event_time")
     for _, status, c, p in want - got:
         assert status in ("unpaid", "pay_without_create")
-        assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - 1
+        assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - ORDER_DELAY_S - 1
 
 
 def test_rise_alerts_stream_survives_restart_midway(spark):
@@ -366,8 +372,8 @@ def test_pay_timeouts_stream_survives_restart_midway(spark):
     want = _rows_of(orders.order_pay_timeouts(spark, root), cols)
     assert got <= want
     last = _max_of(spark, root, "order_events", "event_time")
-    assert all(status == "timeout" and created + orders.PAY_DEADLINE_S > last - 1
-               for _, _, created, status, _ in want - got)
+    assert all(created + orders.PAY_DEADLINE_S > last - ORDER_DELAY_S - 1
+               for _, _, created, _, _ in want - got)
 
 
 def test_login_alerts_once_stream_survives_restart_midway(spark):

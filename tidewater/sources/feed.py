@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _WS_CHARS = " \t\r\n"
-_INT = "^[+-]?[0-9]+$"
+_INT = "^[+-]?[0-9]+\\z"
 
 _JSON_TYPED = T.StructType([T.StructField("id", T.StringType()), T.StructField("ts", T.LongType()),
                             T.StructField("vc", T.IntegerType())])
-# The same keys read as numbers, to reject an id written as a JSON number.
-_JSON_ID_NUM = T.StructType([T.StructField("id", T.DoubleType())])
-_JSON_ID_BOOL = T.StructType([T.StructField("id", T.BooleanType())])
 
 
 def _trim(c: Column) -> Column:
@@ -61,9 +58,12 @@ def parse_text(payload: Column) -> Column:
 
 def parse_json(payload: Column) -> Column:
     typed = F.from_json(payload, _JSON_TYPED, {"mode": "PERMISSIVE"})
-    id_is_number = F.from_json(payload, _JSON_ID_NUM, {"mode": "PERMISSIVE"})["id"].isNotNull()
-    id_is_bool = F.from_json(payload, _JSON_ID_BOOL, {"mode": "PERMISSIVE"})["id"].isNotNull()
-    sid = F.when(~id_is_number & ~id_is_bool & (F.length(typed["id"]) > 0), typed["id"])
+    # A parser stops at the end of a value. Only a payload that is one whole value
+    # leaves both an array and an object around it intact.
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"payload":'), payload, F.lit("}")))
+    is_text = F.schema_of_variant(F.try_variant_get(inside, "$.payload.id", "variant")) == "STRING"
+    sid = F.when(alone & is_text & (F.length(typed["id"]) > 0), typed["id"])
     return F.struct(sid.alias("id"), typed["ts"].alias("ts"), typed["vc"].alias("vc"))
 
 

@@ -40,6 +40,8 @@ RISE_SCHEMA = StructType([
     StructField("fire_ts_ms", LongType()),
 ])
 
+#: Order events arrive up to about 90 seconds behind newer ones.
+ORDER_DELAY = "2 minutes"
 PAY_TIMEOUT_SCHEMA = StructType([
     StructField("order_id", LongType()),
     StructField("create_seq", LongType()),
@@ -148,7 +150,11 @@ def rise_alerts(readings: DataFrame, duration: int = 4999, restart: bool = False
 class PayTimeouts(StatefulProcessor):
     """Per order: each creation is matched by a pay that is the very next event less than
     ``deadline`` seconds later, or times out when the next event is that late or never
-    comes (the timer). A creation directly followed by another event in time gives no row.
+    comes. A creation directly followed by another event in time gives no row.
+
+    An order's events wait in the state. A creation is judged when the watermark
+    passes its deadline: every event before that has then arrived, in whatever order,
+    and the next one is known.
     """
 
     def __init__(self, deadline: int) -> None:
@@ -156,39 +162,28 @@ class PayTimeouts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("pending", "seq long, time long")
+        self.events = handle.getListState("events", "time long, seq long, kind string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pending = self.state.get() if self.state.exists() else None
-        had = pending
-        out = []
-        for r in _rows(rows, ["event_time", "seq"]).itertuples(index=False):
-            t = int(r.event_time)
-            if pending is not None:
-                c_seq, c_time = pending
-                if t - c_time >= self.deadline:
-                    out.append((key[0], c_seq, c_time, "timeout", None))
-                elif r.event_type == "pay":
-                    out.append((key[0], c_seq, c_time, "matched", t))
-                pending = None
-            if r.event_type == "create":
-                pending = (int(r.seq), t)
-        if had is not None and had != pending:
-            self.handle.deleteTimer((had[1] + self.deadline) * 1000)
-        if pending is not None and pending != had:
-            self.handle.registerTimer((pending[1] + self.deadline) * 1000)
-        if pending is None:
-            self.state.clear()
-        else:
-            self.state.update(pending)
-        yield _frame(out, PAY_TIMEOUT_SCHEMA)
+        for frame in rows:
+            self.events.appendList([(int(t), int(s), k) for t, s, k in zip(frame["event_time"], frame["seq"], frame["event_type"])])
+            for t in frame["event_time"].unique():
+                self.handle.registerTimer((int(t) + self.deadline) * 1000)
+        yield _frame([], PAY_TIMEOUT_SCHEMA)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.state.exists():
-            c_seq, c_time = self.state.get()
-            if (c_time + self.deadline) * 1000 == expiredTimerInfo.getExpiryTimeInMs():
-                self.state.clear()
-                yield _frame([(key[0], c_seq, c_time, "timeout", None)], PAY_TIMEOUT_SCHEMA)
+        due = expiredTimerInfo.getExpiryTimeInMs() // 1000 - self.deadline
+        events, out = sorted(self.events.get()), []
+        for (time, seq, kind), after in zip(events, [*events[1:], None]):
+            if time == due and kind == "create":
+                if after is None or after[0] - time >= self.deadline:
+                    out.append((key[0], seq, time, "timeout", None))
+                elif after[2] == "pay":
+                    out.append((key[0], seq, time, "matched", after[0]))
+        self.events.clear()
+        if later := [e for e in events if e[0] > due]:
+            self.events.put(later)
+        yield _frame(out, PAY_TIMEOUT_SCHEMA)
 
     def close(self) -> None:
         pass
@@ -200,8 +195,9 @@ def _order_stream(events: DataFrame, delay: str) -> DataFrame:
             .withWatermark("event_ts", delay))
 
 
-def pay_timeouts(events: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Matched and timed-out order creations of an order-event stream."""
+def pay_timeouts(events: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
+    """Matched and timed-out order creations of an order-event stream; events more than
+    ``delay`` behind the newest are dropped."""
     _use_rocksdb(events.sparkSession)
     return _order_stream(events, delay).groupBy("order_id").transformWithStateInPandas(
         PayTimeouts(PAY_DEADLINE_S), PAY_TIMEOUT_SCHEMA, "Append", "EventTime")
@@ -273,7 +269,7 @@ class OrderStatus(StatefulProcessor):
         pass
 
 
-def order_status(events: DataFrame, delay: str = "0 seconds") -> DataFrame:
+def order_status(events: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
     """Order status rows of an order-event stream, each emitted once it is final."""
     _use_rocksdb(events.sparkSession)
     return _order_stream(events, delay).groupBy("order_id").transformWithStateInPandas(
@@ -330,17 +326,17 @@ def _file_stream(spark: SparkSession, source: str, schema, files_per_trigger: in
 
 
 def rise_alerts_job(spark: SparkSession, source: str, out: str, checkpoint: str, restart: bool = False,
-                    files_per_trigger: int = 1):
+                    files_per_trigger: int = 1, delay: str = "0 seconds"):
     """Stream the readings folder ``source`` into rising-level alerts: the deadline is
     ``ts + 4999`` ms, or ``ts + 5000`` ms when a non-rise restarts it."""
     from tidewater.streaming.jobs import append_sink
     readings = _file_stream(spark, source, READINGS, files_per_trigger)
     duration = 5000 if restart else 4999
-    return _start(rise_alerts(readings, duration, restart), append_sink(out), checkpoint)
+    return _start(rise_alerts(readings, duration, restart, delay), append_sink(out), checkpoint)
 
 
 def pay_timeouts_job(spark: SparkSession, source: str, matched_out: str, timeout_out: str, checkpoint: str,
-                     files_per_trigger: int = 1):
+                     files_per_trigger: int = 1, delay: str = ORDER_DELAY):
     """Stream order events into matched creations and, as a separate output, timed-out ones.
     Each batch writes both outputs under its batch id, so a replayed batch overwrites."""
     events = _file_stream(spark, source, ORDER_EVENTS, files_per_trigger)
@@ -349,14 +345,15 @@ def pay_timeouts_job(spark: SparkSession, source: str, matched_out: str, timeout
         from tidewater.plans.orders import write_order_pay_timeouts
         write_order_pay_timeouts(df, os.path.join(matched_out, f"batch_id={batch_id}"),
                                  os.path.join(timeout_out, f"batch_id={batch_id}"))
-    return _start(pay_timeouts(events), write, checkpoint)
+    return _start(pay_timeouts(events, delay), write, checkpoint)
 
 
-def order_status_job(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1):
+def order_status_job(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1,
+                     delay: str = ORDER_DELAY):
     """Stream order events into final order-status rows."""
     from tidewater.streaming.jobs import append_sink
     events = _file_stream(spark, source, ORDER_EVENTS, files_per_trigger)
-    return _start(order_status(events), append_sink(out), checkpoint)
+    return _start(order_status(events, delay), append_sink(out), checkpoint)
 
 
 def login_alerts_job(spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = False,
