@@ -12,10 +12,12 @@ import pytest
 
 from compare import diff, duck
 from conftest import data_root
-from tidewater.plans import connectors, feed, orders, patterns, sensors, shop, text
+from tidewater.plans import connectors, feed, live, orders, patterns, sensors, shop, text
 
-MODULES = [sensors, patterns, shop, orders, text, feed, connectors]
+MODULES = [sensors, patterns, shop, orders, text, feed, connectors, live]
 SKIP_ON_SMALL = {"readings_catalog_load", "resumable_sensor_count"}
+#: Its SQL reads a view of parsed messages; see test_live.py.
+ELSEWHERE = {"feed_window_totals"}
 
 
 def jobs_with_sql():
@@ -25,7 +27,7 @@ def jobs_with_sql():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
                 fn = getattr(m, name, None)
-                if callable(fn):
+                if callable(fn) and name not in ELSEWHERE:
                     out.append(pytest.param(fn, getattr(m, attr), id=name))
     return out
 

@@ -215,7 +215,7 @@ def test_rise_alerts_stream_equals_table(spark, data):
     cols = ["sensor_id", "armed_seq", "fire_ts_ms"]
     for restart, table_fn in [(False, sensors.vc_rise_alerts), (True, sensors.vc_rise_alerts_restart)]:
         out, ckpt = _stream_dirs("rise")
-        jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt, restart=restart))
+        jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt, restart=restart, delay="0 seconds"))
         got = _rows_of(spark.read.parquet(out), cols)
         want = _rows_of(table_fn(spark, root), cols)
         assert got <= want
@@ -334,10 +334,10 @@ def test_rise_alerts_stream_survives_restart_midway(spark):
     for n in names[:2]:
         os.link(os.path.join(src_all, n), os.path.join(src, n))
     out, ckpt = _stream_dirs("rise-restart")
-    jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt))
+    jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt, delay="0 seconds"))
     for n in names[2:]:
         os.link(os.path.join(src_all, n), os.path.join(src, n))
-    jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt))
+    jobs.run_available(keyed.rise_alerts_job(spark, src, out, ckpt, delay="0 seconds"))
     cols = ["sensor_id", "armed_seq", "fire_ts_ms"]
     got_df = spark.read.parquet(out)
     got = _rows_of(got_df, cols)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import ensure_utc, scratch_path
 from tidewater.sources import catalog, stores
-from tidewater.sources.tables import load, table_path
+from tidewater.sources.tables import load, stream_path
 from tidewater.streaming import jobs
 
 
@@ -43,17 +43,8 @@ def resumable_sensor_count(spark: SparkSession, root: str) -> DataFrame:
     """Streaming per-sensor counts with a checkpoint; the result is the sink's final snapshot."""
     base = scratch_path(spark, "sensor-count")
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "checkpoint")
-    source = table_path(root, "readings")
-    src = source if os.path.isdir(source) else _single_file_dir(spark, source, base)
-    jobs.run_available(jobs.sensor_counts(spark, src, out, ckpt))
+    jobs.run_available(jobs.sensor_counts(spark, stream_path(root, "readings"), out, ckpt, files_per_trigger=1000))
     return jobs.latest_snapshot(spark, out).select("sensor_id", F.col("n").cast("long").alias("n"))
 
 
-def _single_file_dir(spark: SparkSession, path: str, base: str) -> str:
-    """A streaming file source reads folders: copy a single-file table into one, with Spark."""
-    folder = os.path.join(base, "source")
-    spark.read.parquet(path).write.mode("overwrite").parquet(folder)
-    return folder
-
-
 RESUMABLE_SENSOR_COUNT_SQL = "select sensor_id, count(*)::bigint as n from readings group by sensor_id"

@@ -151,3 +151,35 @@ select province, ad_id, make_timestamp((ts // 3600 * 3600) * 1000000) as window_
   make_timestamp((ts // 3600 * 3600 + 3600) * 1000000) as window_end, count(*)::bigint as clicks
 from ad_click_log group by all
 """
+
+
+def channel_install_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Users per app-store channel who downloaded, then installed, then removed the app.
+
+    Each step's earliest time per user bounds the next one. The joins are on small
+    per-user results of partial aggregates, so a busy user is no hot key.
+    """
+    events = load(spark, root, "marketing_events").select("channel", "user_id", "behavior", "ts_ms")
+    same = lambda a, b: a["channel"].eqNullSafe(b["channel"]) & (a["user_id"] == b["user_id"])
+    reached = events.where(F.col("behavior") == "download").groupBy("channel", "user_id").agg(F.min("ts_ms").alias("since"))
+    counts = [events.groupBy("channel").agg(F.lit(0).cast("long").alias("n")).withColumn("step", F.lit("none")),
+              reached.groupBy("channel").agg(F.count("*").alias("n")).withColumn("step", F.lit("download"))]
+    for step in ("install", "uninstall"):
+        # One row per user, step and time, so repeated events don't multiply.
+        later = events.where(F.col("behavior") == step).select("channel", "user_id", "ts_ms").distinct()
+        reached = (later.join(reached, same(later, reached) & (later["ts_ms"] >= reached["since"]))
+                   .groupBy(later["channel"], later["user_id"]).agg(F.min("ts_ms").alias("since")))
+        counts.append(reached.groupBy("channel").agg(F.count("*").alias("n")).withColumn("step", F.lit(step)))
+    steps = counts[0].unionByName(counts[1]).unionByName(counts[2]).unionByName(counts[3])
+    return steps.groupBy("channel").agg(*(F.sum(F.when(F.col("step") == step, F.col("n")).otherwise(0)).alias(name) for step, name in
+                                          (("download", "downloaders"), ("install", "installers"), ("uninstall", "uninstallers"))))
+
+
+CHANNEL_INSTALL_FUNNEL_SQL = """
+with d as (select *, min(ts_ms) filter (behavior = 'download') over (partition by channel, user_id) as d from marketing_events),
+i as (select *, min(ts_ms) filter (behavior = 'install' and ts_ms >= d) over (partition by channel, user_id) as i from d),
+u as (select *, min(ts_ms) filter (behavior = 'uninstall' and ts_ms >= i) over (partition by channel, user_id) as u from i)
+select channel, count(distinct user_id) filter (d is not null) as downloaders,
+  count(distinct user_id) filter (i is not null) as installers, count(distinct user_id) filter (u is not null) as uninstallers
+from u group by channel
+"""

@@ -108,12 +108,13 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The same table read as a file stream (one Parquet file or folder per table)."""
+    """The same table as a file stream, whether it is one Parquet file or a folder of them."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    path = table_path(root, name)
-    if os.path.isfile(path):
-        # A single-file table: stream its folder, keeping only this file.
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(root, name))
+
+
+def stream_path(root: str, name: str) -> str:
+    """A table's path as a pattern: a file source takes a single file only by pattern."""
+    return os.path.join(root, f"{name}[.]parquet")

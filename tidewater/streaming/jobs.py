@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.text import count_words
+from tidewater.session import scratch_path
 from tidewater.sources import feed
-from tidewater.sources.tables import READINGS, SENSOR_FEED
+from tidewater.sources.tables import READINGS, SCHEMAS, SENSOR_FEED, load_stream
+
+#: The year 2100: the event time of the row that closes a bounded log.
+END_S = 4_102_444_800
 
 
 def _batch_dir(out: str, batch_id: int) -> str:
@@ -30,24 +34,50 @@ def snapshot_sink(out: str):
     return write
 
 
-def append_sink(out: str):
-    """``foreachBatch`` writer for appended rows, idempotent per batch id."""
+def append_sink(out: str, by: str | None = None):
+    """``foreachBatch`` writer for appended rows, idempotent per batch id; rows of different
+    ``by`` go to different folders."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        df.write.mode("overwrite").partitionBy(*([by] if by else [])).parquet(_batch_dir(out, batch_id))
     return write
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The result of the last completed batch of a snapshot sink."""
-    ids = sorted(int(d.split("=", 1)[1]) for d in os.listdir(out) if d.startswith("batch_id="))
-    return spark.read.parquet(_batch_dir(out, ids[-1]))
+    batches = spark.read.parquet(out)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def all_batches(spark: SparkSession, out: str, schema) -> DataFrame:
-    """Every batch of an append sink."""
-    if not os.path.isdir(out) or not any(d.startswith("batch_id=") for d in os.listdir(out)):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out).drop("batch_id")
+    """Every batch of an append sink, with its ``batch_id``."""
+    return spark.read.schema(schema).option("basePath", out).parquet(out)
+
+
+def start(df: DataFrame, write, checkpoint: str, mode: str = "append", trigger: dict | None = None):
+    """Start a stream into ``write(batch, batch_id)``. It takes what is there and stops, unless
+    ``trigger`` says otherwise, such as ``{"processingTime": "10 seconds"}`` for a live source."""
+    return (df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def run_to_end(spark: SparkSession, root: str, name: str, time: str, per_second: int, job) -> str:
+    """Stream the whole table ``name`` through ``job(events, out, checkpoint)`` and close it.
+
+    After the table is read, the job is restarted from its checkpoint with one more row,
+    in the year 2100, so that the watermark passes everything still open. ``time`` is the
+    event-time column, in ``per_second`` parts of a second. Returns the output folder.
+    """
+    base, schema = scratch_path(spark, f"{name}-stream"), SCHEMAS[name]
+    out, closing = f"{base}/out", f"{base}/closing"
+    last = [F.lit(END_S * per_second if f.name == time else 0).cast(f.dataType).alias(f.name) for f in schema]
+    spark.range(1).select(*last).limit(0).write.parquet(closing)
+    for rows in (0, 1):
+        if rows:
+            spark.range(1).select(*last).write.mode("append").parquet(closing)
+        events = load_stream(spark, root, name).unionByName(spark.readStream.schema(schema).parquet(closing))
+        run_available(job(events, out, f"{base}/checkpoint"))
+    return out
 
 
 def run_available(query) -> None:
@@ -99,12 +129,9 @@ def feed_ingest(spark: SparkSession, source: str, good_out: str, bad_out: str, c
     stream = spark.readStream.schema(SENSOR_FEED).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        classified = feed.classify(df).persist()
-        try:
-            feed.parsed_readings(classified).write.mode("overwrite").parquet(_batch_dir(good_out, batch_id))
-            feed.quarantined(classified).write.mode("overwrite").parquet(_batch_dir(bad_out, batch_id))
-        finally:
-            classified.unpersist()
+        classified = feed.classify(df)
+        feed.parsed_readings(classified).write.mode("overwrite").parquet(_batch_dir(good_out, batch_id))
+        feed.quarantined(classified).write.mode("overwrite").parquet(_batch_dir(bad_out, batch_id))
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -126,7 +153,7 @@ def topic_relay(spark: SparkSession, source: str, out: str, checkpoint: str, sen
             .trigger(availableNow=True).start())
 
 
-def _file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int):
+def file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
@@ -134,7 +161,7 @@ def grouped_counts(spark: SparkSession, source: str, schema, keys: list[str], ou
                    where=None, name: str = "n", files_per_trigger: int = 1):
     """Rows per key combination (or in total when ``keys`` is empty) over a file stream,
     optionally after a filter; each batch writes the full, updated result."""
-    stream = _file_stream(spark, source, schema, files_per_trigger)
+    stream = file_stream(spark, source, schema, files_per_trigger)
     if where is not None:
         stream = stream.where(where)
     counts = (stream.groupBy(*keys) if keys else stream.groupBy()).agg(F.count(F.lit(1)).alias(name))
@@ -146,7 +173,7 @@ def distinct_count(spark: SparkSession, source: str, schema, col: str, out: str,
                    where=None, name: str = "uv", files_per_trigger: int = 1):
     """Exact number of distinct values of ``col`` over a file stream: the values are
     de-duplicated in the state store, then counted."""
-    stream = _file_stream(spark, source, schema, files_per_trigger)
+    stream = file_stream(spark, source, schema, files_per_trigger)
     if where is not None:
         stream = stream.where(where)
     distinct = stream.select(col).where(F.col(col).isNotNull()).dropDuplicates([col])
@@ -158,7 +185,7 @@ def distinct_count(spark: SparkSession, source: str, schema, col: str, out: str,
 def sql_on_stream(spark: SparkSession, source: str, schema, view: str, sql: str, out: str, checkpoint: str,
                   files_per_trigger: int = 1):
     """Run SQL text against a file stream registered as the temporary view ``view``."""
-    _file_stream(spark, source, schema, files_per_trigger).createOrReplaceTempView(view)
+    file_stream(spark, source, schema, files_per_trigger).createOrReplaceTempView(view)
     return (spark.sql(sql).writeStream.foreachBatch(append_sink(out))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -168,7 +195,7 @@ def jdbc_append(spark: SparkSession, source: str, url: str, table: str, guard_ta
     """Append a readings stream to the relational table ``sensor(id, ts, vc)``, once per
     micro-batch even when a batch is replayed (see :func:`stores.jdbc_append_batch`)."""
     from tidewater.sources import stores
-    stream = _file_stream(spark, source, READINGS, files_per_trigger)
+    stream = file_stream(spark, source, READINGS, files_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
         stores.jdbc_append_batch(stores.jdbc_rows(df), batch_id, url, table, guard_table, properties or {},

@@ -1,22 +1,15 @@
-"""Keyed state machines on streams: rising-level alerts, order timeouts and status,
-login-failure alerts.
-
-The table forms of these jobs (:mod:`tidewater.operators.timers`,
-:mod:`tidewater.plans.orders`) see every row at once. On a stream, a stateful
-processor per key keeps the few values the machine needs between micro-batches
-(RocksDB state, checkpointed with the query) and lets Spark's event-time timers
-stand in for "no later row came before the deadline": a timer fires once the
-watermark passes the deadline, so every row at or before it has been seen.
-
-Each micro-batch's rows of one key are sorted by (event time, arrival position)
-and stepped through in that order; their number is bounded by the trigger size
-(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``), and the state per key is a
-handful of numbers however long the stream runs. Rows later than the watermark
-are dropped by Spark, as a live job must; the stream gives the table's answer when
-its input arrives in event-time order.
-
-Deadlines still armed when the input ends are not fired: a stream has no end of
-input, and the watermark stops at the last row's time.
+"""Keyed state machines on streams.
+
+Rising-level and silence alerts, order timeouts and status, break-ins and
+login-failure alerts. Most of them need a key's rows in event order, while a log
+arrives out of order. :class:`InOrder` therefore keeps rows in the key's state until
+the watermark passes them and takes them in order of (time, ``seq``), so files cut
+by arrival give the rows of the table form. ``delay`` is the allowance for late rows:
+rows further behind the newest one are dropped by Spark.
+
+The state of a key is a handful of numbers and its rows of the last ``delay``. A
+bounded log is closed by :func:`tidewater.streaming.jobs.run_to_end`: a last row far in
+the future moves the watermark past everything still waiting.
 """
 
 from __future__ import annotations
@@ -25,45 +18,24 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.plans.orders import LOGIN_GAP_S, PAY_DEADLINE_S, PAY_WAIT_S
 from tidewater.sources.tables import LOGIN_EVENTS, ORDER_EVENTS, READINGS
+from tidewater.streaming.jobs import END_S, append_sink, file_stream, start
 from tidewater.streaming.running import ROCKSDB_PROVIDER
 
-RISE_SCHEMA = StructType([
-    StructField("sensor_id", StringType()),
-    StructField("armed_seq", LongType()),
-    StructField("fire_ts_ms", LongType()),
-])
-
-#: Order events arrive up to about 90 seconds behind newer ones.
-ORDER_DELAY = "2 minutes"
-PAY_TIMEOUT_SCHEMA = StructType([
-    StructField("order_id", LongType()),
-    StructField("create_seq", LongType()),
-    StructField("create_time", LongType()),
-    StructField("status", StringType()),
-    StructField("pay_time", LongType()),
-])
-
-ORDER_STATUS_SCHEMA = StructType([
-    StructField("order_id", LongType()),
-    StructField("status", StringType()),
-    StructField("create_time", LongType()),
-    StructField("pay_time", LongType()),
-])
-
-LOGIN_ALERT_SCHEMA = StructType([
-    StructField("user_id", LongType()),
-    StructField("seq", LongType()),
-    StructField("prev_seq", LongType()),
-    StructField("event_time", LongType()),
-    StructField("prev_time", LongType()),
-])
+#: How far each log's rows can arrive behind newer ones.
+READING_DELAY, ORDER_DELAY, LOGIN_DELAY = "1 hour", "2 minutes", "1 minute"
+
+RISE_SCHEMA = "sensor_id string, armed_seq long, fire_ts_ms long"
+SILENCE_SCHEMA = "sensor_id string, last_ts_ms long, alert_ts_ms long, back_ts_ms long"
+PAY_TIMEOUT_SCHEMA = "order_id long, create_seq long, create_time long, status string, pay_time long"
+ORDER_STATUS_SCHEMA = "order_id long, status string, create_time long, pay_time long"
+BREAK_IN_SCHEMA = "user_id long, success_seq long, success_time long, ip string, fails long, first_fail_time long"
+LOGIN_ALERT_SCHEMA = "user_id long, seq long, prev_seq long, event_time long, prev_time long"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -71,209 +43,254 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    return pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")], dtype=object)
 
 
-def _frame(rows: list[tuple], schema: StructType) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=schema.fieldNames())
+class InOrder(StatefulProcessor):
+    """Takes the rows of each key in event order, once the watermark has passed them.
 
+    A machine says what it keeps of a row besides its time (ms) and ``seq``
+    (``columns``), what it remembers of a key (``memory``) and what it returns
+    (``schema``), and has up to three methods. ``take`` handles a row. ``reach``
+    handles the news that no row before ``now`` is still to come. ``due`` names the
+    time after which ``reach`` has something to do.
+    """
 
-class RiseAlerts(StatefulProcessor):
-    """Per key: alert when the value keeps rising for ``duration`` ms of event time.
+    columns: tuple[str, ...] = ()
+    memory = ""
+    schema = ""
 
-    State: the previous value, and the armed deadline with the arrival position of
-    the row that armed it. A rise arms the deadline ``ts + duration`` when none is
-    armed; a flat or lower value disarms it (or, with ``restart``, re-arms it at its
-    own time). A deadline fires when a later row is past it or when the watermark
-    passes it.
-    """
+    def take(self, key, known: tuple | None, row: tuple, out: list[tuple]) -> tuple | None:
+        raise NotImplementedError
 
-    def __init__(self, duration: int, restart: bool) -> None:
-        self.duration = duration
-        self.restart = restart
+    def reach(self, key, known: tuple | None, now: int, out: list[tuple]) -> tuple | None:
+        return known
+
+    def due(self, known: tuple | None) -> int | None:
+        return None
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("rise", "prev int, deadline long, armed_seq long")
+        self.waiting = handle.getListState("waiting", ", ".join(("time long", "seq long", *self.columns)))
+        self.known = handle.getValueState("known", self.memory)
 
-    def _arm(self, deadline: int | None, new: int | None) -> None:
-        if deadline is not None and deadline != new:
-            self.handle.deleteTimer(deadline + 1)
-        if new is not None and new != deadline:
-            self.handle.registerTimer(new + 1)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        prev, deadline, armed = self.state.get() if self.state.exists() else (None, None, None)
-        start = deadline
-        out = []
-        for r in _rows(rows, ["ts_ms", "seq"]).itertuples(index=False):
-            t, s, v = int(r.ts_ms), int(r.seq), int(r.vc)
-            if deadline is not None and deadline < t:
-                out.append((key[0], armed, deadline))
-                deadline = armed = None
-            rise = prev is None or v > prev
-            if self.restart:
-                if not rise or deadline is None:
-                    deadline, armed = t + self.duration, s
-            elif rise and deadline is None:
-                deadline, armed = t + self.duration, s
-            elif not rise:
-                deadline = armed = None
-            prev = v
-        self._arm(start, deadline)
-        self.state.update((prev, deadline, armed))
-        yield _frame(out, RISE_SCHEMA)
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        names, oldest = ["time", "seq", *(c.split()[0] for c in self.columns)], None
+        for frame in rows:
+            values = [frame[n].astype(object).where(frame[n].notna(), None).tolist() for n in names]
+            self.waiting.appendList(list(zip(*values)))
+            oldest = min(values[0] if oldest is None else [oldest, *values[0]])
+        self.handle.registerTimer(oldest)
+        yield _frame([], self.schema)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        prev, deadline, armed = self.state.get()
-        if deadline is not None and deadline + 1 == expiredTimerInfo.getExpiryTimeInMs():
-            self.state.update((prev, None, None))
-            yield _frame([(key[0], armed, deadline)], RISE_SCHEMA)
+        passed = timerValues.getCurrentWatermarkInMs()
+        rows = sorted(map(tuple, self.waiting.get()), key=lambda r: r[:2])
+        ready = [r for r in rows if r[0] <= passed]
+        known, out = tuple(self.known.get()) if self.known.exists() else None, []
+        for row in ready:
+            known = self.take(key[0], self.reach(key[0], known, row[0], out), row, out)
+        known = self.reach(key[0], known, passed + 1, out)
+        if known is None:
+            self.known.clear()
+        else:
+            self.known.update(known)
+        if ready:
+            self.waiting.clear()
+            if len(ready) < len(rows):
+                self.waiting.put(rows[len(ready):])
+                self.handle.registerTimer(rows[len(ready)][0])
+        if (due := self.due(known)) is not None:
+            self.handle.registerTimer(due)
+        yield _frame(out, self.schema)
 
     def close(self) -> None:
         pass
 
 
-def rise_alerts(readings: DataFrame, duration: int = 4999, restart: bool = False,
-                delay: str = "0 seconds") -> DataFrame:
-    """Rising-level alerts of a readings stream (``seq, sensor_id, ts_ms, vc``); rows with a
-    null level are skipped. ``delay`` is the watermark's tolerance for disorder."""
-    _use_rocksdb(readings.sparkSession)
-    src = (readings.where(F.col("vc").isNotNull())
-           .select("seq", "sensor_id", "ts_ms", "vc", F.timestamp_millis("ts_ms").alias("event_ts"))
-           .withWatermark("event_ts", delay))
-    return src.groupBy("sensor_id").transformWithStateInPandas(
-        RiseAlerts(duration, restart), RISE_SCHEMA, "Append", "EventTime")
-
-
-class PayTimeouts(StatefulProcessor):
-    """Per order: each creation is matched by a pay that is the very next event less than
-    ``deadline`` seconds later, or times out when the next event is that late or never
-    comes. A creation directly followed by another event in time gives no row.
-
-    An order's events wait in the state. A creation is judged when the watermark
-    passes its deadline: every event before that has then arrived, in whatever order,
-    and the next one is known.
-    """
+def in_event_order(events: DataFrame, key: str, time_ms: Column, machine: InOrder, delay: str) -> DataFrame:
+    """What ``machine`` returns for a stream with ``key`` and ``seq``, at most ``delay`` out of order."""
+    _use_rocksdb(events.sparkSession)
+    rows = events.select(key, "seq", time_ms.alias("time"), *(c.split()[0] for c in machine.columns),
+                         F.timestamp_millis(time_ms).alias("event_ts")).withWatermark("event_ts", delay)
+    # The filter on the watermark's own column stays behind it, so a closing row counts as time only.
+    return (rows.where(F.col("event_ts") < F.timestamp_seconds(F.lit(END_S))).groupBy(key)
+            .transformWithStateInPandas(machine, machine.schema, "Append", "EventTime"))
 
-    def __init__(self, deadline: int) -> None:
-        self.deadline = deadline
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.events = handle.getListState("events", "time long, seq long, kind string")
+class RiseAlerts(InOrder):
+    """Alert when the value keeps rising for ``duration`` ms.
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for frame in rows:
-            self.events.appendList([(int(t), int(s), k) for t, s, k in zip(frame["event_time"], frame["seq"], frame["event_type"])])
-            for t in frame["event_time"].unique():
-                self.handle.registerTimer((int(t) + self.deadline) * 1000)
-        yield _frame([], PAY_TIMEOUT_SCHEMA)
+    A rise arms the deadline ``time + duration`` when none is armed; a flat or lower
+    value disarms it (or, with ``restart``, arms it anew at its own time).
+    """
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = expiredTimerInfo.getExpiryTimeInMs() // 1000 - self.deadline
-        events, out = sorted(self.events.get()), []
-        for (time, seq, kind), after in zip(events, [*events[1:], None]):
-            if time == due and kind == "create":
-                if after is None or after[0] - time >= self.deadline:
-                    out.append((key[0], seq, time, "timeout", None))
-                elif after[2] == "pay":
-                    out.append((key[0], seq, time, "matched", after[0]))
-        self.events.clear()
-        if later := [e for e in events if e[0] > due]:
-            self.events.put(later)
-        yield _frame(out, PAY_TIMEOUT_SCHEMA)
+    columns, memory, schema = ("vc int",), "prev int, deadline long, armed_seq long", RISE_SCHEMA
 
-    def close(self) -> None:
-        pass
+    def __init__(self, duration: int, restart: bool) -> None:
+        self.duration = duration
+        self.restart = restart
 
+    def take(self, key, known, row, out):
+        time, seq, vc = row
+        prev, deadline, armed = known or (None, None, None)
+        rise = prev is None or vc > prev
+        if deadline is None and (rise or self.restart) or not rise and self.restart:
+            return vc, time + self.duration, seq
+        return (vc, deadline, armed) if rise else (vc, None, None)
 
-def _order_stream(events: DataFrame, delay: str) -> DataFrame:
-    return (events.select("seq", "order_id", "event_type", "event_time",
-                          F.timestamp_seconds("event_time").alias("event_ts"))
-            .withWatermark("event_ts", delay))
+    def reach(self, key, known, now, out):
+        if known and known[1] is not None and known[1] < now:
+            out.append((key, known[2], known[1]))
+            return known[0], None, None
+        return known
 
+    def due(self, known):
+        return known and known[1]
 
-def pay_timeouts(events: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
-    """Matched and timed-out order creations of an order-event stream; events more than
-    ``delay`` behind the newest are dropped."""
-    _use_rocksdb(events.sparkSession)
-    return _order_stream(events, delay).groupBy("order_id").transformWithStateInPandas(
-        PayTimeouts(PAY_DEADLINE_S), PAY_TIMEOUT_SCHEMA, "Append", "EventTime")
 
+def rise_alerts(readings: DataFrame, duration: int = 4999, restart: bool = False,
+                delay: str = READING_DELAY) -> DataFrame:
+    """Rising-level alerts of a readings stream; rows with a null level are skipped."""
+    return in_event_order(readings.where(F.col("vc").isNotNull()), "sensor_id", F.col("ts_ms"),
+                          RiseAlerts(duration, restart), delay)
 
-class OrderStatus(StatefulProcessor):
-    """Per order: paid, paid late, unpaid or paid without creation, either half first.
 
-    State: the first creation and pay times, and which of the two already has its
-    row. When both are known the order is settled by their distance. When only one
-    is known, a timer ``wait`` seconds after it gives the lone half its row once
-    the watermark shows that the other half cannot come in time. Settled orders keep
-    their state so that repeated events change nothing.
-    """
+class SilenceAlerts(InOrder):
+    """Alert ``wait`` ms after a key's last row. An alert has no return time when it is
+    raised, and is given again with it when the key is back."""
 
-    def __init__(self, deadline: int, wait: int) -> None:
-        self.deadline = deadline
+    memory, schema = "last long, raised boolean", SILENCE_SCHEMA
+
+    def __init__(self, wait: int) -> None:
         self.wait = wait
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("halves", "c long, p long, c_done boolean, p_done boolean")
+    def take(self, key, known, row, out):
+        if known and known[1]:
+            out.append((key, known[0], known[0] + self.wait, row[0]))
+        return row[0], False
 
-    def _timer(self, t: int) -> int:
-        return (t + self.wait) * 1000 + 1
+    def reach(self, key, known, now, out):
+        if known and not known[1] and known[0] + self.wait < now:
+            out.append((key, known[0], known[0] + self.wait, None))
+            return known[0], True
+        return known
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        c, p, c_done, p_done = self.state.get() if self.state.exists() else (None, None, False, False)
-        out = []
-        for r in _rows(rows, ["event_time", "seq"]).itertuples(index=False):
-            t = int(r.event_time)
-            if r.event_type == "create" and c is None:
-                c = t
-                if p is None:
-                    self.handle.registerTimer(self._timer(c))
-            elif r.event_type == "pay" and p is None:
-                p = t
-                if c is None:
-                    self.handle.registerTimer(self._timer(p))
-            else:
-                continue
-            if c is not None and p is not None and not (c_done and p_done):
-                d = abs(p - c)
-                if d <= self.deadline:
-                    out.append((key[0], "paid", c, p))
-                elif d <= self.wait:
-                    out.append((key[0], "paid_late", c, p))
-                else:
-                    if not c_done:
-                        out.append((key[0], "unpaid", c, None))
-                    if not p_done:
-                        out.append((key[0], "pay_without_create", None, p))
-                for first in {c, p}:
-                    self.handle.deleteTimer(self._timer(first))
-                c_done = p_done = True
-        self.state.update((c, p, c_done, p_done))
-        yield _frame(out, ORDER_STATUS_SCHEMA)
+    def due(self, known):
+        return known[0] + self.wait if known and not known[1] else None
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        c, p, c_done, p_done = self.state.get()
-        if c is not None and p is None and not c_done:
-            self.state.update((c, p, True, p_done))
-            yield _frame([(key[0], "unpaid", c, None)], ORDER_STATUS_SCHEMA)
-        elif p is not None and c is None and not p_done:
-            self.state.update((c, p, c_done, True))
-            yield _frame([(key[0], "pay_without_create", None, p)], ORDER_STATUS_SCHEMA)
 
-    def close(self) -> None:
-        pass
+def silence_alerts(readings: DataFrame, wait: int = 5000, delay: str = READING_DELAY) -> DataFrame:
+    """Alerts for sensors of a readings stream that sent nothing for ``wait`` ms."""
+    return in_event_order(readings, "sensor_id", F.col("ts_ms"), SilenceAlerts(wait), delay)
+
+
+class PayTimeouts(InOrder):
+    """Each creation is matched by a pay that is the very next event less than ``deadline``
+    seconds later, or times out when the next event is that late or never comes. A
+    creation directly followed by another event in time gives no row."""
+
+    columns, memory, schema = ("event_type string",), "created long, seq long", PAY_TIMEOUT_SCHEMA
+
+    def __init__(self, deadline: int) -> None:
+        self.deadline = deadline * 1000
+
+    def take(self, key, known, row, out):
+        time, seq, kind = row
+        if known and kind == "pay":
+            out.append((key, known[1], known[0] // 1000, "matched", time // 1000))
+        return (time, seq) if kind == "create" else None
+
+    def reach(self, key, known, now, out):
+        if known and known[0] + self.deadline <= now:
+            out.append((key, known[1], known[0] // 1000, "timeout", None))
+            return None
+        return known
+
+    def due(self, known):
+        return known and known[0] + self.deadline
+
+
+def pay_timeouts(events: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
+    """Matched and timed-out order creations of an order-event stream."""
+    return in_event_order(events, "order_id", F.col("event_time") * 1000, PayTimeouts(PAY_DEADLINE_S), delay)
+
+
+class OrderStatus(InOrder):
+    """Paid, paid late, unpaid or paid without creation, from the first creation and the
+    first pay. One that is alone after ``wait`` seconds gets its own row, and so does the
+    other if it comes later still. Settled orders stay in the state, so that repeated
+    events change nothing."""
+
+    columns, memory, schema = ("event_type string",), "created long, paid long, settled boolean", ORDER_STATUS_SCHEMA
+
+    def __init__(self, deadline: int, wait: int) -> None:
+        self.deadline = deadline * 1000
+        self.wait = wait * 1000
+
+    @staticmethod
+    def alone(key, created: int | None, paid: int | None) -> tuple:
+        return (key, "pay_without_create", None, paid // 1000) if created is None else (key, "unpaid", created // 1000, None)
+
+    def take(self, key, known, row, out):
+        time, _, kind = row
+        created, paid, settled = known or (None, None, False)
+        if kind == "create" and created is None:
+            new = (time, paid)
+        elif kind == "pay" and paid is None:
+            new = (created, time)
+        else:
+            return known
+        if None in new:
+            return *new, False
+        if settled:  # the first of the two was given up as alone
+            out.append(self.alone(key, *((time, None) if kind == "create" else (None, time))))
+        else:
+            status = "paid" if abs(new[1] - new[0]) <= self.deadline else "paid_late"
+            out.append((key, status, new[0] // 1000, new[1] // 1000))
+        return *new, True
+
+    def reach(self, key, known, now, out):
+        if (due := self.due(known)) is not None and due < now:
+            out.append(self.alone(key, known[0], known[1]))
+            return known[0], known[1], True
+        return known
+
+    def due(self, known):
+        return None if known is None or known[2] else (known[1] if known[0] is None else known[0]) + self.wait
 
 
 def order_status(events: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
     """Order status rows of an order-event stream, each emitted once it is final."""
-    _use_rocksdb(events.sparkSession)
-    return _order_stream(events, delay).groupBy("order_id").transformWithStateInPandas(
-        OrderStatus(PAY_DEADLINE_S, PAY_WAIT_S), ORDER_STATUS_SCHEMA, "Append", "EventTime")
+    return in_event_order(events, "order_id", F.col("event_time") * 1000, OrderStatus(PAY_DEADLINE_S, PAY_WAIT_S), delay)
+
+
+class BreakIns(InOrder):
+    """A success right after a run of failures, two successive ones of which are less than
+    ``gap`` seconds apart."""
+
+    columns, memory, schema = (("event_type string", "ip string"), "fails long, first long, last long, burst boolean",
+                               BREAK_IN_SCHEMA)
+
+    def __init__(self, gap: int) -> None:
+        self.gap = gap * 1000
+
+    def take(self, key, known, row, out):
+        time, seq, kind, ip = row
+        if kind == "fail":
+            fails, first, last, burst = known or (0, time, None, False)
+            return fails + 1, first, time, burst or last is not None and time - last < self.gap
+        if kind != "success":
+            return known
+        if known and known[3]:
+            out.append((key, seq, time // 1000, ip, known[0], known[1] // 1000))
+        return None
+
+
+def break_ins(events: DataFrame, delay: str = LOGIN_DELAY) -> DataFrame:
+    """Successful logins of a login-event stream that directly follow a burst of failures."""
+    return in_event_order(events, "user_id", F.col("event_time") * 1000, BreakIns(LOGIN_GAP_S), delay)
 
 
 class LoginAlerts(StatefulProcessor):
@@ -293,7 +310,7 @@ class LoginAlerts(StatefulProcessor):
         prev_seq, prev_kind, prev_time, alerted = (self.state.get() if self.state.exists()
                                                    else (None, None, None, False))
         out = []
-        for r in _rows(rows, ["seq"]).itertuples(index=False):
+        for r in pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").itertuples(index=False):
             s, t = int(r.seq), int(r.event_time)
             hit = (r.event_type == "fail" and prev_kind == "fail" and abs(t - prev_time) <= self.gap)
             if hit and not (self.once and alerted):
@@ -316,49 +333,36 @@ def login_alerts(events: DataFrame, once: bool = False) -> DataFrame:
             .transformWithStateInPandas(LoginAlerts(LOGIN_GAP_S, once), LOGIN_ALERT_SCHEMA, "Append", "None"))
 
 
-def _start(df: DataFrame, write, checkpoint: str):
-    return (df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def _file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-
-
 def rise_alerts_job(spark: SparkSession, source: str, out: str, checkpoint: str, restart: bool = False,
-                    files_per_trigger: int = 1, delay: str = "0 seconds"):
+                    files_per_trigger: int = 1, delay: str = READING_DELAY):
     """Stream the readings folder ``source`` into rising-level alerts: the deadline is
     ``ts + 4999`` ms, or ``ts + 5000`` ms when a non-rise restarts it."""
-    from tidewater.streaming.jobs import append_sink
-    readings = _file_stream(spark, source, READINGS, files_per_trigger)
-    duration = 5000 if restart else 4999
-    return _start(rise_alerts(readings, duration, restart, delay), append_sink(out), checkpoint)
+    readings = file_stream(spark, source, READINGS, files_per_trigger)
+    return start(rise_alerts(readings, 5000 if restart else 4999, restart, delay), append_sink(out), checkpoint)
 
 
 def pay_timeouts_job(spark: SparkSession, source: str, matched_out: str, timeout_out: str, checkpoint: str,
                      files_per_trigger: int = 1, delay: str = ORDER_DELAY):
     """Stream order events into matched creations and, as a separate output, timed-out ones.
     Each batch writes both outputs under its batch id, so a replayed batch overwrites."""
-    events = _file_stream(spark, source, ORDER_EVENTS, files_per_trigger)
+    events = file_stream(spark, source, ORDER_EVENTS, files_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
         from tidewater.plans.orders import write_order_pay_timeouts
         write_order_pay_timeouts(df, os.path.join(matched_out, f"batch_id={batch_id}"),
                                  os.path.join(timeout_out, f"batch_id={batch_id}"))
-    return _start(pay_timeouts(events, delay), write, checkpoint)
+    return start(pay_timeouts(events, delay), write, checkpoint)
 
 
 def order_status_job(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1,
                      delay: str = ORDER_DELAY):
     """Stream order events into final order-status rows."""
-    from tidewater.streaming.jobs import append_sink
-    events = _file_stream(spark, source, ORDER_EVENTS, files_per_trigger)
-    return _start(order_status(events, delay), append_sink(out), checkpoint)
+    events = file_stream(spark, source, ORDER_EVENTS, files_per_trigger)
+    return start(order_status(events, delay), append_sink(out), checkpoint)
 
 
 def login_alerts_job(spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = False,
                      files_per_trigger: int = 1):
     """Stream login events (files in arrival order) into failure alerts."""
-    from tidewater.streaming.jobs import append_sink
-    events = _file_stream(spark, source, LOGIN_EVENTS, files_per_trigger)
-    return _start(login_alerts(events, once), append_sink(out), checkpoint)
+    events = file_stream(spark, source, LOGIN_EVENTS, files_per_trigger)
+    return start(login_alerts(events, once), append_sink(out), checkpoint)
