@@ -12,7 +12,7 @@ from compare import diff, duck
 from conftest import data_root
 from tidewater.plans import feed as feed_plans
 from tidewater.plans import sensors, text
-from tidewater.sources.tables import READINGS, SENSOR_FEED
+from tidewater.sources.tables import ORDER_EVENTS, READINGS, SENSOR_FEED
 from tidewater.streaming import jobs
 
 
@@ -262,20 +262,15 @@ def test_order_status_stream_equals_table(spark, data):
     from tidewater.streaming import keyed
     root = data_root(data)
     src = _split(spark, root, "order_events", 5, "event_time")
-    last = _max_of(spark, root, "order_events", "event_time")
     out, ckpt = _stream_dirs("status")
     jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
+    jobs.closing_row(spark, ORDER_EVENTS, "event_time", 1).write.mode("append").parquet(src)
+    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
     cols = ["order_id", "status", "create_time", "pay_time"]
     got_df = spark.read.parquet(out)
     got = _rows_of(got_df, cols)
     assert len(got) == got_df.count()
-    want = _rows_of(orders.order_status(spark, root), cols)
-    assert got <= want
-    missing = want - got
-    # A lone half waits 20 minutes for the other; near the end of the log it still waits.
-    for _, status, c, p in missing:
-        assert status in ("unpaid", "pay_without_create")
-        assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - ORDER_DELAY_S - 1
+    assert got == _rows_of(orders.order_status(spark, root), cols)
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
@@ -311,16 +306,13 @@ def test_order_status_stream_survives_restart_midway(spark):
     for n in names[3:]:
         os.link(os.path.join(src_all, n), os.path.join(src, n))
     jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
+    jobs.closing_row(spark, ORDER_EVENTS, "event_time", 1).write.mode("append").parquet(src)
+    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
     cols = ["order_id", "status", "create_time", "pay_time"]
     got_df = spark.read.parquet(out)
     got = _rows_of(got_df, cols)
     assert len(got) == got_df.count()
-    want = _rows_of(orders.order_status(spark, root), cols)
-    assert got <= want
-    last = _max_of(spark, root, "order_events", "event_time")
-    for _, status, c, p in want - got:
-        assert status in ("unpaid", "pay_without_create")
-        assert (c if status == "unpaid" else p) + orders.PAY_WAIT_S >= last - ORDER_DELAY_S - 1
+    assert got == _rows_of(orders.order_status(spark, root), cols)
 
 
 def test_rise_alerts_stream_survives_restart_midway(spark):

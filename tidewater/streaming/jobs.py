@@ -61,6 +61,11 @@ def start(df: DataFrame, write, checkpoint: str, mode: str = "append", trigger:
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def closing_row(spark: SparkSession, schema, time: str, per_second: int) -> DataFrame:
+    """The row that closes a log: its event time ``time``, in ``per_second`` parts of a second, is in the year 2100."""
+    return spark.range(1).select(*(F.lit(END_S * per_second if f.name == time else 0).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def run_to_end(spark: SparkSession, root: str, name: str, time: str, per_second: int, job) -> str:
     """Stream the whole table ``name`` through ``job(events, out, checkpoint)`` and close it.
 
@@ -70,11 +75,11 @@ def run_to_end(spark: SparkSession, root: str, name: str, time: str, per_second:
     """
     base, schema = scratch_path(spark, f"{name}-stream"), SCHEMAS[name]
     out, closing = f"{base}/out", f"{base}/closing"
-    last = [F.lit(END_S * per_second if f.name == time else 0).cast(f.dataType).alias(f.name) for f in schema]
-    spark.range(1).select(*last).limit(0).write.parquet(closing)
+    last = closing_row(spark, schema, time, per_second)
+    last.limit(0).write.parquet(closing)
     for rows in (0, 1):
         if rows:
-            spark.range(1).select(*last).write.mode("append").parquet(closing)
+            last.write.mode("append").parquet(closing)
         events = load_stream(spark, root, name).unionByName(spark.readStream.schema(schema).parquet(closing))
         run_available(job(events, out, f"{base}/checkpoint"))
     return out
