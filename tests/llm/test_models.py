@@ -114,6 +114,21 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_are_found_whose_parts_came_first_elsewhere(spark):
+    passage = prose(70, 90).split()
+    rows = [(i, " ".join(prose(80 + i, 70).split() + passage[18 * i:18 * i + 18])) for i in range(5)]
+    rows += [(i, " ".join(prose(90 + i, 60).split() + passage)) for i in (10, 11)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.other_doc_id, r.first_word, r.last_word) for r in got] == [(11, 10, 60, 149)]
+
+
+def test_a_word_repeated_over_and_over_is_a_passage(spark):
+    rows = [(i, prose(60 + i, 70) + " same" * n) for i, n in enumerate((20, 80, 120, 90))]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in got} == {(2, 1), (3, 1)}
+    assert all(r.first_word == 70 and r.last_word >= 119 for r in got)
+
+
 def test_chain_scores_match_a_plain_table():
     r = random.Random(2)
     for _ in range(50):
