@@ -38,6 +38,7 @@ def small_buckets(monkeypatch):
     """Bucket widths small enough that every key spans many buckets, so carries
     across bucket edges are exercised."""
     monkeypatch.setattr(scan.WIDTHS, "seq", 2_000)
+    monkeypatch.setattr(scan.WIDTHS, "log", 2_000)
     monkeypatch.setattr(scan.WIDTHS, "time_ms", 20_000)
     monkeypatch.setattr(scan.WIDTHS, "time_s", 60)
     yield scan.WIDTHS

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -118,24 +119,68 @@ def test_set_store_members(spark):
     assert contents() == expected
 
 
-def test_jdbc_batches_land_once(spark):
-    # The relational target is simulated by an in-process writer; no database is started.
-    root = data_root("sf0.001")
-    rows = connectors.sensor_jdbc_append(spark, root)
-    written, guard = [], set()
+class FileTarget:
+    """Stands in for a relational table: staged rows are files, a commit is one step.
+
+    Fails once at each of the given points: ``tasks`` (only some rows staged),
+    ``before`` the commit, and ``after`` it, when the caller does not learn of it.
+    """
+
+    def __init__(self, spark, *failures):
+        self.spark, self.failures, self.batches = spark, list(failures), {}
+
+    def fail(self, point):
+        if point in self.failures:
+            self.failures.remove(point)
+            raise OSError(point)
+
+    def done(self, batch_id):
+        return batch_id in self.batches
+
+    def stage(self, rows, batch_id):
+        path = os.path.join(_tmp(), "staged")
+        if "tasks" in self.failures:
+            rows.limit(100).write.parquet(path)
+        self.fail("tasks")
+        rows.write.parquet(path)
+        return path
+
+    def commit(self, staged, batch_id):
+        self.fail("before")
+        assert batch_id not in self.batches
+        self.batches[batch_id] = self.spark.read.parquet(staged).collect()
+        self.fail("after")
+
+
+def test_a_batch_lands_once_whatever_fails(spark):
+    rows = sensors.readings(spark, data_root("sf0.001"))
+    target = FileTarget(spark, "tasks", "before", "after")
+    for point in ("tasks", "before", "after"):
+        with pytest.raises(OSError, match=point):
+            stores.append_batch(rows, 7, target)
+    assert not stores.append_batch(rows, 7, target)
+    assert sorted(target.batches[7]) == sorted(rows.collect())
 
-    def writer(df, url, table, mode, props):
-        assert mode == "append"
-        if table == "sensor":
-            written.extend(tuple(r) for r in df.collect())
-        else:
-            guard.update(r.batch_id for r in df.collect())
 
-    for attempt in range(3):
-        stores.jdbc_append_batch(rows, 7, "jdbc:test", "sensor", "sensor_batches", {}, writer=writer,
-                                 done=lambda b: b in guard)
-    assert sorted(written, key=str) == sorted((tuple(r) for r in rows.collect()), key=str)
-    assert guard == {7}
+def test_relational_commit_is_one_transaction():
+    done = []
+
+    class Connection:
+        def cursor(self):
+            return self
+
+        def execute(self, sql):
+            done.append(sql)
+
+        def commit(self):
+            done.append("commit")
+
+        def close(self):
+            done.append("close")
+
+    stores.RelationalTable("jdbc:test", "sensor", "sensor_batches", Connection).commit("sensor_staged_7", 7)
+    assert done == ["insert into sensor (id, ts, vc) select id, ts, vc from (select distinct * from sensor_staged_7) once",
+                    "insert into sensor_batches (batch_id) values (7)", "commit", "drop table sensor_staged_7", "commit", "close"]
 
 
 def test_catalog_load_round_trip(spark):
@@ -195,27 +240,16 @@ def test_topic_messages_have_null_keys(spark):
         pass
 
 
-def test_jdbc_stream_lands_each_batch_once(spark):
-    # The relational target is simulated by files written from the batch function; no database runs.
+def test_relational_stream_lands_each_batch_once(spark):
     from tidewater.streaming import jobs
     root = data_root("sf0.001")
     src = os.path.join(_tmp(), "src")
     sensors.readings(spark, root).repartition(3).write.parquet(src)
-    target = _tmp()
-
-    def writer(df, url, table, mode, props):
-        df.write.mode("append").parquet(os.path.join(target, table))
-
-    def done(batch_id):
-        path = os.path.join(target, "sensor_batches")
-        if not os.path.isdir(path):
-            return False
-        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).count() > 0
-
-    ckpt = os.path.join(_tmp(), "ckpt")
-    for _ in range(2):
-        jobs.run_available(jobs.jdbc_append(spark, src, "jdbc:test", "sensor", "sensor_batches", ckpt,
-                                            writer=writer, done=done))
-    written = spark.read.parquet(os.path.join(target, "sensor"))
+    target, ckpt = FileTarget(spark, "after"), os.path.join(_tmp(), "ckpt")
+    with pytest.raises(Exception, match="after"):
+        jobs.run_available(jobs.jdbc_append(spark, src, target, ckpt))
+    jobs.run_available(jobs.jdbc_append(spark, src, target, ckpt))
+    written = [(r.id, r.ts, r.vc) for rows in target.batches.values() for r in rows]
     expected = connectors.sensor_jdbc_append(spark, root)
-    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert len(target.batches) == 3
+    assert sorted(written, key=str) == sorted(map(tuple, expected.collect()), key=str)

@@ -9,9 +9,8 @@ from test_oracle_sql import MODULES
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "AggregateInPandas", "PythonUDTF")
-# Jobs that run a Python function on purpose: running top-3 (pandas pass per key and
-# bucket) and the per-task setup/teardown map.
-PYTHON_JOBS = {"running_three_highest_vc", "map_with_setup"}
+# The per-task setup and teardown map runs a Python function on purpose.
+PYTHON_JOBS = {"map_with_setup"}
 SIDE_EFFECT_JOBS = {"readings_catalog_load", "resumable_sensor_count"}
 
 

@@ -27,12 +27,6 @@ def register_id_length(spark: SparkSession, name: str = "id_length") -> str:
     return name
 
 
-@pandas_udf(T.IntegerType())
-def code_point_length(s: pd.Series) -> pd.Series:
-    """Vectorized code-point length, for callers that need a Python scalar function."""
-    return s.str.len().astype("Int32")
-
-
 @udtf(returnType="part_no: int, part: string")
 class IdParts:
     """Table function: the '_'-separated pieces of an id, empty trailing pieces dropped."""
@@ -91,11 +85,6 @@ def map_partitions_with_setup(df: DataFrame, setup: Callable[[], Any],
     return df.mapInPandas(run, out_schema)
 
 
-def strlen_builtin(col: str):
-    """The built-in code-point length, the fast path for the same result."""
-    return F.char_length(F.col(col)).cast("int")
-
-
 def table_aggregate(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                     schema: T.StructType | str) -> DataFrame:
     """Many rows in, many rows out per group (a table aggregate), as ``applyInPandas``.

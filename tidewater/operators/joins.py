@@ -96,14 +96,6 @@ def lateral(df: DataFrame, items: Column, pos_name: str, item_name: str, keep_em
     return out
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Merge same-typed streams, keeping duplicates."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
 def connect(left: DataFrame, right: DataFrame, left_map: Callable[[DataFrame], DataFrame],
             right_map: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Map two differently shaped streams to one shape and merge them."""

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,70 +108,35 @@ def sum_changelog(df: DataFrame, keys: Sequence[str], value: str, seq: str = "se
             .select(*keys, seq, F.col("m.is_add").alias("is_add"), F.col("m.s").alias(name)))
 
 
+def _highest(df: DataFrame, order: WindowSpec, value: str, n: int, name: str, before: bool = False) -> DataFrame:
+    """Add the ``n`` highest values up to each row (or before it) in ``order``.
+
+    What a row does not keep as the highest value so far, the smaller of its value and
+    the maximum before it, competes for second place, and so on: one running maximum
+    per place, all over one sort.
+    """
+    value_at, places = F.col(value), []
+    for i in range(n):
+        out, top = f"__out{i}", f"__top{i}"
+        df = df.withColumn(out, value_at).withColumn(top, F.max(out).over(order.rowsBetween(scan._U, -1)))
+        places.append(F.col(top) if before else F.greatest(top, out))
+        value_at = F.when(F.col(out).isNotNull() & F.col(top).isNotNull(), F.least(out, top))
+    return df.withColumn(name, F.array_compact(F.array(*places))).drop(*(f"__{c}{i}" for c in ("out", "top") for i in range(n)))
+
+
 def running_top_n(df: DataFrame, keys: Sequence[str], value: str, n: int, seq: str = "seq",
                   name: str = "top3", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """After each row, the key's ``n`` largest non-null values so far, descending, duplicates kept.
 
-    A cumulative ``collect_list`` would be quadratic per key. Instead the rows are
-    clustered by (key, bucket), sorted by ``seq`` within each partition, and streamed
-    through an Arrow-batched pandas function that holds only ``n`` values, re-seeded
-    at each (key, bucket) with the top values of the key's earlier buckets.
-    The seeds come from a per-bucket summary of at most ``n`` values each, merged
-    over earlier buckets by a second small pandas pass over that summary.
+    Each (key, bucket) is one sorted pass of running maxima. What earlier buckets held
+    comes from a summary of at most ``n`` values a bucket: a rank filter, which Spark
+    applies per task before the shuffle, so no bucket's values are gathered whole.
     """
-    key_types = {f.name: f.dataType for f in df.schema.fields}
     b = scan.with_bucket(df, seq, width)
-    # The n largest values of each bucket: a rank filter, which Spark applies per task
-    # before the shuffle, so no bucket's values are gathered whole.
-    # Nulls rank last and collect_list skips them: a bucket of nulls keeps an empty top.
     best = scan.window(keys, BUCKET).orderBy(F.col(value).desc_nulls_last())
-    summary = (b.withColumn("__rk", F.row_number().over(best))
-               .where(F.col("__rk") <= n).groupBy(*keys, BUCKET)
-               .agg(F.sort_array(F.collect_list(value), asc=False).alias("__top")))
-    seed_schema = T.StructType([*[T.StructField(k, key_types[k]) for k in keys],
-                                T.StructField(BUCKET, T.LongType()),
-                                T.StructField("__seed", T.ArrayType(T.IntegerType()))])
-
-    def seeds(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        acc: list[int] = []
-        out = []
-        for top in pdf["__top"]:
-            out.append(list(acc))
-            acc = sorted(acc + [int(v) for v in top], reverse=True)[:n]
-        res = pdf[[*keys, BUCKET]].copy()
-        res["__seed"] = out
-        return res
-
-    seeded = summary.groupBy(*keys).applyInPandas(seeds, seed_schema) if keys else \
-        summary.groupBy(F.lit(0).alias("__all")).applyInPandas(seeds, seed_schema)
-    joined = b.join(seeded, on=[*keys, BUCKET], how="left")
-    out_schema = T.StructType([T.StructField(seq, T.LongType()),
-                               *[T.StructField(k, key_types[k]) for k in keys],
-                               T.StructField(name, T.ArrayType(T.IntegerType()))])
-
-    def walk(batches):
-        # Rows arrive sorted by (key, bucket, seq); only the current group's n values
-        # are held, so a group may span any number of Arrow batches.
-        group, top = None, []
-        for pdf in batches:
-            groups = zip(*[pdf[k] for k in keys], pdf[BUCKET])
-            rows = []
-            for g, seed, v in zip(groups, pdf["__seed"], pdf[value]):
-                if g != group:
-                    group = g
-                    top = [int(x) for x in seed] if seed is not None else []
-                if not pd.isna(v):
-                    iv = int(v)
-                    if len(top) < n or iv > top[-1]:
-                        top.append(iv)
-                        top.sort(reverse=True)
-                        del top[n:]
-                rows.append(list(top))
-            res = pdf[[seq, *keys]].copy()
-            res[name] = rows
-            yield res
-
-    return (joined.select(seq, *keys, value, BUCKET, "__seed")
-            .repartition(*keys, BUCKET).sortWithinPartitions(*keys, BUCKET, seq)
-            .mapInPandas(walk, out_schema))
+    summary = b.select(*keys, BUCKET, value).withColumn("__rk", F.row_number().over(best)).where(F.col("__rk") <= n)
+    earlier = (_highest(summary, scan.window(keys).orderBy(BUCKET, "__rk"), value, n, "__earlier", before=True)
+               .where("__rk = 1").select(*keys, BUCKET, "__earlier"))
+    out = _highest(b.join(earlier, [*keys, BUCKET], "left"), scan.window(keys, BUCKET).orderBy(seq), value, n, "__own")
+    both = F.concat("__own", F.coalesce("__earlier", F.array().cast(T.ArrayType(df.schema[value].dataType))))
+    return out.select(seq, *keys, F.slice(F.sort_array(both, asc=False), 1, n).alias(name))

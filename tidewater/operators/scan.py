@@ -32,11 +32,13 @@ class BucketWidths:
 
     ``seq``: arrival-order scans, in units of the position column. Positions are
     unique, so a (key, bucket) partition never holds more than this many rows.
+    ``log``: the same for scans over a whole log, where a bucket is a task of its own.
     ``time_ms`` / ``time_s``: event-time scans over millisecond / second times.
     Jobs read these at plan time, so a deployment can size them to its data.
     """
 
     seq = 1 << 26
+    log = 1 << 20
     time_ms = 3_600_000
     time_s = 3_600
 
@@ -44,6 +46,7 @@ class BucketWidths:
 WIDTHS = BucketWidths()
 # Named widths, resolved through WIDTHS when a plan is built.
 SEQ_BUCKET_WIDTH = "seq"
+LOG_BUCKET_WIDTH = "log"
 TIME_BUCKET_WIDTH_MS = "time_ms"
 TIME_BUCKET_WIDTH_S = "time_s"
 

@@ -144,10 +144,6 @@ def window_lists(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: s
     return out.withColumn("vcs", F.transform("__rows", lambda r: r["v"])).drop("__rows")
 
 
-def drop_bucket(df: DataFrame) -> DataFrame:
-    return df.drop(BUCKET)
-
-
 def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: int, fn, schema) -> DataFrame:
     """Apply a pandas function to all rows of each key's fixed window at once.
 

@@ -16,7 +16,7 @@ from tidewater.streaming import jobs
 def sensor_jdbc_append(spark: SparkSession, root: str) -> DataFrame:
     """Rows appended to the relational table ``sensor(id, ts, vc)``, one insert per reading.
 
-    The write itself is :func:`tidewater.sources.stores.jdbc_append_batch`; this job
+    The write itself is :func:`tidewater.sources.stores.append_batch`; this job
     returns the rows it appends, which is what the table holds after one run.
     """
     return stores.jdbc_rows(load(spark, root, "readings"))

@@ -16,7 +16,6 @@ from tidewater.sources.tables import load
 PAY_DEADLINE_S = 900
 PAY_WAIT_S = 1200
 LOGIN_GAP_S = 2
-ORDER_BUCKET_S = TIME_BUCKET_WIDTH_S
 
 
 def order_receipt_match(spark: SparkSession, root: str) -> DataFrame:
@@ -42,12 +41,13 @@ select p.tx_id, order_id, pay_time, pay_channel, receipt_time from p join r usin
 
 def order_pay_timeouts(spark: SparkSession, root: str) -> DataFrame:
     """For each order creation: 'matched' when the order's very next event is a pay less than
-    15 minutes later, 'timeout' when there is no next event or it comes 15 minutes or more later."""
+    15 minutes later, 'timeout' when there is no next event or it comes 15 minutes or more later.
+
+    An order has a handful of events, so one window per order is enough."""
     ev = load(spark, root, "order_events").select("seq", "order_id", "event_type", "event_time")
-    b = scan.with_bucket(ev, "event_time", ORDER_BUCKET_S)
-    nxt = scan.next_rows(b, ["order_id"], ["event_time", "seq"],
-                         F.struct(F.col("event_type").alias("k"), F.col("event_time").alias("t")), 1, "__nx")
-    e = F.get(F.col("__nx"), 0)
+    e = F.col("__nx")
+    nxt = ev.withColumn("__nx", F.lead(F.struct(F.col("event_type").alias("k"), F.col("event_time").alias("t")))
+                        .over(scan.window(["order_id"]).orderBy("event_time", "seq")))
     in_time = (e["t"] - F.col("event_time")) < PAY_DEADLINE_S
     status = (F.when(e.isNull() | ~in_time, F.lit("timeout"))
               .when(e["k"] == "pay", F.lit("matched")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.payloads import reading_json
 from tidewater.functions.text import split_pieces
 from tidewater.functions.time import event_time
-from tidewater.operators import aggregates, dedup, joins, lateness, running, timers, topn, windows
+from tidewater.operators import aggregates, dedup, joins, lateness, running, scan, timers, topn, windows
 from tidewater.session import ensure_utc
 from tidewater.sources.tables import load
 
@@ -177,7 +177,7 @@ def arrival_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Each reading's 1-based arrival position within its sensor and overall."""
     r = readings(spark, root).select("seq", "sensor_id")
     per_key = running.running_count(r, ["sensor_id"], name="n")
-    return running.running_count(per_key, [], name="n_all").select("seq", "sensor_id", "n", "n_all")
+    return running.running_count(per_key, [], name="n_all", width=scan.LOG_BUCKET_WIDTH).select("seq", "sensor_id", "n", "n_all")
 
 
 ARRIVAL_NUMBERS_SQL = """

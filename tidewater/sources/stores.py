@@ -3,7 +3,7 @@
 Every writer works per partition with batched requests and is idempotent under
 replay, because a retried task or micro-batch writes the same rows again:
 
-* relational append -- a batch-id guard table makes each batch land once;
+* relational append -- rows are staged, then moved and recorded in one transaction;
 * key-value hash and search index -- one document per id, the latest row wins,
   so a replay writes the same value;
 * set store -- members are distinct values, so adding one twice changes nothing.
@@ -14,7 +14,9 @@ driver. The stores' own libraries are imported lazily by those factories.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
+from contextlib import closing
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
@@ -98,39 +100,64 @@ def reading_documents(readings: DataFrame) -> DataFrame:
                          reading_json(F.col("sensor_id"), F.col("ts_ms"), F.col("vc")).alias("doc"))
 
 
-# --- relational append with a batch guard ------------------------------------------
+# --- relational append, once per batch ---------------------------------------------
 
 def jdbc_rows(readings: DataFrame) -> DataFrame:
     """Readings shaped for the relational table ``sensor(id, ts, vc)``."""
     return readings.select(F.col("sensor_id").alias("id"), F.col("ts_ms").alias("ts"), F.col("vc"))
 
 
-def jdbc_append_batch(rows: DataFrame, batch_id: int, url: str, table: str, guard_table: str,
-                      properties: dict[str, str], batch_size: int = 1000,
-                      writer: Callable[[DataFrame, str, str, str, dict], None] | None = None,
-                      done: Callable[[int], bool] | None = None) -> bool:
-    """Append one (micro-)batch of rows with plain inserts, exactly once per ``batch_id``.
+class BatchTarget(Protocol):
+    def done(self, batch_id: int) -> bool: ...
 
-    The batch's id is recorded in ``guard_table`` after the rows; a replayed batch
-    whose id is already recorded is skipped. A failure between the two writes is
-    the one window where a replay could insert twice; databases with transactions
-    close it by writing both in one transaction, which the injected ``writer`` can do.
-    Returns whether rows were written.
+    def stage(self, rows: DataFrame, batch_id: int) -> str: ...
+
+    def commit(self, staged: str, batch_id: int) -> None: ...
+
+
+class RelationalTable:
+    """A relational table that takes each batch once.
+
+    Spark's tasks write to a staging table made for this attempt. One transaction
+    then moves its rows and records the batch in ``guard_table (batch_id)``, so both
+    happen or neither does. A task that ran twice staged its rows twice; as every row
+    has its arrival position, equal staged rows are one row. ``connect`` opens a
+    DB-API connection to the database behind ``url``. An attempt that fails leaves
+    its staging table behind.
     """
-    spark = rows.sparkSession
-    props = {**properties, "batchsize": str(batch_size)}
 
-    def default_writer(df: DataFrame, u: str, t: str, mode: str, p: dict) -> None:
-        df.write.jdbc(u, t, mode=mode, properties=p)
+    def __init__(self, url: str, table: str, guard_table: str, connect: Callable[[], Any],
+                 columns: tuple[str, ...] = ("id", "ts", "vc"), properties: dict[str, str] | None = None):
+        self.url, self.table, self.guard_table, self.connect = url, table, guard_table, connect
+        self.columns, self.properties = ", ".join(columns), properties or {}
+
+    def done(self, batch_id: int) -> bool:
+        with closing(self.connect()) as connection:
+            cursor = connection.cursor()
+            cursor.execute(f"select count(*) from {self.guard_table} where batch_id = {int(batch_id)}")
+            return cursor.fetchone()[0] > 0
 
-    def default_done(bid: int) -> bool:
-        guard = spark.read.jdbc(url, guard_table, properties=properties)
-        return guard.where(F.col("batch_id") == bid).limit(1).count() > 0
+    def stage(self, rows: DataFrame, batch_id: int) -> str:
+        staged = f"{self.table}_staged_{int(batch_id)}_{uuid.uuid4().hex[:12]}"
+        rows.write.jdbc(self.url, staged, properties=self.properties)
+        return staged
 
-    w = writer or default_writer
-    is_done = done or default_done
-    if is_done(batch_id):
+    def commit(self, staged: str, batch_id: int) -> None:
+        with closing(self.connect()) as connection:
+            cursor = connection.cursor()
+            cursor.execute(f"insert into {self.table} ({self.columns}) select {self.columns} from (select distinct * from {staged}) once")
+            cursor.execute(f"insert into {self.guard_table} (batch_id) values ({int(batch_id)})")
+            connection.commit()
+            cursor.execute(f"drop table {staged}")
+            connection.commit()
+
+
+def append_batch(rows: DataFrame, batch_id: int, target: BatchTarget) -> bool:
+    """Append a (micro-)batch exactly once per ``batch_id``; returns whether rows were written.
+
+    ``rows`` needs a column that no two rows share, such as ``seq``.
+    """
+    if target.done(batch_id):
         return False
-    w(rows, url, table, "append", props)
-    w(spark.createDataFrame([(batch_id,)], "batch_id long"), url, guard_table, "append", props)
+    target.commit(target.stage(rows, batch_id), batch_id)
     return True

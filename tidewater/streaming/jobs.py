@@ -3,7 +3,8 @@
 Each job reads a replayable source (files here, a topic on a cluster), keeps its
 progress and state in a checkpoint below the shared checkpoint folder, and
 writes to a sink that tolerates replays: a micro-batch that is run again after a
-failure writes the same files again, keyed by its batch id.
+failure writes the same files again, keyed by its batch id. ``source`` is a folder
+or a streaming DataFrame; ``trigger`` is as for :func:`start`.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.text import count_words
 from tidewater.session import scratch_path
-from tidewater.sources import feed
+from tidewater.sources import feed, stores
 from tidewater.sources.tables import READINGS, SCHEMAS, SENSOR_FEED, load_stream
 
 #: The year 2100: the event time of the row that closes a bounded log.
@@ -92,90 +93,86 @@ def run_available(query) -> None:
         raise query.exception()
 
 
-def sensor_counts(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1):
+def sensor_counts(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, files_per_trigger: int = 1,
+                  trigger: dict | None = None):
     """Streaming count of readings per sensor, resumable from ``checkpoint``.
 
     The counts live in the state store; each micro-batch writes the full result to
     ``out`` under its batch id. Stopping and restarting with the same checkpoint
     continues from the last committed batch: no row is lost or counted twice.
     """
-    stream = (spark.readStream.schema(READINGS).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source))
+    stream = file_stream(spark, source, READINGS, files_per_trigger)
     counts = stream.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.writeStream.outputMode("complete").foreachBatch(snapshot_sink(out))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start(counts, snapshot_sink(out), checkpoint, "complete", trigger)
 
 
-def word_counts(spark: SparkSession, source: str, out: str, checkpoint: str):
+def word_counts(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None):
     """Word counts over a folder of text files read as a stream (one string per line)."""
     lines = spark.readStream.text(source).withColumnRenamed("value", "line")
-    return (count_words(lines).writeStream.outputMode("complete").foreachBatch(snapshot_sink(out))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start(count_words(lines), snapshot_sink(out), checkpoint, "complete", trigger)
 
 
-def tumbling_sums(spark: SparkSession, source: str, out: str, checkpoint: str, size: str = "5 seconds",
-                  delay: str = "1 hour", files_per_trigger: int = 1):
+def tumbling_sums(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, size: str = "5 seconds",
+                  delay: str = "1 hour", files_per_trigger: int = 1, trigger: dict | None = None):
     """Per sensor count and level sum in fixed event-time windows, finalised by the watermark."""
-    stream = (spark.readStream.schema(READINGS).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source).withColumn("event_ts", F.timestamp_millis("ts_ms")))
+    stream = file_stream(spark, source, READINGS, files_per_trigger).withColumn("event_ts", F.timestamp_millis("ts_ms"))
     agg = (stream.withWatermark("event_ts", delay)
            .groupBy("sensor_id", F.window("event_ts", size).alias("w"))
            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
            .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "n", "vc_sum"))
-    return (agg.writeStream.outputMode("append").foreachBatch(append_sink(out))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start(agg, append_sink(out), checkpoint, trigger=trigger)
 
 
-def feed_ingest(spark: SparkSession, source: str, good_out: str, bad_out: str, checkpoint: str,
-                files_per_trigger: int = 1):
+def feed_ingest(spark: SparkSession, source: str | DataFrame, good_out: str, bad_out: str, checkpoint: str,
+                files_per_trigger: int = 1, trigger: dict | None = None):
     """Parse the raw feed stream: typed readings to one table, failing messages to a
     quarantine table, both idempotent per batch; resumes from ``checkpoint``."""
-    stream = spark.readStream.schema(SENSOR_FEED).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    stream = file_stream(spark, source, SENSOR_FEED, files_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
         classified = feed.classify(df)
         feed.parsed_readings(classified).write.mode("overwrite").parquet(_batch_dir(good_out, batch_id))
         feed.quarantined(classified).write.mode("overwrite").parquet(_batch_dir(bad_out, batch_id))
 
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start(stream, write, checkpoint, trigger=trigger)
 
 
-def topic_relay(spark: SparkSession, source: str, out: str, checkpoint: str, sensor: str = "sensor_1",
-                files_per_trigger: int = 1):
+def topic_relay(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, sensor: str = "sensor_1",
+                files_per_trigger: int = 1, trigger: dict | None = None):
     """Relay one sensor's well-formed CSV messages as unkeyed ``'<id>,<ts>,<vc>'`` messages.
 
     ``out`` receives ``msg_offset, key, value`` per batch; on a cluster the same
     DataFrame goes to :func:`tidewater.sources.topics.publish`.
     """
-    stream = spark.readStream.schema(SENSOR_FEED).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    stream = file_stream(spark, source, SENSOR_FEED, files_per_trigger)
     relayed = (stream.where(F.col("topic") == "sensor-csv")
                .select("msg_offset", F.lit(None).cast("string").alias("key"),
                        feed.relay_value(F.col("payload"), sensor).alias("value"))
                .where(F.col("value").isNotNull()))
-    return (relayed.writeStream.foreachBatch(append_sink(out)).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start(relayed, append_sink(out), checkpoint, trigger=trigger)
 
 
-def file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int):
+def file_stream(spark: SparkSession, source: str | DataFrame, schema, files_per_trigger: int) -> DataFrame:
+    """``source`` itself if it is a stream, such as a decoded topic; else the files in that folder."""
+    if isinstance(source, DataFrame):
+        return source
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def grouped_counts(spark: SparkSession, source: str, schema, keys: list[str], out: str, checkpoint: str,
-                   where=None, name: str = "n", files_per_trigger: int = 1):
+def grouped_counts(spark: SparkSession, source: str | DataFrame, schema, keys: list[str], out: str, checkpoint: str,
+                   where=None, name: str = "n", files_per_trigger: int = 1, trigger: dict | None = None):
     """Rows per key combination (or in total when ``keys`` is empty) over a file stream,
     optionally after a filter; each batch writes the full, updated result."""
     stream = file_stream(spark, source, schema, files_per_trigger)
     if where is not None:
         stream = stream.where(where)
     counts = (stream.groupBy(*keys) if keys else stream.groupBy()).agg(F.count(F.lit(1)).alias(name))
-    return (counts.writeStream.outputMode("complete").foreachBatch(snapshot_sink(out))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start(counts, snapshot_sink(out), checkpoint, "complete", trigger)
 
 
-def distinct_count(spark: SparkSession, source: str, schema, col: str, out: str, checkpoint: str,
-                   where=None, name: str = "uv", files_per_trigger: int = 1):
+def distinct_count(spark: SparkSession, source: str | DataFrame, schema, col: str, out: str, checkpoint: str,
+                   where=None, name: str = "uv", files_per_trigger: int = 1, trigger: dict | None = None):
     """Exact number of distinct values of ``col`` over a file stream: the values are
     de-duplicated in the state store, then counted."""
     stream = file_stream(spark, source, schema, files_per_trigger)
@@ -183,28 +180,21 @@ def distinct_count(spark: SparkSession, source: str, schema, col: str, out: str,
         stream = stream.where(where)
     distinct = stream.select(col).where(F.col(col).isNotNull()).dropDuplicates([col])
     counts = distinct.groupBy().agg(F.count(F.lit(1)).alias(name))
-    return (counts.writeStream.outputMode("complete").foreachBatch(snapshot_sink(out))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start(counts, snapshot_sink(out), checkpoint, "complete", trigger)
 
 
-def sql_on_stream(spark: SparkSession, source: str, schema, view: str, sql: str, out: str, checkpoint: str,
-                  files_per_trigger: int = 1):
+def sql_on_stream(spark: SparkSession, source: str | DataFrame, schema, view: str, sql: str, out: str, checkpoint: str,
+                  files_per_trigger: int = 1, trigger: dict | None = None):
     """Run SQL text against a file stream registered as the temporary view ``view``."""
     file_stream(spark, source, schema, files_per_trigger).createOrReplaceTempView(view)
-    return (spark.sql(sql).writeStream.foreachBatch(append_sink(out))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
+    return start(spark.sql(sql), append_sink(out), checkpoint, trigger=trigger)
 
-def jdbc_append(spark: SparkSession, source: str, url: str, table: str, guard_table: str, checkpoint: str,
-                properties: dict[str, str] | None = None, writer=None, done=None, files_per_trigger: int = 1):
-    """Append a readings stream to the relational table ``sensor(id, ts, vc)``, once per
-    micro-batch even when a batch is replayed (see :func:`stores.jdbc_append_batch`)."""
-    from tidewater.sources import stores
-    stream = file_stream(spark, source, READINGS, files_per_trigger)
 
+def jdbc_append(spark: SparkSession, source: str | DataFrame, target: stores.BatchTarget, checkpoint: str,
+                files_per_trigger: int = 1, trigger: dict | None = None):
+    """Append a readings stream to the relational table ``sensor(id, ts, vc)``, each micro-batch
+    once even when it is replayed."""
     def write(df: DataFrame, batch_id: int) -> None:
-        stores.jdbc_append_batch(stores.jdbc_rows(df), batch_id, url, table, guard_table, properties or {},
-                                 writer=writer, done=done)
+        stores.append_batch(df.select("seq", F.col("sensor_id").alias("id"), F.col("ts_ms").alias("ts"), "vc"), batch_id, target)
 
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start(file_stream(spark, source, READINGS, files_per_trigger), write, checkpoint, trigger=trigger)
