@@ -172,6 +172,17 @@ def test_packing_is_gapless_and_tight(seed):
     assert len(fill) <= 1.03 * max(-(-lengths.sum() // 64), (lengths > 32).sum()) + 1
 
 
+def test_packed_sequences_hold_the_documents_tokens(odd_docs):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    ids = defaultdict(list)
+    for p in sorted(packing.pack_documents(docs, ranks, 64).collect(), key=lambda p: (p.doc_id, p.piece)):
+        assert p.length == len(p.ids) and p.offset + p.length <= 64
+        ids[p.doc_id] += p.ids
+    encoding = packing.TokenBytes(ranks).encoding
+    assert {k: encoding.decode(v[:-1]) for k, v in ids.items()} == {r.doc_id: r.text or "" for r in docs.collect()}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert secrets.scan_secrets(empty, scratch_path(spark, "ledger")).count() == 0

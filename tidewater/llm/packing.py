@@ -13,6 +13,7 @@ import sys
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from tidewater.llm.shared import stored, table
 #: How the vocabulary's merges see a text: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Pieces handed to Spark together, so that their ids take little memory.
+PIECES_AT_ONCE = 1000
 
 
 class TokenBytes(dict):
@@ -77,12 +80,13 @@ def tokenize(docs: DataFrame, ranks: str, length: int = 1024, end_id: int = 2, w
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens, end = TokenBytes(ranks), np.array([end_id], "<u4").tobytes()
         for b in batches:
-            out = [(doc, k, at, len(ids) // 4, zlib.crc32(ids), ids) for doc, text in zip(b["doc_id"], b["text"])
-                   for k, (at, ids) in enumerate(cut(tokens.encode(text or "") + end, length))]
-            frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-            if with_ids:
-                frame["ids"] = [np.frombuffer(x, "<u4").astype(np.int32) for x in frame["ids"]]
-            yield frame if with_ids else frame.drop(columns="ids")
+            found = ((doc, k, at, len(ids) // 4, zlib.crc32(ids), ids) for doc, text in zip(b["doc_id"], b["text"])
+                     for k, (at, ids) in enumerate(cut(tokens.encode(text or "") + end, length)))
+            while out := list(islice(found, PIECES_AT_ONCE)):
+                frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                if with_ids:
+                    frame["ids"] = [np.frombuffer(x, "<u4").astype(np.int32) for x in frame["ids"]]
+                yield frame if with_ids else frame.drop(columns="ids")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, PIECES + ", ids array<int>" * with_ids)
 
 
@@ -153,20 +157,26 @@ def pack(pieces: DataFrame, length: int = 1024, shard_sequences: int = 20_000) -
 
         rows = list(batches)
         if rows:
-            rows = pd.concat(rows, ignore_index=True)
-            bins, offsets = best_two_fit(rows["length"].to_numpy(), length)
-            yield rows.assign(sequence_id=(TaskContext.get().partitionId() << 40) + bins, offset=offsets)
+            bins, offsets = best_two_fit(np.concatenate([b["length"].to_numpy() for b in rows]), length)
+            at = 0
+            for b in rows:
+                own = slice(at, at := at + len(b))
+                yield b.assign(sequence_id=(TaskContext.get().partitionId() << 40) + bins[own], offset=offsets[own])
 
     dealt = pieces.repartition(shards, F.xxhash64("doc_id", "piece"))
     return dealt.mapInPandas(place, schema)
 
 
-def pack_documents(docs: DataFrame, ranks: str, length: int = 1024) -> DataFrame:
-    """Tokenise and pack ``docs`` (doc_id, text): one row per piece with its place."""
-    return pack(stored(tokenize(docs.select("doc_id", "text"), ranks, length), "pieces"), length)
+def pack_documents(docs: DataFrame, ranks: str, length: int = 1024, with_ids: bool = True) -> DataFrame:
+    """Tokenise and pack ``docs`` (doc_id, text): one row per piece with its place and its token ids.
+
+    The ids of a sequence's pieces, by offset, are the sequence. Without them, a
+    piece has only their checksum.
+    """
+    return pack(stored(tokenize(docs.select("doc_id", "text"), ranks, length, with_ids=with_ids), "pieces"), length)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in sequences of 1,024 tokens, with the vocabulary in TOKENIZER_DIR."""
+    """Places of all documents in sequences of 1,024 tokens, with the vocabulary in TOKENIZER_DIR."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(table(spark, root, "documents"), ranks)
+    return pack_documents(table(spark, root, "documents"), ranks, with_ids=False)
