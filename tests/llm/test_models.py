@@ -129,6 +129,15 @@ def test_a_word_repeated_over_and_over_is_a_passage(spark):
     assert all(r.first_word == 70 and r.last_word >= 119 for r in got)
 
 
+def test_every_copy_within_a_document_is_a_passage(spark):
+    shared, own = prose(50, 80), [prose(51 + i, 100) for i in range(4)]
+    rows = [(1, f"{own[0]} {shared}"), (2, f"{own[1]} {shared} {own[2]} {shared}"), (3, own[3] + " same" * 60), (4, own[0][:300] + " x" + " same" * 400)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.first_word, r.last_word) for r in got if r.doc_id == 2) == [(100, 179), (280, 359)]
+    last = len(rows[3][1].split()) - 1
+    assert (last - 399, last) in {(r.first_word, r.last_word) for r in got if (r.doc_id, r.other_doc_id) == (4, 3)}
+
+
 def test_chain_scores_match_a_plain_table():
     r = random.Random(2)
     for _ in range(50):
