@@ -1,7 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session, and bucket widths small enough to test carries."""
 
 from __future__ import annotations
 
@@ -16,10 +13,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from tidewater.operators import scan
 
 
-def data_root(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]")

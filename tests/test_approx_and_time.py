@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from testdata import data_root
 from tidewater.plans import feed, shop
 
 

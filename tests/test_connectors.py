@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from testdata import data_root
 from tidewater.functions import udfs
 from tidewater.plans import connectors, sensors
 from tidewater.sources import catalog, files, stores, topics

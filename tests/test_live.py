@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duck, spark_rows
-from conftest import data_root
+from testdata import data_root
 from tidewater.plans import feed, live, orders, sensors
 from tidewater.sources.tables import SCHEMAS, load
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
-from conftest import data_root
+from testdata import data_root
 from tidewater.plans import connectors, feed, live, orders, patterns, sensors, shop, text
 
 MODULES = [sensors, patterns, shop, orders, text, feed, connectors, live]

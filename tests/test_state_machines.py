@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import bruteforce
-from conftest import data_root
+from testdata import data_root
 from tidewater.plans import patterns, sensors
 
 ROOTS = ["odd", "sf0.001", "sf0.01"]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duck
-from conftest import data_root
+from testdata import data_root
 from tidewater.plans import feed as feed_plans
 from tidewater.plans import sensors, text
 from tidewater.sources.tables import ORDER_EVENTS, READINGS, SENSOR_FEED
