@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import brute
 import numpy as np
 import pytest
-from conftest import SCHEMA, prose
+from samples import SCHEMA, prose
 from pyspark.sql import functions as F
 
 from tidewater.llm import fingerprints, mixing, packing, private_data, quality_rules, secrets

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import SCHEMA, prose
+from samples import SCHEMA, prose
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, line_quality, neighbors, passages, quality_rules
