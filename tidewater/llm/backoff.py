@@ -5,7 +5,7 @@ takes from the pairs of a first word is shared among the words never seen behind
 proportion to their own discounted frequency, and an unknown word takes what is left there.
 
 The model is as large as the texts, so no task ever holds it. Documents are packed into
-chunks of about a million words. A chunk sends each of its different words, and later each
+chunks of about two million words. A chunk sends each of its different words, and later each
 of its different pairs, once to the task that counts a range of hashes, and gets the counts
 over all chunks back; pairs lie with their first word, whose backoff weight they make up.
 A first word so common that its pairs would crowd one range has them spread over all.
@@ -26,9 +26,9 @@ from tidewater.llm.hashes import scramble, word_hashes
 from tidewater.llm.shared import row_remainder, stored, table
 from tidewater.session import scratch_path
 
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 2_000_000
 #: Words or pairs that one task counts at a time.
-PART = 4_000_000
+PART = 1_000_000
 #: A word of more than this part of all words is common; there are at most 1,000 of them.
 COMMON = 0.001
 #: Counts above this are reliable and not discounted.
@@ -36,15 +36,40 @@ RELIABLE = 5
 #: Stands behind a document's last word, and so before the first one of the next.
 END = np.uint64(0x5851F42D4C957F2D)
 
+#: A second word is told from the others behind one first word by so many bytes of its hash.
+SECOND_BYTES = 6
+
 CHUNK = "chunk long, docs array<long>, named array<boolean>, trained array<boolean>, sizes array<int>, words array<long>, tokens binary"
-WORDS_ASKED = "part int, chunk long, words array<long>, n array<int>"
-WORDS_TOLD = "chunk long, part int, counts array<long>, tally array<long>, common array<long>"
-PAIRS_ASKED = "part int, chunk long, firsts array<long>, followers array<int>, seconds array<long>, n array<int>, second_counts array<long>"
-PAIRS_TOLD = ("chunk long, part int, counts array<long>, tallies array<int>, lower array<double>, tally array<long>, "
+WORDS_ASKED = "part int, chunk long, words array<long>, n binary"
+WORDS_TOLD = "chunk long, part int, counts binary, tally array<long>, common array<long>"
+PAIRS_ASKED = "part int, chunk long, firsts array<long>, followers binary, seconds binary, n binary, second_counts binary"
+PAIRS_TOLD = ("chunk long, part int, counts binary, tallies binary, lower array<double>, tally array<long>, "
               "common array<long>, common_tallies array<int>, common_lower array<double>")
 SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, mostly small ones: bytes of equal weight stand together and are compressed."""
+    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T
+    return zlib.compress(planes[:8 - int(planes.any(1)[::-1].argmax()) if planes.any() else 1].tobytes(), 1)
+
+
+def unpack(packed: list[bytes], sizes: list[int]) -> np.ndarray:
+    """The numbers of several packed stretches of these sizes, in one."""
+    out = np.zeros((sum(sizes), 8), np.uint8)
+    at = 0
+    for data, n in zip(packed, sizes):
+        if n:
+            planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(-1, n)
+            out[at:at + n, :len(planes)] = planes.T
+        at += n
+    return out.view("<i8").ravel()
+
+
+def pack_parts(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    return [pack(v) for v in np.split(values, starts)]
+
+
 def discounts(tally: list[int]) -> np.ndarray:
     """Good-Turing factors of the counts 0 to ``RELIABLE`` and of all higher ones.
 
@@ -92,11 +117,9 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def packed() -> pd.DataFrame:
         unique, tokens = np.unique(np.concatenate(words), return_inverse=True)
-        # Bytes of equal weight next to each other compress well.
-        planes = tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
         docs, trained = zip(*rows)
         return pd.DataFrame({"chunk": [number], "docs": [[0 if pd.isna(d) else int(d) for d in docs]], "named": [[not pd.isna(d) for d in docs]],
-                             "trained": [list(trained)], "sizes": [[len(w) for w in words]], "words": [unique.view(np.int64)], "tokens": [zlib.compress(planes, 1)]})
+                             "trained": [list(trained)], "sizes": [[len(w) for w in words]], "words": [unique.view(np.int64)], "tokens": [pack(tokens)]})
 
     size = 0
     for b in batches:
@@ -117,11 +140,18 @@ class Chunk:
     def __init__(self, row) -> None:
         self.row = row
         self.words = np.asarray(row.words, np.int64).view(np.uint64)
-        planes = np.frombuffer(zlib.decompress(row.tokens), np.uint8).reshape(4, -1)
-        self.tokens = np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
         self.sizes = np.asarray(row.sizes, np.int64)
+        self.tokens = unpack([row.tokens], [int(self.sizes.sum())])
         self.trained = np.repeat(np.asarray(row.trained, bool), self.sizes)
 
+    @staticmethod
+    def sizes_of(part: np.ndarray) -> list[int]:
+        """How many entries each part was asked for, in order."""
+        return np.unique(part, return_counts=True)[1].tolist()
+
+    def word_counts(self, told: pd.DataFrame, parts: int) -> np.ndarray:
+        return unpack(told.sort_values("part")["counts"], self.sizes_of(part_of(self.words, parts)))
+
     def pairs(self, common: np.ndarray, parts: int) -> None:
         """Find the different pairs: first and second word, and the pair of each token."""
         n = len(self.words)
@@ -142,10 +172,10 @@ def ask_words(parts: int):
         for b in batches:
             for row in b.itertuples(index=False):
                 c = Chunk(row)
-                n = np.bincount(c.tokens[c.trained], minlength=len(c.words)).astype(np.int32)
+                n = np.bincount(c.tokens[c.trained], minlength=len(c.words))
                 part = part_of(c.words, parts)
                 starts = np.flatnonzero(np.diff(part, prepend=-1))
-                yield pd.DataFrame({"part": part[starts], "chunk": row.chunk, "words": np.split(c.words.view(np.int64), starts[1:]), "n": np.split(n, starts[1:])})
+                yield pd.DataFrame({"part": part[starts], "chunk": row.chunk, "words": np.split(c.words.view(np.int64), starts[1:]), "n": pack_parts(n, starts[1:])})
     return ask
 
 
@@ -156,30 +186,28 @@ def first_row(n: int, values: dict) -> dict:
 
 def count_words(total: int):
     def count(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["words"].map(len).to_list()
         unique, at = np.unique(np.concatenate(rows["words"].to_list()), return_inverse=True)
-        counts = np.bincount(at, np.concatenate(rows["n"].to_list())).astype(np.int64)
+        counts = np.bincount(at, unpack(rows["n"], sizes)).astype(np.int64)
         common = counts > COMMON * total
-        return pd.DataFrame({"chunk": rows["chunk"], "part": rows["part"], "counts": np.split(counts[at], np.cumsum(rows["words"].map(len))[:-1]),
+        return pd.DataFrame({"chunk": rows["chunk"], "part": rows["part"], "counts": pack_parts(counts[at], np.cumsum(sizes)[:-1]),
                              **first_row(len(rows), {"tally": np.append(tallied(counts), (counts > 0).sum()), "common": unique[common]})})
     return count
 
 
-def in_parts(rows: pd.DataFrame, column: str) -> np.ndarray:
-    """A column of arrays, told by several parts, in one."""
-    return np.concatenate(rows.sort_values("part")[column].to_list())
-
-
-def ask_pairs(parts: int, common: np.ndarray):
+def ask_pairs(word_parts: int, parts: int, common: np.ndarray):
     def ask(chunk: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        c, counts = Chunk(next(chunk.itertuples(index=False))), in_parts(told, "counts")
+        c = Chunk(next(chunk.itertuples(index=False)))
+        counts = c.word_counts(told, word_parts)
         c.pairs(common, parts)
-        n = np.bincount(c.pair[c.trained], minlength=len(c.first)).astype(np.int32)
+        n = np.bincount(c.pair[c.trained], minlength=len(c.first))
         starts = np.flatnonzero(np.diff(c.part, prepend=-1))
         inner = np.searchsorted(c.runs, starts[1:])
         return pd.DataFrame({
             "part": c.part[starts], "chunk": c.row.chunk, "firsts": np.split(c.words[c.first[c.runs]].view(np.int64), inner),
-            "followers": np.split(np.diff(np.append(c.runs, len(c.first))).astype(np.int32), inner), "seconds": np.split(c.words[c.second].view(np.int64), starts[1:]),
-            "n": np.split(n, starts[1:]), "second_counts": np.split(counts[c.second], starts[1:])})
+            "followers": pack_parts(np.diff(np.append(c.runs, len(c.first))), inner),
+            "seconds": [x.tobytes() for x in np.split(c.words[c.second].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SECOND_BYTES], starts[1:])],
+            "n": pack_parts(n, starts[1:]), "second_counts": pack_parts(counts[c.second], starts[1:])})
     return ask
 
 
@@ -187,25 +215,28 @@ def count_pairs(common: np.ndarray, total: int, word_tally: list[int]):
     factor, tally = discounts(word_tally), np.array(word_tally[:RELIABLE])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
+        runs, sizes = rows["firsts"].map(len).to_list(), [len(x) // SECOND_BYTES for x in rows["seconds"]]
         firsts, run = np.unique(np.concatenate(rows["firsts"].to_list()).view(np.uint64), return_inverse=True)
-        first = np.repeat(run, np.concatenate(rows["followers"].to_list()))
-        pairs = scramble(firsts[first] + scramble(np.concatenate(rows["seconds"].to_list()).view(np.uint64)))
+        first = np.repeat(run, unpack(rows["followers"], runs))
+        second = np.zeros((len(first), 8), np.uint8)
+        second[:, :SECOND_BYTES] = np.frombuffer(b"".join(rows["seconds"]), np.uint8).reshape(-1, SECOND_BYTES)
+        pairs = scramble(firsts[first] + scramble(second.view("<u8").ravel().astype(np.uint64)))
         _, one, at = np.unique(pairs, return_index=True, return_inverse=True)
-        counts = np.bincount(at, np.concatenate(rows["n"].to_list())).astype(np.int64)
+        counts = np.bincount(at, unpack(rows["n"], sizes)).astype(np.int64)
         seen = counts > 0
         owner = first[one[seen]]
-        lower, _ = shares(np.concatenate(rows["second_counts"].to_list())[one[seen]], total, tally, factor)
+        lower, _ = shares(unpack(rows["second_counts"], sizes)[one[seen]], total, tally, factor)
         sums = np.bincount(owner, lower, len(firsts))
         tallies = np.stack([np.bincount(owner[counts[seen] == r], minlength=len(firsts)) for r in range(1, RELIABLE + 1)], 1).astype(np.int32)
-        spread, ends = np.isin(firsts, common), np.cumsum(rows["firsts"].map(len))[:-1]
+        spread, ends = np.isin(firsts, common), np.cumsum(runs)[:-1]
         return pd.DataFrame({
-            "chunk": rows["chunk"], "part": rows["part"], "counts": np.split(counts[at], np.cumsum(rows["seconds"].map(len))[:-1]),
-            "tallies": [t.ravel() for t in np.split(tallies[run], ends)], "lower": np.split(sums[run], ends),
+            "chunk": rows["chunk"], "part": rows["part"], "counts": pack_parts(counts[at], np.cumsum(sizes)[:-1]),
+            "tallies": [pack(t.ravel()) for t in np.split(tallies[run], ends)], "lower": np.split(sums[run], ends),
             **first_row(len(rows), {"tally": tallied(counts), "common": firsts[spread].view(np.int64), "common_tallies": tallies[spread].ravel(), "common_lower": sums[spread]})})
     return count
 
 
-def score_chunks(parts: int, total: int, word_tally: list[int], pair_tally: list[int], common: dict[int, tuple]):
+def score_chunks(word_parts: int, parts: int, total: int, word_tally: list[int], pair_tally: list[int], common: dict[int, tuple]):
     words, pairs = discounts(word_tally), discounts(pair_tally)
     tally, different = np.array(word_tally[:RELIABLE]), word_tally[-1]
     spread = np.array(sorted(common), np.int64).view(np.uint64)
@@ -213,9 +244,11 @@ def score_chunks(parts: int, total: int, word_tally: list[int], pair_tally: list
     def score(chunk: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         c = Chunk(next(chunk.itertuples(index=False)))
         c.pairs(spread, parts)
-        of_words, of_pairs = told[told["lower"].isna()], told[told["lower"].notna()]
-        counts, together = in_parts(of_words, "counts"), in_parts(of_pairs, "counts")
-        tallies, lower = in_parts(of_pairs, "tallies").reshape(-1, RELIABLE), in_parts(of_pairs, "lower")
+        counts = c.word_counts(told[told["lower"].isna()], word_parts)
+        of_pairs = told[told["lower"].notna()].sort_values("part")
+        together = unpack(of_pairs["counts"], c.sizes_of(c.part))
+        tallies = unpack(of_pairs["tallies"], [RELIABLE * len(x) for x in of_pairs["lower"]]).reshape(-1, RELIABLE)
+        lower = np.concatenate(of_pairs["lower"].to_list())
         own = c.first[c.runs]
         for i in np.flatnonzero(c.spread[own]):
             tallies[i], lower[i] = common[int(c.words[own[i]].view(np.int64))]
@@ -257,12 +290,12 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
         packed = spark.table(name)
         sizes = F.aggregate(F.zip_with("trained", "sizes", lambda t, n: F.when(t, n).otherwise(0)), F.lit(0).cast("long"), lambda a, n: a + n)
         entries, tokens, total = (x or 0 for x in packed.agg(F.sum(F.size("words")), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)), F.sum(sizes)).first())
-        words = stored(packed.mapInPandas(ask_words(-(-entries // PART)), WORDS_ASKED).groupBy("part").applyInPandas(count_words(total), WORDS_TOLD), "word-counts")
+        word_parts, parts = -(-entries // PART), -(-tokens // PART)
+        words = stored(packed.mapInPandas(ask_words(word_parts), WORDS_ASKED).groupBy("part").applyInPandas(count_words(total), WORDS_TOLD), "word-counts")
         word_tally = summed(words, "tally") or [0] * (RELIABLE + 2)
         common = np.array([r[0] for r in words.select(F.explode("common")).collect()], np.int64).view(np.uint64)
         told = words.select("chunk", "part", "counts")
-        parts = -(-tokens // PART)
-        asked = packed.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInPandas(ask_pairs(parts, common), PAIRS_ASKED)
+        asked = packed.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInPandas(ask_pairs(word_parts, parts, common), PAIRS_ASKED)
         pairs = stored(asked.groupBy("part").applyInPandas(count_pairs(common, total, word_tally), PAIRS_TOLD), "pair-counts")
         sums: dict[int, tuple] = {}
         spread = pairs.where(F.size("common") > 0).select(F.posexplode("common").alias("i", "word"), "common_tallies", "common_lower")
@@ -271,7 +304,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
             sums[r[0]] = (r[2:], r[1])
         told = told.unionByName(pairs.select("chunk", "part", "counts", "tallies", "lower"), allowMissingColumns=True)
         scored = packed.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInPandas(
-            score_chunks(parts, total, word_tally, summed(pairs, "tally") or [0] * (RELIABLE + 1), sums), SCORED)
+            score_chunks(word_parts, parts, total, word_tally, summed(pairs, "tally") or [0] * (RELIABLE + 1), sums), SCORED)
         return stored(scored, "text-scores").withColumn("train_tokens", F.lit(total).cast("long"))
     finally:
         spark.sql(f"drop table if exists {name}")
