@@ -125,8 +125,9 @@ def _highest(df: DataFrame, order: WindowSpec, value: str, n: int, name: str, be
 
 
 def running_top_n(df: DataFrame, keys: Sequence[str], value: str, n: int, seq: str = "seq",
-                  name: str = "top3", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
+                  name: str = "top3", width: int | str = SEQ_BUCKET_WIDTH, keep: Sequence[str] = ()) -> DataFrame:
     """After each row, the key's ``n`` largest non-null values so far, descending, duplicates kept.
+    The row's columns ``keep`` stay.
 
     Each (key, bucket) is one sorted pass of running maxima. What earlier buckets held
     comes from a summary of at most ``n`` values a bucket: a rank filter, which Spark
@@ -139,4 +140,4 @@ def running_top_n(df: DataFrame, keys: Sequence[str], value: str, n: int, seq: s
                .where("__rk = 1").select(*keys, BUCKET, "__earlier"))
     out = _highest(b.join(earlier, [*keys, BUCKET], "left"), scan.window(keys, BUCKET).orderBy(seq), value, n, "__own")
     both = F.concat("__own", F.coalesce("__earlier", F.array().cast(T.ArrayType(df.schema[value].dataType))))
-    return out.select(seq, *keys, F.slice(F.sort_array(both, asc=False), 1, n).alias(name))
+    return out.select(seq, *keys, *keep, F.slice(F.sort_array(both, asc=False), 1, n).alias(name))

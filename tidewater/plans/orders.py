@@ -41,10 +41,14 @@ select p.tx_id, order_id, pay_time, pay_channel, receipt_time from p join r usin
 
 def order_pay_timeouts(spark: SparkSession, root: str) -> DataFrame:
     """For each order creation: 'matched' when the order's very next event is a pay less than
-    15 minutes later, 'timeout' when there is no next event or it comes 15 minutes or more later.
+    15 minutes later, 'timeout' when there is no next event or it comes 15 minutes or more later."""
+    return pay_timeouts(load(spark, root, "order_events"))
 
-    An order has a handful of events, so one window per order is enough."""
-    ev = load(spark, root, "order_events").select("seq", "order_id", "event_type", "event_time")
+
+def pay_timeouts(events: DataFrame) -> DataFrame:
+    """The same for any table of order events. An order has a handful of them, so one window
+    per order is enough."""
+    ev = events.select("seq", "order_id", "event_type", "event_time")
     e = F.col("__nx")
     nxt = ev.withColumn("__nx", F.lead(F.struct(F.col("event_type").alias("k"), F.col("event_time").alias("t")))
                         .over(scan.window(["order_id"]).orderBy("event_time", "seq")))

@@ -70,20 +70,30 @@ def closing_row(spark: SparkSession, schema, time: str, per_second: int) -> Data
 def run_to_end(spark: SparkSession, root: str, name: str, time: str, per_second: int, job) -> str:
     """Stream the whole table ``name`` through ``job(events, out, checkpoint)`` and close it.
 
-    After the table is read, the job is restarted from its checkpoint with one more row,
-    in the year 2100, so that the watermark passes everything still open. ``time`` is the
-    event-time column, in ``per_second`` parts of a second. Returns the output folder.
+    ``time`` is the event-time column, in ``per_second`` parts of a second. Returns the
+    output folder. See :func:`run_all_to_end`.
     """
-    base, schema = scratch_path(spark, f"{name}-stream"), SCHEMAS[name]
-    out, closing = f"{base}/out", f"{base}/closing"
-    last = closing_row(spark, schema, time, per_second)
-    last.limit(0).write.parquet(closing)
+    return run_all_to_end(spark, root, {name: (time, per_second)}, lambda streams, out, checkpoint: job(streams[name], out, checkpoint))
+
+
+def run_all_to_end(spark: SparkSession, root: str, tables: dict[str, tuple[str, int]], job) -> str:
+    """Stream whole tables through ``job(streams, out, checkpoint)`` and close them.
+
+    After the tables are read, the job is restarted from its checkpoint with one more row
+    in each, in the year 2100, so that the watermark passes everything still open.
+    """
+    base = scratch_path(spark, "-".join(tables) + "-stream")
+    last = {name: closing_row(spark, SCHEMAS[name], *time) for name, time in tables.items()}
+    for name, row in last.items():
+        row.limit(0).write.parquet(f"{base}/closing/{name}")
     for rows in (0, 1):
-        if rows:
-            last.write.mode("append").parquet(closing)
-        events = load_stream(spark, root, name).unionByName(spark.readStream.schema(schema).parquet(closing))
-        run_available(job(events, out, f"{base}/checkpoint"))
-    return out
+        streams = {}
+        for name, row in last.items():
+            if rows:
+                row.write.mode("append").parquet(f"{base}/closing/{name}")
+            streams[name] = load_stream(spark, root, name).unionByName(spark.readStream.schema(SCHEMAS[name]).parquet(f"{base}/closing/{name}"))
+        run_available(job(streams, f"{base}/out", f"{base}/checkpoint"))
+    return f"{base}/out"
 
 
 def run_available(query) -> None:
