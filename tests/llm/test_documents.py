@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -69,6 +70,23 @@ def test_account_numbers_need_their_checksum_and_context_raises_scores(spark):
     assert found == {1: [("account", 0.9)], 2: [], 3: [("email", 1.0)], 4: [("email", 0.9)]}
 
 
+def test_words_on_either_side_support_a_span(spark):
+    near = ["reach me: a@b.co", "a@b.co is my mail", "so a@b.co", "x" * 60 + " a@b.co " + "y" * 40 + " mail"]
+    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(near)], "doc_id int, text string, spans string")
+    found = private_data.find_private_data(docs).collect()
+    assert {r.doc_id: [s.score for s in r.spans] for r in found} == {0: [0.9], 1: [1.0], 2: [0.9], 3: [0.9]}
+
+
+def test_places_of_very_many_matches(spark):
+    """The time grows with the text, not with its square; the addresses are made up."""
+    text = " and ".join(f"é{i} user{i}@mail.example.org" for i in range(60_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    began = time.monotonic()
+    (row,) = private_data.find_private_data(docs).collect()
+    assert time.monotonic() - began < 60
+    assert len(row.spans) == 60_000 and all(text[s.start:s.end].startswith("user") and text[s.end - 3:s.end] == "org" for s in row.spans)
+
+
 def test_rule_counts_match_plain_counts(odd_docs):
     model = quality_rules.Model(np.zeros(1 << quality_rules.SLOT_BITS, np.float32), 1.0, 0.0)
     got = odd_docs.select("doc_id", quality_rules.judge(model)("text").alias("v")).select(
@@ -136,11 +154,13 @@ def test_small_sources_stop_at_three_times_their_size():
     assert mixing.targets([10, 1000, 0], [1, 1, 5], 3) == [30, 980, 0]
 
 
-def test_mixed_corpus_holds_the_words_taken(spark, odd_docs):
-    taken = mixing.mix(odd_docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).agg(F.sum("taken")).first()[0]
+def test_mixed_corpus_holds_whole_documents(spark, odd_docs):
+    """Each as often as the words taken from it ask, to the nearest whole number."""
+    taken = mixing.mix(odd_docs.withColumn("size", word_count(F.col("text"))))
+    want = sum((Counter({(r.doc_id, r.text): int(r.taken / r["size"] + 0.5)}) for r in taken.collect() if r.taken), Counter())
     mixed = mixing.mix_documents(odd_docs)
     assert mixed.columns == odd_docs.columns
-    assert mixed.agg(F.sum(word_count(F.col("text")))).first()[0] == taken
+    assert rows_of(mixed.select("doc_id", "text")) == want
 
 
 def test_pieces_hold_the_vocabularys_ids(odd_docs):
@@ -148,8 +168,9 @@ def test_pieces_hold_the_vocabularys_ids(odd_docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    marked = ["<|endoftext|>", "one <|endoftext|> two", "a<|endoftext|>b  <|endoftext|>\n<|endoftext|", "x <|endoftext|><|endoftext|>  y "]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(list(enumerate(marked, 1000)), "doc_id long, text string"))
     pieces = packing.tokenize(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 64, with_ids=True).collect()
     ids = defaultdict(list)
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.piece)):
@@ -194,9 +215,8 @@ def test_empty_tables(spark):
 
 
 def test_columns_with_helper_names_survive(spark):
-    rows = [(i, prose(i, 60), "s", i, i, i, i) for i in range(5)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, print long, size long, blob long, row long")
+    rows = [(i, prose(i, 60), "s", i, i, i, i, i, i) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, print long, size long, blob long, row long, name long, part long")
     for out in (fingerprints.keep_one(docs), secrets.redact(docs, scratch_path(spark, "ledger")), mixing.mix_documents(docs)):
         assert out.columns == docs.columns
-        # The mix may cut one text at the end of its last block.
-        assert {(r.doc_id, *r[2:]) for r in out.collect()} == {(r[0], *r[2:]) for r in rows}
+        assert set(map(tuple, out.collect())) == set(rows)

@@ -77,12 +77,14 @@ def mix(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), repeats: int = 3,
     """Decide how many words of each row a mix takes.
 
     ``rows`` has doc_id, source and size (a long), and any other columns, which
-    are carried along. Sources in code point order, null last, take the weights
+    are carried along (those named like an added one are replaced). Sources in code point order, null last, take the weights
     in turn. Adds source_size, target (words wanted from the row's source) and
     taken (words taken, repeats counted, at most ``repeats`` times size). Equal
     rows may share their words out either way; rows of size 0 take none.
     """
     spark = rows.sparkSession
+    own = [c for c in rows.columns if c not in ("source_size", "target", "taken")]
+    rows = rows.select(F.struct(*own).alias("row"), "doc_id", "source", "size")
     sums = rows.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
     if len(sums) > MAX_SOURCES:
         raise ValueError(f"a mix can weigh at most {MAX_SOURCES} sources")
@@ -115,29 +117,19 @@ def mix(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), repeats: int = 3,
     rest = F.least("size", F.greatest(F.lit(0), F.expr("quota % greatest(shard_size, 1)") - F.col("before")))
     return (dealt.join(F.broadcast(quota), ["part", "shard"]).withColumn("before", before)
             .withColumn("taken", (whole * F.col("size") + rest).cast("long"))
-            .drop("part", "shard", "shard_size", "quota", "before"))
+            .select("row.*", "source_size", "target", "taken"))
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``.
 
-    A document appears once for each time it is taken whole. A shard's last
-    block can end inside a document; that copy is cut after the last word taken.
-    ``n_chars``, where present, follows the text.
+    A document appears once for each time it is taken, always whole: where a shard's
+    last block ends inside a document, that copy stays if at least half of it was taken.
     """
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    taken = mix(rows, **settings).select("doc", "size", "taken").where("taken > 0")
-    copies = taken.select("doc", "size", F.explode(F.expr(
-        "transform(sequence(0L, (taken - 1) div size), i -> least(size, taken - i * size))")).alias("words"))
-    # Pieces of a word and the white space behind it; a leading piece may hold white space only.
-    pieces = F.split("doc.text", "(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])")
-    lead = F.when(F.col("doc.text").rlike("^[\\x20\\x09-\\x0D]"), 1).otherwise(0)
-    head = F.array_join(F.slice(pieces, 1, (F.col("words") + lead).cast("int")), "")
-    text = F.when(F.col("words") < F.col("size"), head).otherwise(F.col("doc.text"))
-    out = copies.select("doc.*", text.alias("__text")).withColumn("text", F.col("__text")).drop("__text")
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    taken = mix(rows, **settings).where("taken > 0")
+    copies = F.expr("cast((2 * taken + size) div (2 * size) as int)")  # rounded, a half up
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), copies))).select("doc.*").select(docs.columns)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

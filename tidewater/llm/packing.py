@@ -24,6 +24,8 @@ from tidewater.llm.shared import stored, table
 
 #: How the vocabulary's merges see a text: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's own mark for the end of a text. A text that holds it gets its id there.
+MARKS = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Pieces handed to Spark together, so that their ids take little memory.
 PIECES_AT_ONCE = 1000
@@ -38,7 +40,7 @@ class TokenBytes(dict):
         super().__init__()
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=MARKS)
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) > 300_000:  # bounded memory
@@ -47,7 +49,7 @@ class TokenBytes(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
-        ids = array("I", self.encoding.encode_ordinary(text))
+        ids = array("I", self.encoding.encode(text, allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -173,7 +175,12 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = 1024, with_ids: bo
     The ids of a sequence's pieces, by offset, are the sequence. Without them, a
     piece has only their checksum.
     """
-    return pack(stored(tokenize(docs.select("doc_id", "text"), ranks, length, with_ids=with_ids), "pieces"), length)
+    pieces = tokenize(docs.select("doc_id", "text"), ranks, length, with_ids=with_ids)
+    if not with_ids:
+        return pack(stored(pieces, "pieces"), length)
+    # A task places all pieces of a shard at once, so their ids stay out of it.
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), length).join(pieces.select("row", "ids").hint("merge"), "row").drop("row")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Patterns propose spans, validators confirm them (digit counts, number ranges,
 the Luhn sum of card numbers, the mod-97 sum of bank account numbers), and words
-just before a span raise its score.
+near a span raise its score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ CONTEXT = {
     "account": r"(?i)\b(?:iban|account|bank|transfer)\b",
 }
 CONTEXT_CHARS = 40
+#: Matches whose places are summed together.
+BLOCK = 256
 
 
 def digits(text: Column) -> Column:
@@ -70,46 +74,63 @@ VALID = {
 }
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def sums_before(lengths: Column) -> Column:
+    """For each of ``lengths``, the sum of those before it.
+
+    They are summed in blocks, so that no long array is copied once for each entry.
+    """
+    def add(a: Column, n: Column) -> Column:
+        return F.struct((a["sum"] + n).alias("sum"), F.concat(a["before"], F.array(a["sum"])).alias("before"))
+
+    none = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("before"))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / BLOCK).cast("int")),
+                         lambda b: F.aggregate(F.slice(lengths, b * BLOCK + 1, BLOCK), none, add))
+    return let(blocks, lambda s: F.flatten(F.zip_with(
+        s, F.aggregate(F.transform(s, lambda b: b["sum"]), none, add)["before"], lambda b, at: F.transform(b["before"], lambda x: x + at))))
+
+
 def spans_of(kind: str, text: Column) -> Column:
     """All confirmed spans of one kind: array of kind, start, end (code points) and score.
 
-    The text between the matches gives their places: gap, match, gap, and so on.
+    The text between the matches gives their places, and the words next to each.
     """
-    pattern = PATTERNS[kind]
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,text:string>>").alias("out"))
-    placed = F.aggregate(
-        F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("text")), start,
-        lambda a, x: F.struct((a["at"] + x["gap"] + F.length(x["text"])).alias("at"),
-                              F.concat(a["out"], F.array(F.struct((a["at"] + x["gap"]).alias("start"), x["text"].alias("text")))).alias("out")),
-        lambda a: a["out"])
+    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+    gaps = F.split(text, PATTERNS[kind], -1)
+    matches = let(gaps, lambda g: F.arrays_zip(found.alias("text"), g.alias("before"), F.slice(g, F.lit(2), F.size(g)).alias("after")))
+    matches = F.filter(matches, lambda m: m["text"].isNotNull())  # there is one gap more
     plain, supported = SCORES[kind]
 
-    def span(m: Column) -> Column:
-        first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.substr(text, first + 1, m["start"] - first)
-        return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), (m["start"] + F.length(m["text"])).alias("end"),
-                        F.when(near.rlike(CONTEXT[kind]), supported).otherwise(plain).alias("score"))
+    def span(m: Column, at: Column) -> Column:
+        start = at + F.length(m["before"])
+        near = F.concat_ws(" ", F.right(m["before"], F.lit(CONTEXT_CHARS)), F.left(m["after"], F.lit(CONTEXT_CHARS)))
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(m["text"])).alias("end"),
+                        F.when(near.rlike(CONTEXT[kind]), supported).otherwise(plain).alias("score"), VALID[kind](m["text"]).alias("valid"))
 
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    confirmed = F.transform(F.filter(placed, lambda m: VALID[kind](m["text"])), span)
-    return F.when(text.rlike(SIGNS[kind]), confirmed).otherwise(none)
+    spans = let(matches, lambda ms: F.zip_with(ms, sums_before(F.transform(ms, lambda m: F.length(m["before"]) + F.length(m["text"]))), span))
+    confirmed = F.transform(F.filter(spans, lambda s: s["valid"]), lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "score"))))
+    return F.when(text.rlike(SIGNS[kind]), confirmed).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans``: kind, start, end and score of all personal data in ``text``.
 
-    Null texts are empty; repeated rows and other columns stay.
+    Null texts are empty; repeated rows and other columns stay, but for one named ``spans``.
     """
     text = F.coalesce("text", F.lit(""))
     return docs.withColumn("spans", F.concat(*(spans_of(kind, text) for kind in PATTERNS)))
 
 
 def document_private_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in every document: counts and a digest of the base kinds, and all spans as text."""
+    """Personal data in every document: counts and a digest of the base kinds, all spans as text, and their scores."""
     found = find_private_data(table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "spans")
     return found.select(
         "doc_id", *(count_kind(F.col("spans"), k).alias(f"n_{k}") for k in BASE_KINDS),
         F.sha2(span_list(F.col("spans"), BASE_KINDS, kind_first=True), 256).alias("base_sha256"),
-        span_list(F.col("spans"), list(PATTERNS), kind_first=True).alias("spans"))
+        span_list(F.col("spans"), list(PATTERNS), kind_first=True).alias("spans"),
+        # The kinds follow each other in this order, and the spans of each are in order of their start.
+        F.transform("spans", lambda s: s["score"]).alias("scores"))
