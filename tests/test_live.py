@@ -9,33 +9,58 @@ from pyspark.sql import functions as F
 
 from compare import diff, duck, spark_rows
 from testdata import data_root
-from tidewater.plans import feed, live, orders, sensors
+from tidewater.plans import feed, live, orders, patterns, sensors
 from tidewater.sources.tables import SCHEMAS, load
+from tidewater.streaming import jobs
+from tidewater.streaming.routing import start_routing
 
+#: Live jobs, the order in which their log arrives, and what they must return.
 JOBS = {
-    live.order_pay_timeouts_stream: orders.order_pay_timeouts,
-    live.order_status_stream: orders.order_status,
-    live.vc_rise_alerts_stream: sensors.vc_rise_alerts,
-    live.login_failure_alerts_stream: orders.login_failure_alerts,
-    live.running_vc_sum_stream: sensors.running_vc_sum,
+    live.order_pay_timeouts_stream: ("order_events", orders.ORDER_PAY_TIMEOUTS_SQL),
+    live.order_status_stream: ("order_events", orders.ORDER_STATUS_SQL),
+    live.login_failure_alerts_stream: ("login_events", orders.LOGIN_FAILURE_ALERTS_SQL),
+    live.login_failure_alerts_once_stream: ("login_events", orders.LOGIN_FAILURE_ALERTS_ONCE_SQL),
+    live.login_break_ins: ("login_events", live.LOGIN_BREAK_INS_SQL),
+    live.login_failures_by_ip: ("login_events", live.LOGIN_FAILURES_BY_IP_SQL),
+    live.accounts_per_address: ("login_events", live.ACCOUNTS_PER_ADDRESS_SQL),
+    live.sensor_silence_alerts: ("readings", live.SENSOR_SILENCE_ALERTS_SQL),
+    live.running_vc_sum_stream: ("readings", sensors.RUNNING_VC_SUM_SQL),
+    live.vc_sum_changelog_stream: ("readings", sensors.VC_SUM_CHANGELOG_SQL),
+    live.vc_jump_alerts_stream: ("readings", sensors.VC_JUMP_ALERTS_SQL),
+    live.vc_sum_per_3_readings_stream: ("readings", sensors.VC_SUM_PER_3_READINGS_SQL),
+    live.vc_sum_count_sliding_stream: ("readings", sensors.VC_SUM_COUNT_SLIDING_SQL),
+    live.running_three_highest_vc_stream: ("readings", sensors.RUNNING_THREE_HIGHEST_VC_SQL),
+    live.record_level_alerts: ("readings", live.RECORD_LEVEL_ALERTS_SQL),
+    live.vc_outliers: ("readings", live.VC_OUTLIERS_SQL),
+    live.level_surges: ("readings", live.LEVEL_SURGES_SQL),
+    live.match_within_stream: ("readings", patterns.MATCH_WITHIN_SQL),
+    live.match_followed_by_stream: ("readings", live.MATCH_FOLLOWED_BY_STREAM_SQL),
+    live.match_not_followed_by_stream: ("readings", live.MATCH_NOT_FOLLOWED_BY_STREAM_SQL),
+    live.feed_without_redeliveries: ("sensor_feed", live.FEED_WITHOUT_REDELIVERIES_SQL),
+    live.feed_switch_routing: ("sensor_feed", live.FEED_SWITCH_ROUTING_SQL),
+    live.payment_reconciliation: ("order_events", live.PAYMENT_RECONCILIATION_SQL),
+    live.unconfirmed_payments: ("order_events", live.UNCONFIRMED_PAYMENTS_SQL),
 }
+#: The second log that a job reads.
+ALSO = {live.feed_switch_routing: "route_switches", live.payment_reconciliation: "receipts", live.unconfirmed_payments: "receipts"}
+ORDER = {"sensor_feed": "msg_offset"}
 
 
-@pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_stream_gives_the_tables_rows(spark, job, data):
-    root = data_root(data)
-    assert spark_rows(job(spark, root)) == spark_rows(JOBS[job](spark, root))
+def test_odd_rows(spark, job):
+    """Nulls, repeated rows and repeated keys."""
+    assert diff(job(spark, data_root("odd")), duck(data_root("odd")), JOBS[job][1]) is None
 
 
-def in_parts(spark, name, order, parts=4):
-    """A copy of a small table as several files, each later in ``order`` than the one before."""
+def in_parts(spark, *names, parts=3):
+    """Copies of small tables as several files, each of which arrived later than the one before."""
     root = tempfile.mkdtemp(prefix="tidewater-parts-")
-    rows = load(spark, data_root("sf0.001"), name)
-    for part in range(parts):
-        edges = rows.approxQuantile(order, [part / parts, (part + 1) / parts], 0.0)
-        chosen = (F.col(order) > edges[0]) & (F.col(order) <= edges[1]) if part else F.col(order) <= edges[1]
-        rows.where(chosen).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+    for name in names:
+        order, rows = ORDER.get(name, "seq"), load(spark, data_root("sf0.001"), name)
+        edges = rows.approxQuantile(order, [part / parts for part in range(parts + 1)], 0.0)
+        for part in range(parts):
+            chosen = (F.col(order) > edges[part]) & (F.col(order) <= edges[part + 1]) if part else F.col(order) <= edges[1]
+            rows.where(chosen).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
     return root
 
 
@@ -47,16 +72,44 @@ def one_file_a_batch(monkeypatch):
     monkeypatch.setattr(live, "load_stream", load_stream)
 
 
-@pytest.mark.parametrize("job,name,order,sql", [
-    (live.order_pay_timeouts_stream, "order_events", "seq", orders.ORDER_PAY_TIMEOUTS_SQL),
-    (live.order_status_stream, "order_events", "seq", orders.ORDER_STATUS_SQL),
-    (live.sensor_silence_alerts, "readings", "seq", live.SENSOR_SILENCE_ALERTS_SQL),
-    (live.login_break_ins, "login_events", "seq", live.LOGIN_BREAK_INS_SQL),
-    (live.login_failures_by_ip, "login_events", "seq", live.LOGIN_FAILURES_BY_IP_SQL),
-], ids=lambda v: getattr(v, "__name__", ""))
-def test_batches_in_arrival_order(spark, one_file_a_batch, job, name, order, sql):
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_batches_in_arrival_order(spark, one_file_a_batch, job):
     """Rows come late across batches, and the job is restarted before the log is closed."""
-    assert diff(job(spark, in_parts(spark, name, order)), duck(data_root("sf0.001")), sql) is None
+    name, sql = JOBS[job]
+    root = in_parts(spark, *{name, ALSO.get(job, name)})
+    assert diff(job(spark, root), duck(data_root("sf0.001")), sql) is None
+
+
+@pytest.mark.parametrize("switches_first", [False, True])
+def test_routing_waits_for_the_control_stream(spark, switches_first):
+    """Messages that are read long before the switch in force are routed by it all the same."""
+    base = tempfile.mkdtemp(prefix="tidewater-routing-")
+    messages = spark.createDataFrame([(i, f"m{i}", i * 10) for i in range(10)], "msg_offset long, payload string, ms long")
+    switches = spark.createDataFrame([(25, 0, "1"), (55, 1, "2"), (55, 2, "x"), (1000, 3, "1")], "ms long, seq long, mode string")
+    for rows, name in ((messages, "messages"), (switches, "switches")):
+        rows.limit(0).write.parquet(f"{base}/{name}")
+    for rows, name in ((switches, "switches"), (messages, "messages"))[::1 if switches_first else -1]:
+        rows.write.mode("append").parquet(f"{base}/{name}")
+        streams = (spark.readStream.schema(df.schema).parquet(f"{base}/{n}") for df, n in ((messages, "messages"), (switches, "switches")))
+        jobs.run_available(start_routing(*streams, F.coalesce("mode", F.lit("none")), f"{base}/out", f"{base}/checkpoint"))
+    got = jobs.all_batches(spark, f"{base}/out/routed", "msg_offset long, payload string, route string").collect()
+    assert sorted((r.msg_offset, r.route) for r in got) == [(i, "none" if i < 3 else "1" if i < 6 else "x") for i in range(10)]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd", "parts"])
+def test_late_windows_fire_as_on_the_table(spark, request, data):
+    source = data_root("sf0.001" if data == "parts" else data)
+    root = source
+    if data == "parts":
+        request.getfixturevalue("one_file_a_batch")
+        root = in_parts(spark, "readings", parts=5)
+    assert spark_rows(live.sensor_window_late_capture_stream(spark, root)) == spark_rows(sensors.sensor_window_late_capture(spark, source))
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_rising_levels(spark, data):
+    root = data_root(data)
+    assert spark_rows(live.vc_rise_alerts_stream(spark, root)) == spark_rows(sensors.vc_rise_alerts(spark, root))
 
 
 @pytest.mark.parametrize("batches", [False, True])
@@ -67,7 +120,7 @@ def test_feed_totals(spark, request, batches):
     con.register("parsed", parsed)
     if batches:
         request.getfixturevalue("one_file_a_batch")
-        root = in_parts(spark, "sensor_feed", "msg_offset")
+        root = in_parts(spark, "sensor_feed")
     totals = live.feed_window_totals(spark, root)
     assert diff(totals, con, live.FEED_WINDOW_TOTALS_SQL) is None
     assert totals.agg(F.sum(F.col("n") + F.col("expired"))).first()[0] == len(parsed)

@@ -12,7 +12,7 @@ from compare import diff, duck
 from testdata import data_root
 from tidewater.plans import feed as feed_plans
 from tidewater.plans import sensors, text
-from tidewater.sources.tables import ORDER_EVENTS, READINGS, SENSOR_FEED
+from tidewater.sources.tables import READINGS, SENSOR_FEED
 from tidewater.streaming import jobs
 
 
@@ -86,20 +86,11 @@ def test_word_count_stream_equals_table(spark):
 
 
 def test_tumbling_stream_equals_table(spark):
+    """All windows, those still open when the input ends included."""
     root = data_root("sf0.01")
-    src = _split(spark, root, "readings", 4, "seq")
-    base = tempfile.mkdtemp(prefix="tidewater-tumble-", dir="/tmp")
-    out = os.path.join(base, "out")
-    jobs.run_available(jobs.tumbling_sums(spark, src, out, os.path.join(base, "ckpt"), delay="1 hour"))
+    out = jobs.run_to_end(spark, root, "readings", "ts_ms", 1000, lambda rows, out, checkpoint: jobs.tumbling_sums(spark, rows, out, checkpoint))
     streamed = spark.read.parquet(out).drop("batch_id")
-    # Append mode emits a window once the watermark (max event time - 1 h) passes its end;
-    # windows still open at the end of input stay in the state store.
-    max_ts = spark.read.parquet(os.path.join(root, "readings.parquet")).agg(F.max("ts_ms")).first()[0]
-    watermark = F.timestamp_millis(F.lit(max_ts - 3_600_000))
-    table = sensors.sensor_tumbling_sums(spark, root)
-    closed = table.where(F.col("window_end") <= watermark)
-    assert closed.count() > 0
-    assert sorted(map(tuple, streamed.select(*table.columns).collect())) == sorted(map(tuple, closed.collect()))
+    assert diff(streamed, duck(root), sensors.SENSOR_TUMBLING_SUMS_SQL) is None
 
 
 def test_feed_ingest_stream_equals_table(spark):
@@ -131,30 +122,6 @@ def test_readings_schema_is_declared():
     assert [f.name for f in READINGS.fields] == ["seq", "sensor_id", "ts_ms", "vc"]
 
 
-def test_running_levels_stream_equals_table(spark):
-    from tidewater.streaming import running as stream_running
-    root = data_root("sf0.01")
-    src = _split(spark, root, "readings", 4, "seq")
-    base = tempfile.mkdtemp(prefix="tidewater-running-", dir="/tmp")
-    out = os.path.join(base, "out")
-    jobs.run_available(stream_running.running_levels_job(spark, src, out, os.path.join(base, "ckpt")))
-    got = spark.read.parquet(out).drop("batch_id")
-    sums = sensors.running_vc_sum(spark, root)
-    avgs = sensors.running_vc_avg(spark, root)
-    table = sums.join(avgs, ["seq", "sensor_id"])
-    cmp = got.join(table, ["seq", "sensor_id"], "full_outer")
-    assert cmp.count() == got.count() == table.count()
-    bad = cmp.where(~got["vc_sum"].eqNullSafe(table["vc_sum"]) |
-                    (F.abs(F.coalesce(got["vc_avg"], F.lit(-1.0)) - F.coalesce(table["vc_avg"], F.lit(-1.0))) > 1e-9))
-    assert bad.count() == 0
-    numbers = sensors.arrival_numbers(spark, root).select("seq", F.col("n").alias("n_table"))
-    assert got.join(numbers, "seq").where(F.col("n") != F.col("n_table")).count() == 0
-    jumps = {r.seq for r in sensors.vc_jump_alerts(spark, root).collect()}
-    streamed = {r.seq for r in got.where(F.col("vc").isNotNull() &
-                                           (F.abs(F.col("vc") - F.coalesce("prev_vc", F.lit(0))) > 10)).collect()}
-    assert streamed == jumps
-
-
 def _stream_dirs(name):
     base = tempfile.mkdtemp(prefix=f"tidewater-{name}-", dir="/tmp")
     return os.path.join(base, "out"), os.path.join(base, "ckpt")
@@ -225,96 +192,6 @@ def test_rise_alerts_stream_equals_table(spark, data):
         assert len(got) > 0 or data == "odd"
 
 
-#: The watermark of the order jobs stays this far behind the newest event.
-ORDER_DELAY_S = 120
-
-
-@pytest.mark.parametrize("order", ["event_time", "seq"])
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_pay_timeouts_stream_equals_table(spark, data, order):
-    """In order of event time or of arrival, the files give the same rows."""
-    from tidewater.plans import orders
-    from tidewater.streaming import keyed
-    root = data_root(data)
-    src = _split(spark, root, "order_events", 5, order)
-    last = _max_of(spark, root, "order_events", "event_time")
-    base = tempfile.mkdtemp(prefix="tidewater-pay-", dir="/tmp")
-    matched, timeout = os.path.join(base, "matched"), os.path.join(base, "timeout")
-    jobs.run_available(keyed.pay_timeouts_job(spark, src, matched, timeout, os.path.join(base, "ckpt")))
-    cols = ["order_id", "create_seq", "create_time", "status", "pay_time"]
-    got_m = spark.read.parquet(matched)
-    got_t = spark.read.parquet(timeout)
-    assert {r.status for r in got_m.select("status").distinct().collect()} == {"matched"}
-    assert {r.status for r in got_t.select("status").distinct().collect()} == {"timeout"}
-    got = _rows_of(got_m, cols) | _rows_of(got_t, cols)
-    assert len(got) == got_m.count() + got_t.count()
-    want = _rows_of(orders.order_pay_timeouts(spark, root), cols)
-    assert got <= want
-    missing = want - got
-    # Only creations whose 15 minutes run past the last event can still be waiting.
-    assert all(created + orders.PAY_DEADLINE_S > last - ORDER_DELAY_S - 1
-               for _, _, created, _, _ in missing), sorted(missing)[:5]
-
-
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_order_status_stream_equals_table(spark, data):
-    from tidewater.plans import orders
-    from tidewater.streaming import keyed
-    root = data_root(data)
-    src = _split(spark, root, "order_events", 5, "event_time")
-    out, ckpt = _stream_dirs("status")
-    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
-    jobs.closing_row(spark, ORDER_EVENTS, "event_time", 1).write.mode("append").parquet(src)
-    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
-    cols = ["order_id", "status", "create_time", "pay_time"]
-    got_df = spark.read.parquet(out)
-    got = _rows_of(got_df, cols)
-    assert len(got) == got_df.count()
-    assert got == _rows_of(orders.order_status(spark, root), cols)
-
-
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_login_alerts_stream_equals_table(spark, data):
-    from tidewater.plans import orders
-    from tidewater.streaming import keyed
-    root = data_root(data)
-    src = _split(spark, root, "login_events", 5, "seq")
-    cols = ["user_id", "seq", "prev_seq", "event_time", "prev_time"]
-    for once, table_fn in [(False, orders.login_failure_alerts), (True, orders.login_failure_alerts_once)]:
-        out, ckpt = _stream_dirs("login")
-        jobs.run_available(keyed.login_alerts_job(spark, src, out, ckpt, once=once))
-        got_df = spark.read.parquet(out)
-        got = _rows_of(got_df, cols)
-        assert len(got) == got_df.count()
-        assert got == _rows_of(table_fn(spark, root), cols)
-        assert len(got) > 0 or data == "odd"
-
-
-def test_order_status_stream_survives_restart_midway(spark):
-    """Stopped after part of the log and restarted from its checkpoint, the stream keeps
-    its per-order state and armed timers: the result equals one uninterrupted run."""
-    from tidewater.plans import orders
-    from tidewater.streaming import keyed
-    root = data_root("sf0.01")
-    src_all = _split(spark, root, "order_events", 6, "event_time")
-    names = sorted(os.listdir(src_all))
-    src = tempfile.mkdtemp(prefix="tidewater-grow-", dir="/tmp")
-    for n in names[:3]:
-        os.link(os.path.join(src_all, n), os.path.join(src, n))
-    out, ckpt = _stream_dirs("status-restart")
-    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
-    for n in names[3:]:
-        os.link(os.path.join(src_all, n), os.path.join(src, n))
-    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
-    jobs.closing_row(spark, ORDER_EVENTS, "event_time", 1).write.mode("append").parquet(src)
-    jobs.run_available(keyed.order_status_job(spark, src, out, ckpt))
-    cols = ["order_id", "status", "create_time", "pay_time"]
-    got_df = spark.read.parquet(out)
-    got = _rows_of(got_df, cols)
-    assert len(got) == got_df.count()
-    assert got == _rows_of(orders.order_status(spark, root), cols)
-
-
 def test_rise_alerts_stream_survives_restart_midway(spark):
     """Armed deadlines are timers in the checkpointed state: a restart between batches
     fires them exactly as one uninterrupted run would."""
@@ -338,54 +215,3 @@ def test_rise_alerts_stream_survives_restart_midway(spark):
     assert got <= want
     last = _max_of(spark, root, "readings", "ts_ms", F.col("vc").isNotNull())
     assert all(fire >= last - 1 for _, _, fire in want - got)
-
-
-def test_pay_timeouts_stream_survives_restart_midway(spark):
-    """Pending creations and their timers are restored from the checkpoint; both outputs
-    (matched and timed out) come out as from one uninterrupted run."""
-    from tidewater.plans import orders
-    from tidewater.streaming import keyed
-    root = data_root("sf0.01")
-    src_all = _split(spark, root, "order_events", 6, "event_time")
-    names = sorted(os.listdir(src_all))
-    src = tempfile.mkdtemp(prefix="tidewater-grow-", dir="/tmp")
-    for n in names[:3]:
-        os.link(os.path.join(src_all, n), os.path.join(src, n))
-    base = tempfile.mkdtemp(prefix="tidewater-pay-restart-", dir="/tmp")
-    matched, timeout, ckpt = (os.path.join(base, d) for d in ("matched", "timeout", "ckpt"))
-    jobs.run_available(keyed.pay_timeouts_job(spark, src, matched, timeout, ckpt))
-    for n in names[3:]:
-        os.link(os.path.join(src_all, n), os.path.join(src, n))
-    jobs.run_available(keyed.pay_timeouts_job(spark, src, matched, timeout, ckpt))
-    cols = ["order_id", "create_seq", "create_time", "status", "pay_time"]
-    got_m, got_t = spark.read.parquet(matched), spark.read.parquet(timeout)
-    got = _rows_of(got_m, cols) | _rows_of(got_t, cols)
-    assert len(got) == got_m.count() + got_t.count()
-    want = _rows_of(orders.order_pay_timeouts(spark, root), cols)
-    assert got <= want
-    last = _max_of(spark, root, "order_events", "event_time")
-    assert all(created + orders.PAY_DEADLINE_S > last - ORDER_DELAY_S - 1
-               for _, _, created, _, _ in want - got)
-
-
-def test_login_alerts_once_stream_survives_restart_midway(spark):
-    """The previous attempt and the alerted-since-success flag are restored from the
-    checkpoint, so a restart neither repeats nor loses an alert."""
-    from tidewater.plans import orders
-    from tidewater.streaming import keyed
-    root = data_root("sf0.01")
-    src_all = _split(spark, root, "login_events", 6, "seq")
-    names = sorted(os.listdir(src_all))
-    src = tempfile.mkdtemp(prefix="tidewater-grow-", dir="/tmp")
-    for n in names[:3]:
-        os.link(os.path.join(src_all, n), os.path.join(src, n))
-    out, ckpt = _stream_dirs("login-restart")
-    jobs.run_available(keyed.login_alerts_job(spark, src, out, ckpt, once=True))
-    for n in names[3:]:
-        os.link(os.path.join(src_all, n), os.path.join(src, n))
-    jobs.run_available(keyed.login_alerts_job(spark, src, out, ckpt, once=True))
-    cols = ["user_id", "seq", "prev_seq", "event_time", "prev_time"]
-    got_df = spark.read.parquet(out)
-    got = _rows_of(got_df, cols)
-    assert len(got) == got_df.count()
-    assert got == _rows_of(orders.login_failure_alerts_once(spark, root), cols)

@@ -177,9 +177,8 @@ from f a join f b on a.user_id = b.user_id and a.run = b.run and b.rk > a.rk and
 """
 
 
-def _alert_candidates(spark: SparkSession, root: str) -> DataFrame:
+def _alert_candidates(ev: DataFrame) -> DataFrame:
     """Failures whose user's previous event in arrival order is a failure at most 2 s away."""
-    ev = _logins(spark, root)
     b = scan.with_bucket(ev, "seq", SEQ_BUCKET_WIDTH)
     prev = scan.prev_rows(b, ["user_id"], ["seq"], F.struct(F.col("seq").alias("s"), F.col("event_type").alias("k"),
                                                             F.col("event_time").alias("t")), 1, "__pv")
@@ -193,7 +192,12 @@ def _alert_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def login_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Each failure at most two seconds after the user's previous attempt, itself a failure."""
-    c = _alert_candidates(spark, root).where(F.col("__cand"))
+    return failure_alerts(_logins(spark, root))
+
+
+def failure_alerts(logins: DataFrame) -> DataFrame:
+    """The same for any table of login events."""
+    c = _alert_candidates(logins).where(F.col("__cand"))
     return c.select("user_id", "seq", "prev_seq", "event_time", "prev_time")
 
 
@@ -211,7 +215,12 @@ def login_failure_alerts_once(spark: SparkSession, root: str) -> DataFrame:
     A user's events are cut into segments at each success (running count of
     successes in arrival order); the first candidate of each segment alerts.
     """
-    c = _alert_candidates(spark, root)
+    return failure_alerts_once(_logins(spark, root))
+
+
+def failure_alerts_once(logins: DataFrame) -> DataFrame:
+    """The same for any table of login events."""
+    c = _alert_candidates(logins)
     seg = scan.running_totals(c.withColumn("__ok", F.when(F.col("event_type") == "success", 1)),
                               ["user_id"], ["seq"], "__ok", SEQ_BUCKET_WIDTH, sum_name="__s", count_name="__seg")
     first = (seg.where(F.col("__cand"))

@@ -12,9 +12,10 @@ failure or a restart, reads what the one before it left and writes the same file
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidewater.streaming.jobs import END_S, append_sink, start
@@ -85,7 +86,7 @@ def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFr
         # Results up to here are final.
         done_before, done = (None if t is None else t - delay - reach - 1 for t in (old, new))
         late = F.lit(False) if old is None else F.col(time) < old - delay
-        rows = rows.where(F.col(time) < end)
+        rows = rows.select(known["recent"].columns).where(F.col(time) < end)
         pool = known["recent"].unionByName(rows.where(~late))
         results = operator(pool).where(F.col(at) <= done)
         if done_before is not None:
@@ -94,3 +95,35 @@ def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFr
         return {"results": results, "late": rows.where(late)}, {"recent": pool.where(F.col(time) > done - before), "clock": clock}
 
     return start_carrying(stream, step, {"recent": schema, "clock": "newest long"}, out, checkpoint, by={"results": by} if by else None, trigger=trigger)
+
+
+def last_rows(keys: Sequence[str], least: int, step: int = 1, seq: str = "seq") -> Callable[[DataFrame], DataFrame]:
+    """Picks the last ``least`` rows of each key, and up to ``step`` - 1 more, so that what is left out is whole steps."""
+    def pick(rows: DataFrame) -> DataFrame:
+        latest_first = rows.withColumn("__i", F.row_number().over(W.partitionBy(*keys).orderBy(F.col(seq).desc())))
+        latest_first = latest_first.where(F.col("__i") < least + step)  # Spark cuts each key before the shuffle
+        if step > 1:
+            total = rows.groupBy(*keys).agg(F.count("*").alias("__n"))
+            latest_first = latest_first.join(total, [*keys]).where(F.col("__i") <= least + F.pmod(F.col("__n") - least, F.lit(step))).drop("__n")
+        return latest_first.drop("__i")
+    return pick
+
+
+def start_in_arrival_order(stream: DataFrame, operator: Callable[[DataFrame], DataFrame], schema: str, keep: Callable[[DataFrame], DataFrame],
+                           out: str, checkpoint: str, at: str = "seq", seq: str = "seq", trigger: dict | None = None):
+    """Start an operator on arrival order into ``results`` below ``out``.
+
+    ``operator`` turns a table with the columns ``schema`` into results; column ``at`` of each is the ``seq`` of
+    the row that it comes with. ``keep`` picks what later results need of the rows so far, or sums them
+    up in rows that stand for them. Batches follow each other in ``seq`` order.
+    """
+    def step(rows: DataFrame, known: Tables) -> tuple[Tables, Tables]:
+        old = latest(known["clock"])
+        pool = known["rows"].unionByName(rows.select(known["rows"].columns))
+        results = operator(pool)
+        if old is not None:
+            results = results.where(F.col(at) > old)
+        newest = pool.agg(F.max(seq).cast("long").alias("newest"))
+        return {"results": results}, {"rows": keep(pool), "clock": newest}
+
+    return start_carrying(stream, step, {"rows": schema, "clock": "newest long"}, out, checkpoint, trigger=trigger)

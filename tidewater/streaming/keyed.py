@@ -1,8 +1,7 @@
 """Keyed state machines on streams.
 
-Rising-level and silence alerts, order timeouts and status, break-ins and
-login-failure alerts. Most of them need a key's rows in event order, while a log
-arrives out of order. :class:`InOrder` therefore keeps rows in the key's state until
+Rising-level and silence alerts, and break-ins. They need a key's rows in event order,
+while a log arrives out of order. :class:`InOrder` therefore keeps rows in the key's state until
 the watermark passes them and takes them in order of (time, ``seq``), so files cut
 by arrival give the rows of the table form. ``delay`` is the allowance for late rows:
 rows further behind the newest one are dropped by Spark.
@@ -14,7 +13,6 @@ the future moves the watermark past everything still waiting.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,20 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidewater.plans.orders import LOGIN_GAP_S, PAY_DEADLINE_S, PAY_WAIT_S
-from tidewater.sources.tables import LOGIN_EVENTS, ORDER_EVENTS, READINGS
+from tidewater.plans.orders import LOGIN_GAP_S
+from tidewater.sources.tables import READINGS
 from tidewater.streaming.jobs import END_S, append_sink, file_stream, start
-from tidewater.streaming.running import ROCKSDB_PROVIDER
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: How far each log's rows can arrive behind newer ones.
-READING_DELAY, ORDER_DELAY, LOGIN_DELAY = "1 hour", "2 minutes", "1 minute"
+READING_DELAY, LOGIN_DELAY = "1 hour", "1 minute"
 
 RISE_SCHEMA = "sensor_id string, armed_seq long, fire_ts_ms long"
 SILENCE_SCHEMA = "sensor_id string, last_ts_ms long, alert_ts_ms long, back_ts_ms long"
-PAY_TIMEOUT_SCHEMA = "order_id long, create_seq long, create_time long, status string, pay_time long"
-ORDER_STATUS_SCHEMA = "order_id long, status string, create_time long, pay_time long"
 BREAK_IN_SCHEMA = "user_id long, success_seq long, success_time long, ip string, fails long, first_fail_time long"
-LOGIN_ALERT_SCHEMA = "user_id long, seq long, prev_seq long, event_time long, prev_time long"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -186,86 +181,6 @@ def silence_alerts(readings: DataFrame, wait: int = 5000, delay: str = READING_D
     return in_event_order(readings, "sensor_id", F.col("ts_ms"), SilenceAlerts(wait), delay)
 
 
-class PayTimeouts(InOrder):
-    """Each creation is matched by a pay that is the very next event less than ``deadline``
-    seconds later, or times out when the next event is that late or never comes. A
-    creation directly followed by another event in time gives no row."""
-
-    columns, memory, schema = ("event_type string",), "created long, seq long", PAY_TIMEOUT_SCHEMA
-
-    def __init__(self, deadline: int) -> None:
-        self.deadline = deadline * 1000
-
-    def take(self, key, known, row, out):
-        time, seq, kind = row
-        if known and kind == "pay":
-            out.append((key, known[1], known[0] // 1000, "matched", time // 1000))
-        return (time, seq) if kind == "create" else None
-
-    def reach(self, key, known, now, out):
-        if known and known[0] + self.deadline <= now:
-            out.append((key, known[1], known[0] // 1000, "timeout", None))
-            return None
-        return known
-
-    def due(self, known):
-        return known and known[0] + self.deadline
-
-
-def pay_timeouts(events: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
-    """Matched and timed-out order creations of an order-event stream."""
-    return in_event_order(events, "order_id", F.col("event_time") * 1000, PayTimeouts(PAY_DEADLINE_S), delay)
-
-
-class OrderStatus(InOrder):
-    """Paid, paid late, unpaid or paid without creation, from the first creation and the
-    first pay. One that is alone after ``wait`` seconds gets its own row, and so does the
-    other if it comes later still. Settled orders stay in the state, so that repeated
-    events change nothing."""
-
-    columns, memory, schema = ("event_type string",), "created long, paid long, settled boolean", ORDER_STATUS_SCHEMA
-
-    def __init__(self, deadline: int, wait: int) -> None:
-        self.deadline = deadline * 1000
-        self.wait = wait * 1000
-
-    @staticmethod
-    def alone(key, created: int | None, paid: int | None) -> tuple:
-        return (key, "pay_without_create", None, paid // 1000) if created is None else (key, "unpaid", created // 1000, None)
-
-    def take(self, key, known, row, out):
-        time, _, kind = row
-        created, paid, settled = known or (None, None, False)
-        if kind == "create" and created is None:
-            new = (time, paid)
-        elif kind == "pay" and paid is None:
-            new = (created, time)
-        else:
-            return known
-        if None in new:
-            return *new, False
-        if settled:  # the first of the two was given up as alone
-            out.append(self.alone(key, *((time, None) if kind == "create" else (None, time))))
-        else:
-            status = "paid" if abs(new[1] - new[0]) <= self.deadline else "paid_late"
-            out.append((key, status, new[0] // 1000, new[1] // 1000))
-        return *new, True
-
-    def reach(self, key, known, now, out):
-        if (due := self.due(known)) is not None and due < now:
-            out.append(self.alone(key, known[0], known[1]))
-            return known[0], known[1], True
-        return known
-
-    def due(self, known):
-        return None if known is None or known[2] else (known[1] if known[0] is None else known[0]) + self.wait
-
-
-def order_status(events: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
-    """Order status rows of an order-event stream, each emitted once it is final."""
-    return in_event_order(events, "order_id", F.col("event_time") * 1000, OrderStatus(PAY_DEADLINE_S, PAY_WAIT_S), delay)
-
-
 class BreakIns(InOrder):
     """A success right after a run of failures, two successive ones of which are less than
     ``gap`` seconds apart."""
@@ -293,76 +208,9 @@ def break_ins(events: DataFrame, delay: str = LOGIN_DELAY) -> DataFrame:
     return in_event_order(events, "user_id", F.col("event_time") * 1000, BreakIns(LOGIN_GAP_S), delay)
 
 
-class LoginAlerts(StatefulProcessor):
-    """Per user, in arrival order: a failure at most ``gap`` seconds (either way) from the
-    previous attempt, itself a failure, alerts. With ``once``, only the first such
-    failure alerts until the next success. State: the previous attempt and whether
-    the user has been alerted since their last success."""
-
-    def __init__(self, gap: int, once: bool) -> None:
-        self.gap = gap
-        self.once = once
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("last", "seq long, kind string, time long, alerted boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        prev_seq, prev_kind, prev_time, alerted = (self.state.get() if self.state.exists()
-                                                   else (None, None, None, False))
-        out = []
-        for r in pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").itertuples(index=False):
-            s, t = int(r.seq), int(r.event_time)
-            hit = (r.event_type == "fail" and prev_kind == "fail" and abs(t - prev_time) <= self.gap)
-            if hit and not (self.once and alerted):
-                out.append((key[0], s, prev_seq, t, prev_time))
-                alerted = True
-            if r.event_type == "success":
-                alerted = False
-            prev_seq, prev_kind, prev_time = s, r.event_type, t
-        self.state.update((prev_seq, prev_kind, prev_time, alerted))
-        yield _frame(out, LOGIN_ALERT_SCHEMA)
-
-    def close(self) -> None:
-        pass
-
-
-def login_alerts(events: DataFrame, once: bool = False) -> DataFrame:
-    """Login-failure alerts of a login-event stream, in arrival order (``seq``)."""
-    _use_rocksdb(events.sparkSession)
-    return (events.select("seq", "user_id", "event_type", "event_time").groupBy("user_id")
-            .transformWithStateInPandas(LoginAlerts(LOGIN_GAP_S, once), LOGIN_ALERT_SCHEMA, "Append", "None"))
-
-
 def rise_alerts_job(spark: SparkSession, source: str, out: str, checkpoint: str, restart: bool = False,
                     files_per_trigger: int = 1, delay: str = READING_DELAY):
     """Stream the readings folder ``source`` into rising-level alerts: the deadline is
     ``ts + 4999`` ms, or ``ts + 5000`` ms when a non-rise restarts it."""
     readings = file_stream(spark, source, READINGS, files_per_trigger)
     return start(rise_alerts(readings, 5000 if restart else 4999, restart, delay), append_sink(out), checkpoint)
-
-
-def pay_timeouts_job(spark: SparkSession, source: str, matched_out: str, timeout_out: str, checkpoint: str,
-                     files_per_trigger: int = 1, delay: str = ORDER_DELAY):
-    """Stream order events into matched creations and, as a separate output, timed-out ones.
-    Each batch writes both outputs under its batch id, so a replayed batch overwrites."""
-    events = file_stream(spark, source, ORDER_EVENTS, files_per_trigger)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        from tidewater.plans.orders import write_order_pay_timeouts
-        write_order_pay_timeouts(df, os.path.join(matched_out, f"batch_id={batch_id}"),
-                                 os.path.join(timeout_out, f"batch_id={batch_id}"))
-    return start(pay_timeouts(events, delay), write, checkpoint)
-
-
-def order_status_job(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1,
-                     delay: str = ORDER_DELAY):
-    """Stream order events into final order-status rows."""
-    events = file_stream(spark, source, ORDER_EVENTS, files_per_trigger)
-    return start(order_status(events, delay), append_sink(out), checkpoint)
-
-
-def login_alerts_job(spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = False,
-                     files_per_trigger: int = 1):
-    """Stream login events (files in arrival order) into failure alerts."""
-    events = file_stream(spark, source, LOGIN_EVENTS, files_per_trigger)
-    return start(login_alerts(events, once), append_sink(out), checkpoint)

@@ -2,7 +2,7 @@
 
 A window gives its totals when the watermark passes its end, and again for every row that is
 late but not too late. Rows that come when their window has expired go to an output of their
-own. On a table, :func:`tidewater.operators.lateness.window_firings` gives the same.
+own. The totals of each window that a batch changes are given as well. On a table, :func:`tidewater.operators.lateness.window_firings` gives the same.
 """
 
 from __future__ import annotations
@@ -54,12 +54,13 @@ def window_step(key: str, ts: str, value: str, seq: str, size: int, delay: int,
             key, "w_start", F.coalesce("last.n", "n").alias("n"), F.when(F.col("last").isNull(), F.col("vc_sum")).otherwise(F.col("last.vc_sum")).alias("vc_sum"),
             (given + F.coalesce("times", F.lit(0))).cast("int").alias("firing"))
         clock = rows.agg(F.max(ts).alias("newest"))
-        return {"firings": firings, "expired": judged.where("expired").select(key, seq, ts, F.col("v").alias(value), "w_start")}, {"open": still, "clock": clock}
+        totals = windows.where("last is not null").select(key, "w_start", "last.n", "last.vc_sum")
+        return {"firings": firings, "totals": totals, "expired": judged.where("expired").select(key, seq, ts, F.col("v").alias(value), "w_start")}, {"open": still, "clock": clock}
     return step
 
 
 def start_late_windows(rows: DataFrame, out: str, checkpoint: str, key: str = "sensor_id", ts: str = "ts_ms", value: str = "vc", seq: str = "seq",
                        size: int = 5000, delay: int = 3000, late: int = 2000, trigger: dict | None = None):
-    """Start ``rows`` into ``firings`` and ``expired`` below ``out``. Batches follow each other in ``seq`` order."""
+    """Start ``rows`` into ``firings``, ``totals`` and ``expired`` below ``out``. Batches follow each other in ``seq`` order."""
     memory = {"open": OPEN.format(key=key), "clock": "newest long"}
     return start_carrying(rows, window_step(key, ts, value, seq, size, delay, late), memory, out, checkpoint, trigger=trigger)
