@@ -19,7 +19,7 @@ from tidewater.session import ensure_utc, scratch_path
 from tidewater.sources import feed
 from tidewater.sources.tables import load_stream
 from tidewater.streaming import keyed
-from tidewater.streaming.carried import Tables, last_rows, start_carrying, start_in_arrival_order, start_within_reach
+from tidewater.streaming.carried import Hold, Tables, last_rows, start_carrying, start_in_arrival_order, start_within_reach
 from tidewater.streaming.jobs import END_S, all_batches, append_sink, run_all_to_end, run_available, run_to_end, start
 from tidewater.streaming.late_windows import FIRINGS, OPEN, start_late_windows, window_step
 from tidewater.streaming.order_status import STATUS, start_order_status
@@ -417,7 +417,7 @@ def start_reconciliation(orders: DataFrame, receipts: DataFrame, out: str, check
 
     A match is written again, unchanged, when one of its rows is delivered again.
     """
-    def step(rows: DataFrame, known: Tables) -> tuple[Tables, Tables]:
+    def step(rows: DataFrame, known: Tables, hold: Hold) -> tuple[Tables, Tables]:
         rows = rows.withColumn("key", F.coalesce(F.concat(F.lit("="), "tx_id"), "alone"))
         waiting = (known["waiting"].join(rows, "key", "left_anti")
                    .unionByName(rows.where((F.col("status") != "matched") & ~F.col("alone").eqNullSafe("end")).drop("alone")))
@@ -512,9 +512,9 @@ def feed_totals_job(messages: DataFrame, out: str, checkpoint: str, trigger: dic
     """
     windows_of = window_step("sensor_id", "ts_ms", "vc", "msg_offset", TOTALS_MS, DISORDER_MS, LATENESS_MS)
 
-    def step(rows: DataFrame, known: Tables) -> tuple[Tables, Tables]:
+    def step(rows: DataFrame, known: Tables, hold: Hold) -> tuple[Tables, Tables]:
         sorted_out = feed.classify(rows)
-        found, keep = windows_of(feed.parsed_readings(sorted_out), known)
+        found, keep = windows_of(hold(feed.parsed_readings(sorted_out)), known, hold)
         return {"totals": found["totals"], "expired": found["expired"], "quarantine": feed.quarantined(sorted_out)}, keep
     return start_carrying(messages, step, {"open": OPEN.format(key="sensor_id"), "clock": "newest long"}, out, checkpoint, trigger=trigger)
 

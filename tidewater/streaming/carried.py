@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from tidewater.streaming.jobs import END_S, append_sink, start
 
 Tables = dict[str, DataFrame]
+#: Keeps a table that several others are made of at hand until the batch is done.
+Hold = Callable[[DataFrame], DataFrame]
 #: From a batch and the tables remembered, to the tables to write and the tables to remember.
-Step = Callable[[DataFrame, Tables], tuple[Tables, Tables]]
+Step = Callable[[DataFrame, Tables, Hold], tuple[Tables, Tables]]
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -47,13 +49,19 @@ def start_carrying(stream: DataFrame, step: Step, memory: dict[str, str], out: s
         spark = rows.sparkSession
         known = {name: spark.read.schema(schema).parquet(folder(name, batch_id - 1)) if batch_id else spark.createDataFrame([], schema)
                  for name, schema in memory.items()}
-        rows = rows.persist()
-        results, keep = step(rows, known)
+        held: list[DataFrame] = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            return held[-1]
+
+        results, keep = step(hold(rows), known, hold)
         for name, df in results.items():
             append_sink(f"{out}/{name}", (by or {}).get(name))(df, batch_id)
         for name, df in keep.items():
             df.select(spark.createDataFrame([], memory[name]).columns).write.mode("overwrite").parquet(folder(name, batch_id))
-        rows.unpersist()
+        for df in held:
+            df.unpersist()
         written.add(batch_id)
         if batch_id - 2 in written:  # no batch can need it any more
             written.remove(batch_id - 2)
@@ -80,7 +88,7 @@ def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFr
     """
     end = END_S * per_second
 
-    def step(rows: DataFrame, known: Tables) -> tuple[Tables, Tables]:
+    def step(rows: DataFrame, known: Tables, hold: Hold) -> tuple[Tables, Tables]:
         old = latest(known["clock"])
         new = max((t for t in (old, rows.agg(F.max(time)).first()[0]) if t is not None), default=0)
         # Results up to here are final.
@@ -117,7 +125,7 @@ def start_in_arrival_order(stream: DataFrame, operator: Callable[[DataFrame], Da
     the row that it comes with. ``keep`` picks what later results need of the rows so far, or sums them
     up in rows that stand for them. Batches follow each other in ``seq`` order.
     """
-    def step(rows: DataFrame, known: Tables) -> tuple[Tables, Tables]:
+    def step(rows: DataFrame, known: Tables, hold: Hold) -> tuple[Tables, Tables]:
         old = latest(known["clock"])
         pool = known["rows"].unionByName(rows.select(known["rows"].columns))
         results = operator(pool)

@@ -12,7 +12,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidewater.operators import lateness, scan
-from tidewater.streaming.carried import Tables, latest, start_carrying
+from tidewater.streaming.carried import Hold, Tables, latest, start_carrying
 from tidewater.streaming.jobs import END_S
 
 #: Windows that can still change: totals so far, and how often each was given.
@@ -22,13 +22,13 @@ FIRINGS = "{key} string, window_start timestamp, window_end timestamp, firing in
 
 def window_step(key: str, ts: str, value: str, seq: str, size: int, delay: int, late: int):
     """The step for rows with these columns; windows of ``size`` ms under a watermark ``delay`` ms behind, with ``late`` ms of grace."""
-    def step(rows: DataFrame, known: Tables) -> tuple[Tables, Tables]:
+    def step(rows: DataFrame, known: Tables, hold: Hold) -> tuple[Tables, Tables]:
         old = latest(known["clock"])
         rows = rows.select(key, seq, ts, F.col(value).cast("long").alias("v"))
         if old is not None:  # the newest row so far, as if it came just before the batch
             first = rows.sparkSession.range(1).select(F.lit(-1).cast("long").alias(seq), F.lit(old).cast("long").alias(ts))
             rows = rows.unionByName(first, allowMissingColumns=True)
-        judged = lateness.classify_late(rows, ts, size, delay, late, seq).where((F.col(seq) >= 0) & (F.col(ts) < END_S * 1000))
+        judged = hold(lateness.classify_late(rows, ts, size, delay, late, seq).where((F.col(seq) >= 0) & (F.col(ts) < END_S * 1000)))
         new = rows.agg(F.max(ts)).first()[0]
         watermark = F.lit(None if new is None else new - delay - 1).cast("long")
 
@@ -40,7 +40,7 @@ def window_step(key: str, ts: str, value: str, seq: str, size: int, delay: int,
         state = F.struct(seq, "n", "vc_sum")
         touched = accepted.groupBy(key, "w_start").agg(
             F.max(F.when(~F.col("passed"), state)).alias("waiting"), F.max(state).alias("last"), F.count_if("passed").alias("times"))
-        windows = (known["open"].join(touched, [key, "w_start"], "full")
+        windows = hold(known["open"].join(touched, [key, "w_start"], "full")
                    .withColumn("waiting", F.coalesce("waiting", F.when(F.col("firing") == 0, F.struct(F.lit(-1).cast("long").alias(seq), "n", "vc_sum"))))
                    # What came before the window's end passed; it is a row of another window that passes it.
                    .withColumn("alone", F.col("waiting").isNotNull() & (F.coalesce("firing", F.lit(0)) == 0) & (watermark >= F.col("w_start") + size - 1)))

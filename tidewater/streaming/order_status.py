@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.plans.orders import PAY_DEADLINE_S, PAY_WAIT_S
-from tidewater.streaming.carried import Tables, latest, start_carrying
+from tidewater.streaming.carried import Hold, Tables, latest, start_carrying
 
 WAITING = "order_id long, created long, paid long"
 STATUS = "order_id long, status string, create_time long, pay_time long"
@@ -29,7 +29,7 @@ def start_order_status(events: DataFrame, out: str, checkpoint: str, delay: int
 
     orders = events.groupBy("order_id").agg(first("create").alias("created"), first("pay").alias("paid"), F.max("event_time").alias("newest"))
 
-    def step(changed: DataFrame, known: Tables) -> tuple[Tables, Tables]:
+    def step(changed: DataFrame, known: Tables, hold: Hold) -> tuple[Tables, Tables]:
         old = latest(known["clock"])
         new = max(t for t in (old, changed.agg(F.max("newest")).first()[0]) if t is not None)
         both = (known["waiting"].join(changed, "order_id", "left_anti").unionByName(changed.drop("newest"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins
-from tidewater.streaming.carried import Tables, start_carrying
+from tidewater.streaming.carried import Hold, Tables, start_carrying
 from tidewater.streaming.jobs import END_S
 
 
@@ -26,7 +26,7 @@ def start_routing(messages: DataFrame, switches: DataFrame, route: Column, out:
     both = (messages.select(F.lit(True).alias("message"), "msg_offset", "payload", "ms")
             .unionByName(switches.select(F.lit(False).alias("message"), "ms", "seq", "mode"), allowMissingColumns=True))
 
-    def step(rows: DataFrame, known: Tables) -> tuple[Tables, Tables]:
+    def step(rows: DataFrame, known: Tables, hold: Hold) -> tuple[Tables, Tables]:
         control = known["switches"].unionByName(rows.where("not message").select("ms", "seq", "mode"))
         newest = control.agg(F.max("ms")).first()[0]
         # Switches up to here are all known.
