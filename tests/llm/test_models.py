@@ -122,6 +122,23 @@ def test_passages_are_found_whose_parts_came_first_elsewhere(spark):
     assert [(r.doc_id, r.other_doc_id, r.first_word, r.last_word) for r in got] == [(11, 10, 60, 149)]
 
 
+def test_changed_passages_are_found_whose_parts_came_first_elsewhere(spark):
+    passage = prose(71, 95).split()[:90]
+    changed = passage[:44] + ["changed"] + passage[45:]
+    parts = [passage[:49], passage[44:], passage, changed]
+    rows = [(i, " ".join(prose(180 + i, 60).split() + part)) for i, part in zip((1, 2, 10, 11), parts)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.first_word, r.last_word) for r in got if (r.doc_id, r.other_doc_id) == (11, 10)} == {(60, 149)}
+
+
+def test_passages_with_changes_near_their_ends(spark):
+    passage = prose(72, 60).split()
+    changed = [f"new{i}" if i in (4, 50, 55) else w for i, w in enumerate(passage)]
+    rows = [(i, " ".join([*prose(190 + i, 70).split(), *part, *prose(195 + i, 70).split()])) for i, part in enumerate((passage, changed))]
+    (row,) = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (row.first_word, row.last_word, row.similarity) == (70, 129, 0.95)
+
+
 def test_a_word_repeated_over_and_over_is_a_passage(spark):
     rows = [(i, prose(60 + i, 70) + " same" * n) for i, n in enumerate((20, 80, 120, 90))]
     got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
