@@ -18,6 +18,8 @@ from tidewater.llm.shared import row_remainder, table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 5
+#: Groups of input tasks whose samples are ranked apart first.
+GROUPS = 64
 
 
 class LanguageModel(NamedTuple):
@@ -46,8 +48,11 @@ def fit(docs: DataFrame, sample: int = 1000, vocabulary: int = 10_000) -> Langua
     the model's size does not depend on the corpus.
     """
     known = docs.where("lang is not null")
-    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("r", rank).where(F.col("r") <= sample).select("doc_id", "lang")
+    chosen = known.select("doc_id", "lang", F.pmod(F.spark_partition_id(), F.lit(GROUPS)).alias("group"))
+    for keys in (["lang", "group"], ["lang"]):  # so that no task ranks what all others send of a common language
+        rank = F.row_number().over(W.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("r", rank).where(F.col("r") <= sample).drop("r")
+    chosen = chosen.select("doc_id", "lang")
     texts = known.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"]).select("text", "lang")
     counted = texts.mapInPandas(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     top = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "word"))
