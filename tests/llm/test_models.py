@@ -131,6 +131,16 @@ def test_changed_passages_are_found_whose_parts_came_first_elsewhere(spark):
     assert {(r.first_word, r.last_word) for r in got if (r.doc_id, r.other_doc_id) == (11, 10)} == {(60, 149)}
 
 
+def test_changed_passages_are_found_whose_parts_are_common(spark):
+    passage = prose(73, 90).split()
+    changed = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(passage)]
+    parts = [passage[12 * i:12 * i + 44] for i in range(5)]  # other documents have every part both first and last
+    texts = {i: part for i, part in enumerate(parts)} | {10: passage} | {20 + i: part for i, part in enumerate(parts)} | {5_000_050: changed}
+    rows = [(i, " ".join(prose(300 + i % 100, 60).split() + part)) for i, part in texts.items()]
+    (row,) = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (row.doc_id, row.other_doc_id, row.first_word, row.last_word) == (5_000_050, 10, 60, 149)
+
+
 def test_passages_with_changes_near_their_ends(spark):
     passage = prose(72, 60).split()
     changed = [f"new{i}" if i in (4, 50, 55) else w for i, w in enumerate(passage)]
