@@ -109,3 +109,22 @@ def top_two_pandas(value: str, dense_ties: bool) -> Callable[[pd.DataFrame], pd.
                 out.insert(0, k, pdf[k].iloc[0] if len(pdf) else None)
         return out
     return fn
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Sorted batches of a task, cut anew so that rows with equal ``keys`` stay together."""
+    held: list[pd.DataFrame] = []
+    for b in batches:
+        if not len(b):
+            continue
+        # The last group may go on in the next batch.
+        change = (b[keys] != b[keys].shift(-1)).any(axis=1).to_numpy()[:-1].nonzero()[0]
+        if held and not held[-1][keys].iloc[-1].equals(b[keys].iloc[0]):
+            yield pd.concat(held, ignore_index=True)
+            held = []
+        if len(change):
+            yield pd.concat([*held, b.iloc[:change[-1] + 1]], ignore_index=True)
+            held = []
+        held.append(b.iloc[change[-1] + 1:] if len(change) else b)
+    if held:
+        yield pd.concat(held, ignore_index=True)

@@ -6,13 +6,16 @@ spread over many tasks. Rows without a value are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.udfs import whole_groups
 from tidewater.operators import running, scan
-from tidewater.operators.scan import BUCKET, SEQ_BUCKET_WIDTH, TIME_BUCKET_WIDTH_MS
+from tidewater.operators.scan import BUCKET, SEQ_BUCKET_WIDTH, TIME_BUCKET_WIDTH_MS, TIME_BUCKET_WIDTH_S
 
 
 def record_alerts(df: DataFrame, keys: Sequence[str], value: str, n: int = 3, seq: str = "seq", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
@@ -50,25 +53,83 @@ def surges(df: DataFrame, key: str, ts: str, value: str, rise: int = 10, span: i
     Both, and all that belongs to the surge, lie less than ``span`` apart. It ends with the first
     row that is back at the value before the rise. Returns the key, start_seq, start_ts,
     base, peak, rows (from the start on, before the end), back_seq and back_ts.
+
+    Every stretch of time also gets the rows up to ``span`` before and after it, so rows move
+    once, however many surges they belong to.
+    """
+    width = scan.resolve(width)
+    rows = df.where(F.col(value).isNotNull() & F.col(key).isNotNull()).select(key, F.col(ts).alias("t"), F.col(seq).alias("s"), F.col(value).alias("v"))
+    rows = rows.withColumn(BUCKET, F.explode(F.sequence(F.floor((F.col("t") - span) / width), F.floor((F.col("t") + span) / width))))
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    schema = (f"{key} {kinds[key]}, start_seq {kinds['s']}, start_ts {kinds['t']}, base {kinds['v']}, peak {kinds['v']}, rows long, "
+              f"back_seq {kinds['s']}, back_ts {kinds['t']}")
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in whole_groups(batches, [key, BUCKET]):
+            yield _surges(b, key, rise, span, width)
+    return rows.repartition(key, BUCKET).sortWithinPartitions(key, BUCKET, "t", "s").mapInPandas(find, schema)
+
+
+def _surges(rows: pd.DataFrame, key: str, rise: int, span: int, width: int) -> pd.DataFrame:
+    """The surges that begin in the stretches of ``rows``, which are sorted."""
+    t, s, v, bucket = (rows[c].to_numpy() for c in ("t", "s", "v", BUCKET))
+    same = np.concatenate(([False], (rows[key] == rows[key].shift()).to_numpy()[1:] & (bucket[1:] == bucket[:-1])))
+    # Times on one scale, on which the groups lie more than a span apart.
+    clock = t - bucket * width + span + (np.cumsum(~same) - 1) * (width + 4 * span)
+    at = np.flatnonzero(same & (t // width == bucket))
+    at = at[(v[at].astype("int64") > v[at - 1].astype("int64") + rise) & (t[at] - t[at - 1] < span)]
+    base, end = v[at - 1], np.searchsorted(clock, clock[at] + span)
+    # Lowest and highest of the 1, 2, 4, ... rows from each row on.
+    low, high = [v], [v]
+    while 2 << len(low) - 1 <= (end - at).max(initial=1):
+        half = 1 << len(low) - 1
+        low.append(np.minimum(low[-1][:-half], low[-1][half:]))
+        high.append(np.maximum(high[-1][:-half], high[-1][half:]))
+    stop = at.copy()
+    for i in reversed(range(len(low))):
+        fits = stop + (1 << i) <= end
+        stop += np.where(fits & (low[i][np.where(fits, stop, 0)] > base), 1 << i, 0)
+    size = np.log2(stop - at).astype(int)
+    peak = np.zeros(len(at), v.dtype)
+    for i, best in enumerate(high):
+        k = size == i
+        peak[k] = np.maximum(best[at[k]], best[stop[k] - (1 << i)])
+    back = np.minimum(stop, len(t) - 1)
+    return pd.DataFrame({key: rows[key].to_numpy()[at], "start_seq": s[at], "start_ts": t[at], "base": base, "peak": peak, "rows": stop - at,
+                         "back_seq": pd.Series(s[back], dtype="Int64").where(stop < end), "back_ts": pd.Series(t[back], dtype="Int64").where(stop < end)})
+
+
+def silences(df: DataFrame, key: str, ts: str, wait: int, seq: str = "seq", width: int | str = TIME_BUCKET_WIDTH_MS) -> DataFrame:
+    """What there is to tell of keys without a row for ``wait``: that one is silent, and later that it is back.
+
+    Returns the key, the time of its last row, the time ``at`` of the news and, if it is back, ``back``.
+    """
+    rows = scan.next_rows(scan.with_bucket(df.select(key, ts, seq), ts, width), [key], [ts, seq], F.col(ts), 1, "__next")
+    following, silent = F.get("__next", F.lit(0)), F.col(ts) + wait
+    news = F.array(F.struct(silent.alias("at"), F.lit(None).cast("long").alias("back")), F.struct(following.alias("at"), following.alias("back")))
+    return (rows.where(following.isNull() | (following > silent)).select(key, F.col(ts).alias("last"), F.explode(news).alias("n"))
+            .select(key, "last", "n.at", "n.back").where("at is not null"))
+
+
+def failure_runs(logins: DataFrame, gap: int, width: int | str = TIME_BUCKET_WIDTH_S) -> DataFrame:
+    """Each user's runs of failed logins, with the success that ended them, if any.
+
+    ``logins`` has user_id, seq, ip, event_type and event_time in seconds; a row may stand for several
+    failures, with their number ``fails``, the time ``first`` of the first, and whether they were a ``burst``: two successive
+    ones less than ``gap`` seconds apart. The runs have the same, the ``last`` failure and the ``success``.
     """
-    rows = scan.with_bucket(df.where(F.col(value).isNotNull()).select(key, F.col(ts).alias("t"), F.col(seq).alias("s"), F.col(value).alias("v")), "t", width)
-    before = scan.prev_match(rows, [key], ["t", "s"], F.lit(True), F.struct("t", "v"), "__before")
-    starts = before.where((F.col("v") > F.col("__before.v") + rise) & (F.col("t") - F.col("__before.t") < span))
-    # Rows less than a span later are in the start's own stretch of time or in the next one.
-    stretch = F.expr(f"t div {span}")
-    ahead = starts.select(key, F.col("t").alias("start_ts"), F.col("s").alias("start_seq"), F.col("__before.v").alias("base"),
-                          F.explode(F.array(stretch, stretch + 1)).alias("__stretch"))
-    later = rows.select(key, "t", "s", "v", stretch.alias("__stretch"))
-    order = F.struct("t", "s")
-    found = (ahead.join(later, [key, "__stretch"])
-             .where((order >= F.struct(F.col("start_ts").alias("t"), F.col("start_seq").alias("s"))) & (F.col("t") - F.col("start_ts") < span))
-             .groupBy(key, "start_seq", "start_ts", "base").agg(F.sort_array(F.collect_list(F.struct("t", "s", "v"))).alias("__rows")))
-    back = F.get(F.filter("__rows", lambda r: r["v"] <= F.col("base")), F.lit(0))
-    found = found.withColumn("__back", back)
-    inside = F.filter("__rows", lambda r: F.col("__back").isNull() | (r < F.col("__back")))
-    return found.withColumn("__rows", inside).select(
-        key, "start_seq", "start_ts", "base", F.array_max(F.transform("__rows", lambda r: r["v"])).alias("peak"), F.size("__rows").cast("long").alias("rows"),
-        F.col("__back.s").alias("back_seq"), F.col("__back.t").alias("back_ts"))
+    order, success, fail = F.struct("event_time", "seq", "event_type", "ip"), F.col("event_type") == "success", F.col("event_type") == "fail"
+    rows = scan.with_bucket(logins.where(success | fail), "event_time", width).withColumn("__row", order)
+    rows = scan.carry_prefix(rows, ["user_id"], [("__runs", F.count_if(success), "sum"), ("__earlier", F.max("__row"), "last")])
+    w = scan.window(["user_id"], BUCKET).orderBy("event_time", "seq")
+    before = F.coalesce(F.lag("__row").over(w), "__earlier")
+    rows = (rows.withColumn("__run", F.coalesce("__runs", F.lit(0)) + F.count_if(success).over(w.rowsBetween(scan._U, 0)) - success.cast("int"))
+            .withColumn("__before", before))
+    close = (F.col("__before.event_type") == "fail") & (F.col("first") - F.col("__before.event_time") < gap)
+    return rows.groupBy("user_id", "__run").agg(
+        F.sum(F.when(fail, F.col("fails"))).alias("fails"), F.min(F.when(fail, F.col("first"))).alias("first"),
+        F.coalesce(F.bool_or(F.when(fail, F.col("burst") | F.coalesce(close, F.lit(False)))), F.lit(False)).alias("burst"),
+        F.max(F.when(fail, F.col("__row"))).alias("last"), F.max(F.when(success, F.col("__row"))).alias("success")).drop("__run")
 
 
 def without_repeats(df: DataFrame, mark: str, time: str, seq: str, span: int, width: int) -> DataFrame:
