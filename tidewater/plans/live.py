@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidewater.operators import alerts, running, sequences, windows
+from tidewater.operators import alerts, running, sequences, timers, windows
 from tidewater.plans import orders, patterns
 from tidewater.plans.sensors import DEFAULT_ROUTE, ROUTES
 from tidewater.session import ensure_utc, scratch_path
@@ -30,7 +30,9 @@ VISIT_SCHEMA = "user_id long, visit_start timestamp, visit_end timestamp, views
 #: Fixed windows of the feed's totals, and how late its readings may be, in ms.
 TOTALS_MS, DISORDER_MS, LATENESS_MS = 5000, 3000, 2000
 #: How far each log's rows can arrive behind newer ones.
-ORDER_DELAY_S, READING_DELAY_MS, SWITCH_DELAY_MS = 120, 3_600_000, 0
+ORDER_DELAY_S, LOGIN_DELAY_S, READING_DELAY_MS, SWITCH_DELAY_MS = 120, 60, 3_600_000, 0
+#: How long a sensor may send nothing.
+SILENCE_MS = 5000
 RECEIPT_DELAY = "20 minutes"
 PAIR = ("key string, tx_id string, pay struct<seq: long, order_id: long, event_time: long>, "
         "receipt struct<seq: long, pay_channel: string, event_time: long>, status string")
@@ -102,7 +104,23 @@ where back_ts_ms is null or back_ts_ms > ts_ms + 5000
 
 def login_break_ins(spark: SparkSession, root: str) -> DataFrame:
     """Successful logins that directly follow a burst of failures: guessed passwords."""
-    return _closed(spark, root, "login_events", "event_time", 1, keyed.break_ins, keyed.BREAK_IN_SCHEMA)
+    ensure_utc(spark)
+    out = run_to_end(spark, root, "login_events", "event_time", 1, start_break_ins)
+    return all_batches(spark, f"{out}/results", keyed.BREAK_IN_SCHEMA).drop("batch_id")
+
+
+def start_break_ins(logins: DataFrame, out: str, checkpoint: str, gap_s: int = orders.LOGIN_GAP_S, delay_s: int = LOGIN_DELAY_S, trigger: dict | None = None):
+    """Start logins, at most ``delay_s`` late, into break-ins in ``results`` below ``out``."""
+    def found(rows: DataFrame) -> DataFrame:
+        return alerts.failure_runs(rows, gap_s).where("burst and success is not null").select(
+            "user_id", F.col("success.seq").alias("success_seq"), F.col("success.event_time").alias("success_time"), "success.ip", "fails",
+            F.col("first").alias("first_fail_time"))
+
+    def open_runs(rows: DataFrame) -> DataFrame:
+        return alerts.failure_runs(rows, gap_s).where("success is null").select("user_id", "last.seq", "last.ip", "last.event_type", "last.event_time", "fails", "first", "burst")
+    each = logins.withColumns({"fails": F.lit(1).cast("long"), "first": F.col("event_time"), "burst": F.lit(False)})
+    return start_within_reach(each, found, "seq long, user_id long, ip string, event_type string, event_time long, fails long, first long, burst boolean",
+                              "event_time", "success_time", 0, delay_s, out, checkpoint, per_second=1, trigger=trigger, keep=open_runs)
 
 
 LOGIN_BREAK_INS_SQL = """

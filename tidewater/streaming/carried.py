@@ -76,7 +76,8 @@ def latest(clock: DataFrame) -> int | None:
 
 
 def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFrame], schema: str, time: str, at: str, reach: int, delay: int,
-                       out: str, checkpoint: str, before: int = 0, per_second: int = 1000, by: str | None = None, trigger: dict | None = None):
+                       out: str, checkpoint: str, before: int = 0, per_second: int = 1000, by: str | None = None, trigger: dict | None = None,
+                       keep: Callable[[DataFrame], DataFrame] | None = None):
     """Start an operator on event time whose results depend on a bounded stretch of it.
 
     ``operator`` turns a table with the columns ``schema`` into results. Each has a time in
@@ -84,7 +85,8 @@ def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFr
     It is given once, in ``results``, when no such row can come any more: rows are at most
     ``delay`` behind the newest row of an earlier batch, and those that are later still go to
     ``late`` unused. All are numbers in units of the column ``time``, ``per_second`` to a second.
-    Between batches, only rows that can still matter are kept.
+    Between batches, only rows that can still matter are kept. Where results depend on all that came before,
+    ``keep`` sums up older rows in rows that stand for them.
     """
     end = END_S * per_second
 
@@ -100,7 +102,10 @@ def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFr
         if done_before is not None:
             results = results.where(F.col(at) > done_before)
         clock = rows.sparkSession.range(1).select(F.lit(new).cast("long").alias("newest"))
-        return {"results": results, "late": rows.where(late)}, {"recent": pool.where(F.col(time) > done - before), "clock": clock}
+        recent = pool.where(F.col(time) > done - before)
+        if keep:
+            recent = recent.unionByName(keep(pool.where(F.col(time) <= done - before)))
+        return {"results": results, "late": rows.where(late)}, {"recent": recent, "clock": clock}
 
     return start_carrying(stream, step, {"recent": schema, "clock": "newest long"}, out, checkpoint, by={"results": by} if by else None, trigger=trigger)
 
