@@ -90,8 +90,19 @@ def vc_rise_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Sensors that sent nothing for five seconds, and when each came back."""
-    alerts = _closed(spark, root, "readings", "ts_ms", 1000, keyed.silence_alerts, keyed.SILENCE_SCHEMA)
-    return alerts.groupBy("sensor_id", "last_ts_ms", "alert_ts_ms").agg(F.max("back_ts_ms").alias("back_ts_ms"))
+    ensure_utc(spark)
+    out = run_to_end(spark, root, "readings", "ts_ms", 1000, start_silence_alerts)
+    news = all_batches(spark, f"{out}/results", "sensor_id string, last long, back long")
+    return (news.groupBy("sensor_id", F.col("last").alias("last_ts_ms"), (F.col("last") + SILENCE_MS).alias("alert_ts_ms"))
+            .agg(F.max("back").alias("back_ts_ms")))
+
+
+def start_silence_alerts(readings: DataFrame, out: str, checkpoint: str, wait_ms: int = SILENCE_MS, delay_ms: int = READING_DELAY_MS, trigger: dict | None = None):
+    """Start readings, at most ``delay_ms`` late, into ``results`` below ``out``: a row when a sensor falls silent and one when it is back."""
+    def last(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sensor_id").agg(F.max(F.struct("ts_ms", "seq")).alias("r")).select("r.seq", "sensor_id", "r.ts_ms")
+    return start_within_reach(readings, lambda rows: alerts.silences(rows, "sensor_id", "ts_ms", wait_ms), "seq long, sensor_id string, ts_ms long",
+                              "ts_ms", "at", 0, delay_ms, out, checkpoint, trigger=trigger, keep=last)
 
 
 SENSOR_SILENCE_ALERTS_SQL = """
