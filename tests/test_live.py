@@ -106,10 +106,14 @@ def test_late_windows_fire_as_on_the_table(spark, request, data):
     assert spark_rows(live.sensor_window_late_capture_stream(spark, root)) == spark_rows(sensors.sensor_window_late_capture(spark, source))
 
 
-@pytest.mark.parametrize("data", ["sf0.001", "odd"])
-def test_rising_levels(spark, data):
-    root = data_root(data)
-    assert spark_rows(live.vc_rise_alerts_stream(spark, root)) == spark_rows(sensors.vc_rise_alerts(spark, root))
+@pytest.mark.parametrize("data", ["sf0.001", "odd", "parts"])
+def test_rising_levels(spark, request, data):
+    source = data_root("sf0.001" if data == "parts" else data)
+    root = source
+    if data == "parts":
+        request.getfixturevalue("one_file_a_batch")
+        root = in_parts(spark, "readings", parts=8)
+    assert spark_rows(live.vc_rise_alerts_stream(spark, root)) == spark_rows(sensors.vc_rise_alerts(spark, source))
 
 
 @pytest.mark.parametrize("batches", [False, True])
