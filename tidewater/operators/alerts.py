@@ -6,17 +6,24 @@ spread over many tasks. Rows without a value are skipped.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions import udfs
 from tidewater.functions.udfs import whole_groups
 from tidewater.operators import running, scan
 from tidewater.operators.scan import BUCKET, SEQ_BUCKET_WIDTH, TIME_BUCKET_WIDTH_MS, TIME_BUCKET_WIDTH_S
 
+# Sent to Python workers by value, so that executors need not import this package.
+for module in (sys.modules[__name__], udfs):
+    cloudpickle.register_pickle_by_value(module)
+
 
 def record_alerts(df: DataFrame, keys: Sequence[str], value: str, n: int = 3, seq: str = "seq", width: int | str = SEQ_BUCKET_WIDTH) -> DataFrame:
     """Rows higher than the ``n``-th highest of all the key's earlier rows, equal values counted apart.
