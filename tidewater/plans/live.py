@@ -166,7 +166,7 @@ from e join f using (user_id, run) where event_type = 'success' and burst
 """
 
 
-def in_arrival_order(spark: SparkSession, root: str, name: str, operator, schema: str, keep, result: str, at: str = "seq") -> DataFrame:
+def _in_arrival_order(spark: SparkSession, root: str, name: str, operator, schema: str, keep, result: str, at: str = "seq") -> DataFrame:
     """All results of an operator on arrival order for the table ``name``, read as a stream."""
     out = _drained(spark, f"{name}-in-order", lambda out, checkpoint: start_in_arrival_order(
         load_stream(spark, root, name), operator, schema, keep, out, checkpoint, at))
@@ -175,12 +175,12 @@ def in_arrival_order(spark: SparkSession, root: str, name: str, operator, schema
 
 def login_failure_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Failures at most two seconds after the user's previous attempt, itself a failure."""
-    return in_arrival_order(spark, root, "login_events", orders.failure_alerts, LOGIN, last_rows(["user_id"], 1), LOGIN_ALERT)
+    return _in_arrival_order(spark, root, "login_events", orders.failure_alerts, LOGIN, last_rows(["user_id"], 1), LOGIN_ALERT)
 
 
 def login_failure_alerts_once_stream(spark: SparkSession, root: str) -> DataFrame:
     """The same, but once per user until the next successful login."""
-    return in_arrival_order(spark, root, "login_events", orders.failure_alerts_once, LOGIN, alert_in_force, LOGIN_ALERT)
+    return _in_arrival_order(spark, root, "login_events", orders.failure_alerts_once, LOGIN, alert_in_force, LOGIN_ALERT)
 
 
 def alert_in_force(logins: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def alert_in_force(logins: DataFrame) -> DataFrame:
 
 def vc_jump_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Live readings that differ from their sensor's previous level by more than 10 cm."""
-    return in_arrival_order(
+    return _in_arrival_order(
         spark, root, "readings", lambda rows: running.jump_alerts(rows, ["sensor_id"], "vc", 10, False).select("seq", "sensor_id", "vc", "prev_vc"),
         READING, lambda rows: last_rows(["sensor_id"], 1)(rows.where("vc is not null")), "seq long, sensor_id string, vc int, prev_vc int")
 
@@ -206,31 +206,31 @@ def totals_so_far(rows: DataFrame) -> DataFrame:
 
 def running_vc_sum_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's level total after every reading, as it arrives."""
-    return in_arrival_order(spark, root, "readings", lambda rows: running.running_sum(rows, ["sensor_id"], "vc").select("seq", "sensor_id", "vc_sum"),
+    return _in_arrival_order(spark, root, "readings", lambda rows: running.running_sum(rows, ["sensor_id"], "vc").select("seq", "sensor_id", "vc_sum"),
                             "seq long, sensor_id string, ts_ms long, vc long", totals_so_far, "seq long, sensor_id string, vc_sum long")
 
 
 def vc_sum_changelog_stream(spark: SparkSession, root: str) -> DataFrame:
     """Changes of each sensor's level total on the live readings: the old total taken back, the new one given."""
-    return in_arrival_order(spark, root, "readings", lambda rows: running.sum_changelog(rows, ["sensor_id"], "vc"),
+    return _in_arrival_order(spark, root, "readings", lambda rows: running.sum_changelog(rows, ["sensor_id"], "vc"),
                             "seq long, sensor_id string, ts_ms long, vc long", totals_so_far, "sensor_id string, seq long, is_add boolean, vc_sum long")
 
 
 def vc_sum_per_3_readings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Level totals of every three readings of a sensor, as soon as the third is there."""
-    return in_arrival_order(spark, root, "readings", lambda rows: windows.count_tumbling(rows, ["sensor_id"], "vc", 3), READING,
+    return _in_arrival_order(spark, root, "readings", lambda rows: windows.count_tumbling(rows, ["sensor_id"], "vc", 3), READING,
                             last_rows(["sensor_id"], 0, 3), "sensor_id string, first_seq long, last_seq long, vc_sum long", "last_seq")
 
 
 def vc_sum_count_sliding_stream(spark: SparkSession, root: str) -> DataFrame:
     """At every second reading of a sensor, the level total of the last up to three."""
-    return in_arrival_order(spark, root, "readings", lambda rows: windows.count_sliding(rows, ["sensor_id"], "vc", 3, 2, False), READING,
+    return _in_arrival_order(spark, root, "readings", lambda rows: windows.count_sliding(rows, ["sensor_id"], "vc", 3, 2, False), READING,
                             last_rows(["sensor_id"], 2, 2), "sensor_id string, first_seq long, last_seq long, n long, vc_sum long", "last_seq")
 
 
 def running_three_highest_vc_stream(spark: SparkSession, root: str) -> DataFrame:
     """After each live reading, the three highest levels that its sensor has shown so far."""
-    return in_arrival_order(spark, root, "readings", lambda rows: running.running_top_n(rows, ["sensor_id"], "vc", 3), READING,
+    return _in_arrival_order(spark, root, "readings", lambda rows: running.running_top_n(rows, ["sensor_id"], "vc", 3), READING,
                             three_highest, "seq long, sensor_id string, top3 array<int>")
 
 
@@ -242,7 +242,7 @@ def three_highest(rows: DataFrame) -> DataFrame:
 
 def record_level_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Readings higher than the third highest of all their sensor's earlier ones."""
-    return in_arrival_order(
+    return _in_arrival_order(
         spark, root, "readings", lambda rows: alerts.record_alerts(rows, ["sensor_id"], "vc").select("seq", "sensor_id", "ts_ms", "vc", "place", "pushed_out"),
         READING, three_highest, "seq long, sensor_id string, ts_ms long, vc int, place int, pushed_out int")
 
@@ -257,7 +257,7 @@ from e where vc > earlier[3]
 
 def vc_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Readings more than three standard deviations from the mean of their sensor's 20 before."""
-    return in_arrival_order(
+    return _in_arrival_order(
         spark, root, "readings", lambda rows: alerts.outliers(rows, ["sensor_id"], "vc").select(
             "seq", "sensor_id", "ts_ms", "vc", F.col("mean").alias("mean_vc"), F.col("stddev").alias("stddev_vc")),
         READING, lambda rows: last_rows(["sensor_id"], 20)(rows.where("vc is not null")),
@@ -276,7 +276,7 @@ def accounts_per_address(spark: SparkSession, root: str) -> DataFrame:
     """How many accounts each address holds, whenever that changes. An account belongs to the address of its last login."""
     def successes(rows: DataFrame) -> DataFrame:
         return rows.where((F.col("event_type") == "success") & F.col("ip").isNotNull())
-    return in_arrival_order(
+    return _in_arrival_order(
         spark, root, "login_events", lambda rows: alerts.membership_changes(successes(rows), "user_id", "ip").withColumnsRenamed(
             {"old": "old_accounts", "new": "new_accounts"}), "seq long, user_id long, ip string, event_type string",
         lambda rows: last_rows(["user_id"], 1)(successes(rows)), "seq long, ip string, old_accounts long, new_accounts long")
