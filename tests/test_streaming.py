@@ -107,6 +107,23 @@ def test_feed_ingest_stream_equals_table(spark):
         os.path.join(root, "sensor_feed.parquet")).count()
 
 
+def test_feed_ingest_parses_each_message_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    classify = jobs.feed.classify
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(jobs.feed, "classify", lambda df: classify(df.mapInArrow(counted, df.schema)))
+    src = _split(spark, data_root("sf0.001"), "sensor_feed", 2, "msg_offset")
+    base = tempfile.mkdtemp(prefix="tidewater-feed-", dir="/tmp")
+    good, bad, ckpt = (os.path.join(base, n) for n in ("good", "bad", "ckpt"))
+    jobs.run_available(jobs.feed_ingest(spark, src, good, bad, ckpt))
+    assert read.value == spark.read.parquet(good).count() + spark.read.parquet(bad).count() > 0
+
+
 def test_topic_relay_stream_equals_table(spark):
     root = data_root("sf0.01")
     src = _split(spark, root, "sensor_feed", 3, "msg_offset")

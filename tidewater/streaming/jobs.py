@@ -141,9 +141,10 @@ def feed_ingest(spark: SparkSession, source: str | DataFrame, good_out: str, bad
     stream = file_stream(spark, source, SENSOR_FEED, files_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        classified = feed.classify(df)
+        classified = feed.classify(df).persist()  # both tables come from one parse
         feed.parsed_readings(classified).write.mode("overwrite").parquet(_batch_dir(good_out, batch_id))
         feed.quarantined(classified).write.mode("overwrite").parquet(_batch_dir(bad_out, batch_id))
+        classified.unpersist()
 
     return start(stream, write, checkpoint, trigger=trigger)
 
