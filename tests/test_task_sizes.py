@@ -9,6 +9,7 @@ from tidewater.plans import sensors
 
 QUERIES = [
     sensors.vc_sum_count_sliding,
+    sensors.vc_sum_count_sliding_full,
 ]
 
 
