@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import sensors
+from tidewater.plans import patterns, sensors
 
 QUERIES = [
     sensors.vc_sum_count_sliding,
     sensors.vc_sum_count_sliding_full,
+    patterns.match_greedy,
 ]
 
 
