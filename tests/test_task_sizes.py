@@ -11,6 +11,7 @@ QUERIES = [
     sensors.vc_sum_count_sliding,
     sensors.vc_sum_count_sliding_full,
     patterns.match_greedy,
+    patterns.match_optional,
 ]
 
 
