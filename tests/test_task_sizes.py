@@ -12,6 +12,7 @@ QUERIES = [
     sensors.vc_sum_count_sliding_full,
     patterns.match_greedy,
     patterns.match_optional,
+    patterns.match_next,
 ]
 
 
