@@ -13,6 +13,7 @@ QUERIES = [
     patterns.match_greedy,
     patterns.match_optional,
     patterns.match_next,
+    patterns.match_within,
 ]
 
 
