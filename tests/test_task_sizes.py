@@ -14,6 +14,7 @@ QUERIES = [
     patterns.match_optional,
     patterns.match_next,
     patterns.match_within,
+    sensors.vc_sum_last3_rows,
 ]
 
 
