@@ -15,6 +15,7 @@ QUERIES = [
     patterns.match_next,
     patterns.match_within,
     sensors.vc_sum_last3_rows,
+    patterns.match_not_next,
 ]
 
 
