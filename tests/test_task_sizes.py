@@ -16,6 +16,7 @@ QUERIES = [
     patterns.match_within,
     sensors.vc_sum_last3_rows,
     patterns.match_not_next,
+    patterns.match_group,
 ]
 
 
