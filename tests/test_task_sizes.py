@@ -17,6 +17,7 @@ QUERIES = [
     sensors.vc_sum_last3_rows,
     patterns.match_not_next,
     patterns.match_group,
+    patterns.match_consecutive,
 ]
 
 
