@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import patterns, sensors
+from tidewater.plans import live, patterns, sensors
 
 QUERIES = [
     sensors.vc_sum_count_sliding,
@@ -41,3 +41,10 @@ def test_no_task_gets_most_of_the_rows(spark, root, query):
     rows = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows) >= 500
     assert max(rows) <= sum(rows) / 2
+
+
+def test_no_task_writes_most_of_a_live_pattern(spark, root):
+    out = live.match_within_stream(spark, root)
+    rows = [r["count"] for r in out.groupBy(F.input_file_name()).count().collect()]  # a file for each task
+    assert sum(rows) >= 500
+    assert max(rows) <= sum(rows) / 2
