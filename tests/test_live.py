@@ -128,3 +128,36 @@ def test_feed_totals(spark, request, batches):
     totals = live.feed_window_totals(spark, root)
     assert diff(totals, con, live.FEED_WINDOW_TOTALS_SQL) is None
     assert totals.agg(F.sum(F.col("n") + F.col("expired"))).first()[0] == len(parsed)
+
+
+def test_visits_end_as_soon_as_nothing_can_join_them(spark):
+    """Late clicks join visits of earlier batches, and only visits still open are remembered."""
+    base, day = tempfile.mkdtemp(prefix="tidewater-visits-"), 86_400
+    schema = "user_id long, behavior string, ts long"
+    batches = [
+        [(1, "pv", 0), (1, "pv", 0), (1, "buy", 1800), (1, "pv", 3601), (None, "cart", 10), (None, None, 20), (2, "pv", None), (3, "pv", day - 3600), (3, "fav", day)],
+        [(3, "other", day - 1800), (1, "pv", 5), (4, "pv", 3 * day)],  # the second is too late
+        [],
+    ]
+    finished = [{(1, 0, 1800, 2, 0, 0, 1), (1, 3601, 3601, 1, 0, 0, 0), (None, 10, 20, 0, 1, 0, 0)}, {(3, day - 3600, day, 1, 0, 1, 0)}, set()]
+    spark.createDataFrame([], schema).write.parquet(f"{base}/clicks")
+    seen = set()
+    for clicks, new in zip(batches, finished, strict=True):
+        spark.createDataFrame(clicks, schema).write.mode("append").parquet(f"{base}/clicks")
+        jobs.run_available(live.start_visits(spark.readStream.schema(schema).parquet(f"{base}/clicks"), f"{base}/out", f"{base}/checkpoint"))
+        rows = jobs.all_batches(spark, f"{base}/out/results", live.VISIT_SCHEMA).withColumns({t: F.unix_seconds(t) for t in ("visit_start", "visit_end")})
+        got = [tuple(r) for r in rows.drop("batch_id").collect()]
+        assert len(got) == len(set(got)) and set(got) - seen == new
+        seen |= new
+    remembered = jobs.all_batches(spark, f"{base}/out/remembered/open", live.OPEN_VISIT)
+    assert {r.user_id for r in remembered.where(F.col("batch_id") == remembered.agg(F.max("batch_id")).first()[0]).collect()} == {4}
+
+
+def test_visits_in_batches(spark, one_file_a_batch, monkeypatch):
+    """Clicks that come in several files, in any order within the allowance, give the table's visits."""
+    root, clicks = tempfile.mkdtemp(prefix="tidewater-parts-"), load(spark, data_root("sf0.001"), "user_behavior")
+    span = clicks.agg(F.max("ts") - F.min("ts")).first()[0]
+    monkeypatch.setattr(live.start_visits, "__defaults__", (live.VISIT_GAP_S, span, None))
+    for part in range(3):
+        clicks.where(F.pmod(F.hash("user_id", "ts"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{root}/user_behavior.parquet")
+    assert diff(live.shop_visits(spark, root), duck(data_root("sf0.001")), live.SHOP_VISITS_SQL) is None

@@ -19,7 +19,7 @@ from tidewater.session import ensure_utc, scratch_path
 from tidewater.sources import feed
 from tidewater.sources.tables import load_stream
 from tidewater.streaming import keyed
-from tidewater.streaming.carried import Hold, Tables, last_rows, start_carrying, start_in_arrival_order, start_within_reach
+from tidewater.streaming.carried import Hold, Tables, last_rows, latest, start_carrying, start_in_arrival_order, start_within_reach
 from tidewater.streaming.jobs import END_S, all_batches, append_sink, run_all_to_end, run_available, run_to_end, start
 from tidewater.streaming.late_windows import FIRINGS, OPEN, start_late_windows, window_step
 from tidewater.streaming.order_status import STATUS, start_order_status
@@ -27,10 +27,12 @@ from tidewater.streaming.routing import start_routing
 
 VISIT_GAP_S = 1800
 VISIT_SCHEMA = "user_id long, visit_start timestamp, visit_end timestamp, views long, carts long, favs long, buys long"
+OPEN_VISIT = "user_id long, first long, last long, views long, carts long, favs long, buys long"
+VISIT_KINDS = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
 #: Fixed windows of the feed's totals, and how late its readings may be, in ms.
 TOTALS_MS, DISORDER_MS, LATENESS_MS = 5000, 3000, 2000
 #: How far each log's rows can arrive behind newer ones.
-ORDER_DELAY_S, LOGIN_DELAY_S, READING_DELAY_MS, SWITCH_DELAY_MS = 120, 60, 3_600_000, 0
+ORDER_DELAY_S, LOGIN_DELAY_S, CLICK_DELAY_S, READING_DELAY_MS, SWITCH_DELAY_MS = 120, 60, 25_200, 3_600_000, 0
 #: How long a sensor may send nothing.
 SILENCE_MS = 5000
 RECEIPT_DELAY = "20 minutes"
@@ -42,12 +44,10 @@ LOGIN_ALERT = "user_id long, seq long, prev_seq long, event_time long, prev_time
 MESSAGE = "msg_offset long, topic string, msg_key string, payload string, arrived_at timestamp"
 
 
-def _closed(spark: SparkSession, root: str, name: str, time: str, per_second: int, operator, schema: str) -> DataFrame:
-    """All rows that ``operator`` gives for the table ``name``, read as a stream and closed."""
+def _closed(spark: SparkSession, root: str, name: str, time: str, per_second: int, job, schema: str) -> DataFrame:
+    """All ``results`` that ``job`` gives for the table ``name``, read as a stream and closed."""
     ensure_utc(spark)
-    out = run_to_end(spark, root, name, time, per_second,
-                     lambda events, out, checkpoint: start(operator(events), append_sink(out), checkpoint))
-    return all_batches(spark, out, schema).drop("batch_id")
+    return all_batches(spark, run_to_end(spark, root, name, time, per_second, job) + "/results", schema).drop("batch_id")
 
 
 def _drained(spark: SparkSession, name: str, job) -> str:
@@ -377,21 +377,43 @@ def sensor_window_late_capture_stream(spark: SparkSession, root: str) -> DataFra
     return all_batches(spark, f"{out}/firings", FIRINGS.format(key="sensor_id")).drop("batch_id")
 
 
-def visits(clicks: DataFrame, gap_s: int = VISIT_GAP_S, delay: str = "7 hours") -> DataFrame:
-    """Visits of a click stream: runs of a user's events at most ``gap_s`` apart."""
-    rows = (clicks.select("user_id", "behavior", F.timestamp_seconds("ts").alias("event_ts")).withWatermark("event_ts", delay)
-            .where(F.col("event_ts") < F.timestamp_seconds(F.lit(END_S))))
-    # Times are whole seconds; the half keeps an event exactly gap_s later inside.
-    visit = F.session_window("event_ts", f"{gap_s * 1000 + 500} milliseconds").alias("visit")
-    kinds = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
-    return (rows.groupBy("user_id", visit)
-            .agg(F.min("event_ts").alias("visit_start"), F.max("event_ts").alias("visit_end"),
-                 *(F.count(F.when(F.col("behavior") == kind, 1)).alias(name) for name, kind in kinds.items())).drop("visit"))
+def visits(rows: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
+    """Visits: runs of a user's rows at most ``gap_s`` apart.
+
+    A row is an event or a visit itself, with the times ``first`` and ``last`` in seconds and its numbers of events.
+    """
+    in_order = W.partitionBy("user_id").orderBy("first")
+    idle = F.col("first") - F.max("last").over(in_order.rowsBetween(W.unboundedPreceding, -1))
+    return (rows.withColumn("new", F.coalesce((idle > gap_s).cast("int"), F.lit(1)))
+            .withColumn("visit", F.sum("new").over(in_order.rowsBetween(W.unboundedPreceding, 0)))
+            .groupBy("user_id", "visit")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), *(F.sum(name).alias(name) for name in VISIT_KINDS)).drop("visit"))
+
+
+def start_visits(clicks: DataFrame, out: str, checkpoint: str, gap_s: int = VISIT_GAP_S, delay_s: int = CLICK_DELAY_S, trigger: dict | None = None):
+    """Start clicks, at most ``delay_s`` late, into visits in ``results`` below ``out``.
+
+    A visit is given when no click can join it any more. Until then it is remembered as one row.
+    """
+    def step(rows: DataFrame, known: Tables, hold: Hold) -> tuple[Tables, Tables]:
+        old = latest(known["clock"])
+        new = max((t for t in (old, rows.agg(F.max("ts")).first()[0]) if t is not None), default=0)
+        # A click is of use as long as a visit of its own would be open.
+        in_time = F.lit(True) if old is None else F.col("ts") >= old - delay_s - gap_s
+        events = rows.where((F.col("ts") < END_S) & in_time).select(
+            "user_id", F.col("ts").alias("first"), F.col("ts").alias("last"),
+            *(F.col("behavior").eqNullSafe(kind).cast("long").alias(name) for name, kind in VISIT_KINDS.items()))
+        found = hold(visits(known["open"].unionByName(events), gap_s))
+        over = F.col("last") < new - delay_s - gap_s
+        results = found.where(over).select("user_id", F.timestamp_seconds("first").alias("visit_start"), F.timestamp_seconds("last").alias("visit_end"), *VISIT_KINDS)
+        clock = rows.sparkSession.range(1).select(F.lit(new).cast("long").alias("newest"))
+        return {"results": results}, {"open": found.where(~over), "clock": clock}
+    return start_carrying(clicks.select("user_id", "behavior", "ts"), step, {"open": OPEN_VISIT, "clock": "newest long"}, out, checkpoint, trigger=trigger)
 
 
 def shop_visits(spark: SparkSession, root: str) -> DataFrame:
     """Visits per shop user and what each led to."""
-    return _closed(spark, root, "user_behavior", "ts", 1, visits, VISIT_SCHEMA)
+    return _closed(spark, root, "user_behavior", "ts", 1, start_visits, VISIT_SCHEMA)
 
 
 SHOP_VISITS_SQL = """
