@@ -116,6 +116,25 @@ def test_rising_levels(spark, request, data):
     assert spark_rows(live.vc_rise_alerts_stream(spark, root)) == spark_rows(sensors.vc_rise_alerts(spark, source))
 
 
+def test_rising_levels_are_worked_out_once_a_batch(spark, monkeypatch):
+    """One stream gives the alerts and passes the readings on, also those without a level or sensor and repeated ones."""
+    base, worked_out = tempfile.mkdtemp(prefix="tidewater-rises-"), []
+    real = live.timers.rise_alerts
+    monkeypatch.setattr(live.timers, "rise_alerts", lambda *a, **b: worked_out.append(1) or real(*a, **b))
+    batches = [[(1, "a", 0, 5), (2, "a", 3000, 6), (2, "a", 3000, 6), (3, "b", 3000, None), (4, None, 4000, 1), (5, "a", 20_000, 7)],
+               [(6, "a", 9000, 9), (7, "a", 26_000, 8), (8, "b", 60_000, 1), (9, "c", None, 1)]]
+    spark.createDataFrame([], live.READING).write.parquet(f"{base}/readings")
+    for rows in batches:
+        spark.createDataFrame(rows, live.READING).write.mode("append").parquet(f"{base}/readings")
+        jobs.run_available(live.start_rise_alerts(spark.readStream.schema(live.READING).parquet(f"{base}/readings"), f"{base}/out", f"{base}/checkpoint", delay_ms=15_000))
+    assert len(worked_out) == len(batches)
+    alerts = jobs.all_batches(spark, f"{base}/out/results", "sensor_id string, armed_seq long, fire_ts_ms long").drop("batch_id")
+    on_table = real(spark.createDataFrame(sum(batches, []), live.READING).where("ts_ms is not null"), ["sensor_id"], "ts_ms", "seq", "vc", 4999, restart=False)
+    assert spark_rows(alerts) == spark_rows(on_table.where(F.col("fire_ts_ms") < 60_000 - 15_000)) and alerts.count() == 3
+    passed_on = jobs.all_batches(spark, f"{base}/out/readings", live.READING).drop("batch_id").collect()
+    assert sorted(map(str, map(tuple, passed_on))) == sorted(str(r) for rows in batches for r in rows if r[2] is not None)
+
+
 @pytest.mark.parametrize("batches", [False, True])
 def test_feed_totals(spark, request, batches):
     root = data_root("sf0.001")

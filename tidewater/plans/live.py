vc_rise_alerts_stream: one stream, and alerts worked out once a batch

Symptom: vc_rise_alerts_stream read the readings twice and worked out the same alerts twice in every batch.
Evidence: One stream passed the readings on and a second one raised the alerts. In each batch the alerts were worked out for the output and again for the timers to remember, so the four heaviest stages were two pairs of the same work.
Fix: One stream now writes the alerts to "results" and the readings to "readings". Alerts that are final depend on no newer reading, so the older readings' alerts serve both the output and the timers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1053 -> 793 s, shuffle 1.96 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.50 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4499 -> 2460 s, shuffle 11.70 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 13.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 997 -> 776 s, shuffle 1.97 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.51 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -81,29 +81,26 @@ def order_status_stream(spark: SparkSession, root: str) -> DataFrame:
 def vc_rise_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for levels that keep rising for five seconds, on the live readings, which are passed on."""
     ensure_utc(spark)
-
-    def job(readings: DataFrame, out: str, checkpoint: str):
-        run_available(start(readings.where(F.col("ts_ms") < END_S * 1000), append_sink(f"{out}/readings"), f"{checkpoint}/readings"))
-        return start_rise_alerts(readings, f"{out}/alerts", f"{checkpoint}/alerts")
-    return all_batches(spark, run_to_end(spark, root, "readings", "ts_ms", 1000, job) + "/alerts/results", keyed.RISE_SCHEMA).drop("batch_id")
+    out = run_to_end(spark, root, "readings", "ts_ms", 1000, start_rise_alerts)
+    return all_batches(spark, f"{out}/results", keyed.RISE_SCHEMA).drop("batch_id")
 
 
 def start_rise_alerts(readings: DataFrame, out: str, checkpoint: str, duration: int = 4999, delay_ms: int = READING_DELAY_MS, trigger: dict | None = None):
-    """Start readings, at most ``delay_ms`` late, into rising-level alerts in ``results`` below ``out``."""
+    """Start readings, at most ``delay_ms`` late, into rising-level alerts in ``results`` below ``out``; ``readings`` gets the readings themselves."""
     def rises(rows: DataFrame) -> DataFrame:
         return timers.rise_alerts(rows, ["sensor_id"], "ts_ms", "seq", "vc", duration, restart=False)
 
-    def in_force(rows: DataFrame) -> DataFrame:
+    def in_force(rows: DataFrame, found: DataFrame) -> DataFrame:
         """Each sensor's last reading and one before it, which leave its timer as all of ``rows`` do."""
         last = rows.where("vc is not null").groupBy("sensor_id").agg(F.max(F.struct("ts_ms", "seq", "vc")).alias("r"))
-        timer = rises(rows).groupBy("sensor_id").agg(F.max(F.struct("fire_ts_ms", "armed_seq")).alias("a"))
+        timer = found.groupBy("sensor_id").agg(F.max(F.struct("fire_ts_ms", "armed_seq")).alias("a"))
         armed = F.col("a.fire_ts_ms") >= F.col("r.ts_ms")
         row = F.col("r")
         lower = F.struct((F.col("a.fire_ts_ms") - duration).alias("ts_ms"), F.col("a.armed_seq").alias("seq"), (F.col("r.vc") - 1).alias("vc"))
         equal = F.struct(F.col("r.ts_ms").alias("ts_ms"), (F.col("r.seq") - 1).alias("seq"), F.col("r.vc").alias("vc"))
         rows = F.when(armed & (F.col("a.armed_seq") == F.col("r.seq")), F.array(row)).when(armed, F.array(lower, row)).otherwise(F.array(equal, row))
         return last.join(timer, "sensor_id", "left").select("sensor_id", F.explode(rows).alias("x")).select("x.seq", "sensor_id", "x.ts_ms", "x.vc")
-    return start_within_reach(readings, rises, READING, "ts_ms", "fire_ts_ms", 0, delay_ms, out, checkpoint, trigger=trigger, keep=in_force)
+    return start_within_reach(readings, rises, READING, "ts_ms", "fire_ts_ms", 0, delay_ms, out, checkpoint, trigger=trigger, sum_up=in_force, pass_on="readings")
 
 
 def sensor_silence_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -77,7 +77,8 @@ def latest(clock: DataFrame) -> int | None:
 
 def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFrame], schema: str, time: str, at: str, reach: int, delay: int,
                        out: str, checkpoint: str, before: int = 0, per_second: int = 1000, by: str | None = None, trigger: dict | None = None,
-                       keep: Callable[[DataFrame], DataFrame] | None = None):
+                       keep: Callable[[DataFrame], DataFrame] | None = None, sum_up: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                       pass_on: str | None = None):
     """Start an operator on event time whose results depend on a bounded stretch of it.
 
     ``operator`` turns a table with the columns ``schema`` into results. Each has a time in
@@ -86,7 +87,9 @@ def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFr
     ``delay`` behind the newest row of an earlier batch, and those that are later still go to
     ``late`` unused. All are numbers in units of the column ``time``, ``per_second`` to a second.
     Between batches, only rows that can still matter are kept. Where results depend on all that came before,
-    ``keep`` sums up older rows in rows that stand for them.
+    ``keep`` sums up older rows in rows that stand for them. ``sum_up`` does so with the operator's results for the
+    older rows at hand, which are then worked out once; it is for a ``reach`` and ``before`` of 0.
+    ``pass_on`` names an output for the rows themselves.
     """
     end = END_S * per_second
 
@@ -98,14 +101,18 @@ def start_within_reach(stream: DataFrame, operator: Callable[[DataFrame], DataFr
         late = F.lit(False) if old is None else F.col(time) < old - delay
         rows = rows.select(known["recent"].columns).where(F.col(time) < end)
         pool = known["recent"].unionByName(rows.where(~late))
-        results = operator(pool).where(F.col(at) <= done)
+        older = pool.where(F.col(time) <= done - before)
+        found = hold(operator(older)) if sum_up else operator(pool)
+        results = found.where(F.col(at) <= done)
         if done_before is not None:
             results = results.where(F.col(at) > done_before)
         clock = rows.sparkSession.range(1).select(F.lit(new).cast("long").alias("newest"))
         recent = pool.where(F.col(time) > done - before)
         if keep:
-            recent = recent.unionByName(keep(pool.where(F.col(time) <= done - before)))
-        return {"results": results, "late": rows.where(late)}, {"recent": recent, "clock": clock}
+            recent = recent.unionByName(keep(older))
+        if sum_up:
+            recent = recent.unionByName(sum_up(older, found))
+        return {"results": results, "late": rows.where(late)} | ({pass_on: rows} if pass_on else {}), {"recent": recent, "clock": clock}
 
     return start_carrying(stream, step, {"recent": schema, "clock": "newest long"}, out, checkpoint, by={"results": by} if by else None, trigger=trigger)
 
