@@ -103,6 +103,32 @@ def test_near_duplicate_groups_match_all_pairs(odd_docs):
     assert Counter((r.doc_id, r["print"] % 2 ** 64, r.component_id) for r in got) == want
 
 
+def test_fingerprints_of_odd_and_very_long_texts():
+    long = " ".join(str(i * i % 9973) for i in range(70_000))
+    for text in ("", " \n", "One", "one  TWO", "a a a a a", "\u00c4 \u00d6 x\x1cy \x0b z", long, "same " * 66_000):
+        assert fingerprints.simhash(text) % 2 ** 64 == brute.simhash(text)
+    assert fingerprints.simhash(None) == 0
+
+
+@pytest.mark.parametrize("left, right", [(1, 1), (33, 7), (100, 64), (0, 5)])
+def test_blocks_of_any_size_are_compared_completely(left, right):
+    rng = np.random.default_rng(left)
+    a = rng.integers(-2 ** 63, 2 ** 63, left)
+    b = np.concatenate((a ^ 0b1011, a ^ 0b1111, rng.integers(-2 ** 63, 2 ** 63, right)))[-right:]
+    values = np.concatenate((a, b)).tolist()
+    same = {v: i for i, v in reversed([*enumerate(values)])}
+    pairs = {(i, j) for i, x in enumerate(values[:left]) for j, y in enumerate(values[left:], left) if (x ^ y).bit_count() <= 3}
+    links = {(same[x], same[y]) for x, y in zip(*(v.tolist() for v in fingerprints.link(a, b, 3)))}
+
+    def connected(edges):
+        root = [*range(len(values))]
+        for _ in root:
+            for i, j in edges:
+                root[i] = root[j] = min(root[i], root[j])
+        return root
+    assert connected(links) == connected(pairs)
+
+
 def test_links_connect_random_fingerprints_as_all_pairs_do(spark):
     rng = np.random.default_rng(5)
     base = rng.integers(-2 ** 63, 2 ** 63, 40)

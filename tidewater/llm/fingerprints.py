simhash_groups: cheaper hashing of shingles and comparing of fingerprints

Symptom: Nearly all CPU of simhash_groups went into two Python steps, the fingerprint of each text and the comparison of blocks.
Evidence: Hashing cut every shingle out of the text by computed offsets. Comparing spent most of its time on finding the places of near pairs in a two-dimensional table of 33 MB; this part grows with the square of the distinct fingerprints.
Fix: Shingles are joined from their words and hashed to numbers directly. Blocks are compared 32 rows at a time instead of 256, and near pairs are looked up in one dimension. Fingerprints and links are the same.
Effect: at 0.6 GB of input CPU 341 -> 405 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 7914 -> 2689 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.33 GB, longest task 282 -> 72 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 335 -> 302 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -10,6 +10,7 @@ exclusive-or and bit counts over whole blocks, no candidate is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -30,15 +31,13 @@ def simhash(text: str | None, shingle: int = 3, seed: int = 42) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    k, ones, digest = min(shingle, len(words)), np.zeros(64, np.int64), xxhash.xxh64_digest
+    k, ones = min(shingle, len(words)), np.zeros(64, np.int64)
     n = len(words) - k + 1
-    for i in range(0, n, 65536):  # bounded memory for very long texts
-        j = min(n, i + 65536)
-        hashes = b"".join([digest(joined[a:b], seed) for a, b in zip(starts[i:j].tolist(), ends[i + k - 1:j + k - 1].tolist())])
-        ones += np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
+    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(k))))
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(seed))
+    for i in range(0, n, 32768):  # bounded memory for very long texts, and counts that fit 16 bits
+        some = np.fromiter(islice(hashes, 32768), ">u8", min(32768, n - i))
+        ones += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big", signed=True)
 
 
@@ -50,7 +49,7 @@ def fingerprint(shingle: int = 3, seed: int = 42):
     return of
 
 
-def link(left: np.ndarray, right: np.ndarray, radius: int, rows: int = 256) -> tuple[np.ndarray, np.ndarray]:
+def link(left: np.ndarray, right: np.ndarray, radius: int, rows: int = 32) -> tuple[np.ndarray, np.ndarray]:
     """Compare two blocks completely; return links that connect what is within ``radius``.
 
     A group of n fingerprints close to each other gives n - 1 links, not all its pairs.
@@ -58,7 +57,8 @@ def link(left: np.ndarray, right: np.ndarray, radius: int, rows: int = 256) -> t
     values = np.concatenate((left, right))
     root = np.arange(len(values))
     for at in range(0, len(left), rows):
-        i, j = np.nonzero(np.bitwise_count(left[at:at + rows, None] ^ right[None, :]) <= radius)
+        # A few rows at a time stay in the processor's cache; places are found faster in one dimension than in two.
+        i, j = np.divmod(np.flatnonzero(np.bitwise_count(left[at:at + rows, None] ^ right[None, :]) <= radius), len(right))
         i, j = i + at, j + len(left)
         while len(i):
             a, b = root[i], root[j]
